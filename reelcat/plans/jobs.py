@@ -11,13 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelcat.functions.credits import parse_credit_line, split_people as split_people_expr, director_text
 from reelcat.functions.numbers import parse_comment_time
 from reelcat.functions.text import normalize_text as normalize_expr
-from reelcat.operators import catalog, clean, comments as comment_ops, quality, rankings, stats
+from reelcat import schemas
+from reelcat.operators import catalog, clean, comments as comment_ops, quality, rankings, stats, storage
+from reelcat.sources import files
 from reelcat.session import new_table_path
-from reelcat.sources.tables import read_table, write_snapshot
+from reelcat.sources.tables import read_table, require_rows, write_snapshot
 
 
 def _films(spark: SparkSession, root: str) -> DataFrame:
@@ -246,3 +249,95 @@ TABLE_Q, TABLE_MIN_SCORE = "li", 8.5
 
 def table_search(spark: SparkSession, root: str) -> DataFrame:
     return catalog.table_search(catalog.catalog_listing(_films(spark, root)), TABLE_Q, TABLE_MIN_SCORE)
+
+
+# --- stored tables, exports and crawl items ---------------------------------
+
+EXPORT_FILM_COLUMNS = ["movie_id", "rank", "title_cn", "score", "votes", "year", "runtime", "genres", "directors",
+                       "writers", "actors", "country", "poster_path"]
+EXPORT_FILM_SCHEMA = T.StructType([schemas.CLEAN_MOVIES[c] for c in EXPORT_FILM_COLUMNS[:7]] + [
+    T.StructField(c, T.StringType(), True) for c in ("genres", "directors", "writers", "actors")
+] + [schemas.CLEAN_MOVIES["country"], schemas.CLEAN_MOVIES["poster_path"]])
+
+
+def scan_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of both stored tables read with their declared schemas;
+    an empty film table is an error."""
+    films = require_rows(read_table(spark, root, "film_records"), "film_records")
+    n_comments = read_table(spark, root, "film_comments").select(F.count(F.lit(1))).scalar()
+    return films.agg(F.count(F.lit(1)).alias("films")).select("films", n_comments.alias("comments"))
+
+
+def _export_frame(spark: SparkSession, root: str) -> DataFrame:
+    return clean.flatten_lists(_films(spark, root)).select(*EXPORT_FILM_COLUMNS)
+
+
+def export_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the cleaned film table as CSV and return the exported rows."""
+    path = new_table_path(spark, "export_csv")
+    files.export_csv(_export_frame(spark, root), path)
+    return files.read_csv(spark, path, EXPORT_FILM_SCHEMA)
+
+
+def scan_cleaned_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Read an exported cleaned film CSV back into typed rows."""
+    path = new_table_path(spark, "export_csv")
+    files.export_csv(_export_frame(spark, root), path)
+    return files.read_csv(spark, path, EXPORT_FILM_SCHEMA)
+
+
+EXPORT_COMMENT_SCHEMA = T.StructType([
+    T.StructField(n, t, True) for n, t in [
+        ("id", T.LongType()), ("movie_id", T.StringType()), ("user_name", T.StringType()),
+        ("rating_text", T.StringType()), ("comment_time", T.StringType()), ("content", T.StringType()),
+        ("rating_stars", T.IntegerType()),
+    ]
+])
+
+
+def export_json(spark: SparkSession, root: str) -> DataFrame:
+    """Export cleaned comments as JSON Lines with ISO times and explicit nulls."""
+    out = _comments(spark, root).withColumn("comment_time", F.date_format("comment_time", "yyyy-MM-dd'T'HH:mm:ss"))
+    path = new_table_path(spark, "export_json")
+    files.export_json(out, path)
+    return files.read_json(spark, path, EXPORT_COMMENT_SCHEMA)
+
+
+def route_items(spark: SparkSession, root: str) -> DataFrame:
+    return storage.route_items(read_table(spark, root, "crawl_items"))
+
+
+def unnest_comments(spark: SparkSession, root: str) -> DataFrame:
+    return storage.unnest_comments(read_table(spark, root, "crawl_items"))
+
+
+def flatten_lists(spark: SparkSession, root: str) -> DataFrame:
+    items = read_table(spark, root, "crawl_items").where(F.col("item_type") == storage.FILM_ITEM)
+    return clean.flatten_lists(items, ["genres", "directors", "actors"]).select(
+        "seq", "movie_id", "title_cn", "genres", "directors", "actors"
+    )
+
+
+def route_crawl_items(spark: SparkSession, root: str) -> DataFrame:
+    """Split crawl items into the keyed film table and the comment table;
+    both are written unless empty.  Returns the film table."""
+    items = read_table(spark, root, "crawl_items")
+    films = storage.route_films(items)
+    comments = storage.route_comments(items)
+    written = None
+    if not films.isEmpty():
+        written = write_snapshot(films, new_table_path(spark, "crawl_films"))
+    if not comments.isEmpty():
+        write_snapshot(comments, new_table_path(spark, "crawl_comments"))
+    return written if written is not None else films
+
+
+def upsert_movies_into(spark: SparkSession, existing: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch of film rows into the keyed film table as a new snapshot."""
+    merged = storage.upsert_movies(existing, batch)
+    return write_snapshot(merged, new_table_path(spark, "film_table"))
+
+
+def replace_comments_in(spark: SparkSession, existing: DataFrame, batch: DataFrame) -> DataFrame:
+    """Replace, per film of the batch, the stored comments; new snapshot."""
+    return write_snapshot(storage.replace_comments(existing, batch), new_table_path(spark, "comment_table"))

@@ -9,7 +9,6 @@ import os
 
 import duckdb
 
-from reelcat.plans.oracles import oracle_queries
 
 TABLES = ["film_records", "film_comments", "captured_pages", "crawl_items", "poster_files", "robots_rules",
           "stop_words", "sentiment_train"]
@@ -54,10 +53,10 @@ def duck_rows(sql: str, root: str) -> tuple[list[str], list]:
     return cols, rel.fetchall()
 
 
-def compare(spark, job, name: str, root: str) -> tuple[bool, str]:
+def compare(spark, job, name: str, root: str, sql: str) -> tuple[bool, str]:
     df = job(spark, root)
     spark_rows = normalise([tuple(r) for r in df.collect()])
-    cols, rows = duck_rows(oracle_queries()[name], root)
+    cols, rows = duck_rows(sql, root)
     duck = normalise(rows)
     if df.columns != cols:
         return False, f"columns differ: {df.columns} vs {cols}"
