@@ -341,3 +341,64 @@ def upsert_movies_into(spark: SparkSession, existing: DataFrame, batch: DataFram
 def replace_comments_in(spark: SparkSession, existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Replace, per film of the batch, the stored comments; new snapshot."""
     return write_snapshot(storage.replace_comments(existing, batch), new_table_path(spark, "comment_table"))
+
+
+# --- captured pages -----------------------------------------------------------
+
+from reelcat.operators import extract, frontier  # noqa: E402
+
+ROBOTS_AGENT = "filmbot"
+TRIAL_LIMIT = 25
+
+
+def page_triage(spark: SparkSession, root: str) -> DataFrame:
+    """Label every capture and write the per-host label counts."""
+    labelled = frontier.page_triage(read_table(spark, root, "captured_pages"))
+    write_snapshot(frontier.triage_counts(labelled), new_table_path(spark, "triage_counts"))
+    return labelled
+
+
+def robots_filter(spark: SparkSession, root: str) -> DataFrame:
+    pages = read_table(spark, root, "captured_pages")
+    return frontier.robots_filter(pages, read_table(spark, root, "robots_rules"), ROBOTS_AGENT)
+
+
+def follow_up_urls(spark: SparkSession, root: str) -> DataFrame:
+    return frontier.follow_up_urls(read_table(spark, root, "film_records"))
+
+
+def extract_list_items(spark: SparkSession, root: str) -> DataFrame:
+    return extract.extract_list_items(read_table(spark, root, "captured_pages"))
+
+
+def extract_details(spark: SparkSession, root: str) -> DataFrame:
+    return extract.extract_details(read_table(spark, root, "captured_pages"))
+
+
+def extract_comments(spark: SparkSession, root: str) -> DataFrame:
+    return extract.extract_comments(read_table(spark, root, "captured_pages"))
+
+
+def extract_labelled_fields(spark: SparkSession, root: str) -> DataFrame:
+    return extract.extract_labelled_fields(read_table(spark, root, "captured_pages"))
+
+
+def extract_ids_and_counts(spark: SparkSession, root: str) -> DataFrame:
+    return extract.extract_ids_and_counts(read_table(spark, root, "captured_pages"))
+
+
+def enrich_with_details(spark: SparkSession, root: str) -> DataFrame:
+    pages = read_table(spark, root, "captured_pages")
+    enriched = extract.enrich_with_details(extract.extract_list_items(pages), extract.extract_details(pages))
+    return enriched.select("page_id", "position", "movie_id", "rank", "title_cn", "year", "genres", "directors",
+                           "runtime", "imdb_id", "poster_url")
+
+
+def limit_movies(spark: SparkSession, root: str, n: int = TRIAL_LIMIT) -> DataFrame:
+    """The first ``n`` list items in page order (``n = 0`` keeps all)."""
+    from reelcat.functions.ordering import number_rows
+
+    items = extract.extract_list_items(read_table(spark, root, "captured_pages"))
+    order = [F.col("page_id").asc(), F.col("position").asc()]
+    numbered = number_rows(items, order, "ordinal", limit=n or None)
+    return numbered.select(F.col("ordinal").cast("int").alias("ordinal"), "page_id", "position", "movie_id")

@@ -58,3 +58,32 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     that a reader would pick up.
     """
     return f"{work_root(spark)}/reelcat/{name}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs that run Python in tasks (page parsing) call this; it zips the
+    package and registers it with ``addPyFile``, which Spark distributes to
+    every executor.  When the package is already importable everywhere (an
+    installed wheel), setting ``reelcat.shipPackage=false`` skips it."""
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED or spark.conf.get("reelcat.shipPackage", "true") == "false":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    fd, archive = tempfile.mkstemp(prefix="reelcat-code-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
