@@ -402,3 +402,20 @@ def limit_movies(spark: SparkSession, root: str, n: int = TRIAL_LIMIT) -> DataFr
     order = [F.col("page_id").asc(), F.col("position").asc()]
     numbered = number_rows(items, order, "ordinal", limit=n or None)
     return numbered.select(F.col("ordinal").cast("int").alias("ordinal"), "page_id", "position", "movie_id")
+
+
+# --- posters --------------------------------------------------------------------
+
+from reelcat.operators import assets  # noqa: E402
+
+
+def poster_filenames(spark: SparkSession, root: str) -> DataFrame:
+    return assets.poster_filenames(_films(spark, root))
+
+
+def pending_posters(spark: SparkSession, root: str) -> DataFrame:
+    return assets.pending_posters(_films(spark, root), read_table(spark, root, "poster_files"))
+
+
+def resolve_posters(spark: SparkSession, root: str) -> DataFrame:
+    return assets.resolve_posters(_films(spark, root), read_table(spark, root, "poster_files"))
