@@ -419,3 +419,31 @@ def pending_posters(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_posters(spark: SparkSession, root: str) -> DataFrame:
     return assets.resolve_posters(_films(spark, root), read_table(spark, root, "poster_files"))
+
+
+# --- text analytics -----------------------------------------------------------
+
+from reelcat.operators import sentiment  # noqa: E402
+
+
+def _scores(spark: SparkSession, root: str) -> DataFrame:
+    return sentiment.sentiment_scores(
+        _comments(spark, root), read_table(spark, root, "sentiment_train"), new_table_path(spark, "token_weights")
+    )
+
+
+def sentiment_scores(spark: SparkSession, root: str) -> DataFrame:
+    return _scores(spark, root)
+
+
+def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return sentiment.sentiment_distribution(_scores(spark, root))
+
+
+def sentiment_by_movie(spark: SparkSession, root: str) -> DataFrame:
+    titled = comment_ops.comments_with_titles(_comments(spark, root), _films(spark, root))
+    return sentiment.sentiment_by_movie(_scores(spark, root), titled)
+
+
+def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    return sentiment.term_frequencies(_comments(spark, root), read_table(spark, root, "stop_words"))
