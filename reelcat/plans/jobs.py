@@ -447,3 +447,21 @@ def sentiment_by_movie(spark: SparkSession, root: str) -> DataFrame:
 
 def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
     return sentiment.term_frequencies(_comments(spark, root), read_table(spark, root, "stop_words"))
+
+
+# --- whole jobs -----------------------------------------------------------------
+
+from reelcat.plans import pipeline  # noqa: E402
+
+
+def analysis_summary(spark: SparkSession, root: str) -> DataFrame:
+    films, comments = _films(spark, root), _comments(spark, root)
+    return pipeline.analysis_summary(films, comments, _scores(spark, root))
+
+
+def analyze_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.analyze_catalog(spark, root)
+
+
+def ingest_captured_pages(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.ingest_captured_pages(spark, root, ROBOTS_AGENT)

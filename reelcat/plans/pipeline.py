@@ -1,0 +1,119 @@
+"""The two whole jobs: ingest (captured pages to keyed tables) and analysis
+(cleaned tables to every dashboard result table).
+
+Both persist their intermediate tables (cleaned films and comments, scored
+comments, extracted records) as snapshots in the shared work folder, so
+each result is computed from written files rather than by re-running the
+upstream plan once per result, and a lost executor never recomputes from
+the raw inputs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelcat.operators import (
+    catalog, clean, comments as comment_ops, extract, frontier, quality, rankings, sentiment, stats, storage,
+)
+from reelcat.session import new_table_path
+from reelcat.sources.tables import read_table, write_snapshot
+
+SMALL_SAMPLE_BELOW, COMPLETE_FROM = 25, 250
+
+
+def analysis_summary(films: DataFrame, comments: DataFrame, scores: DataFrame) -> DataFrame:
+    """One row of counts, correlation, coverage, positive rate and leaders."""
+    valid = rankings.valid_metrics(films)
+    r = stats.score_vote_correlation(valid).select("r").scalar()
+    coverage = quality.coverage_verdict(quality.field_coverage(films)).select("overall").scalar()
+    positive = sentiment.sentiment_distribution(scores).where(F.col("label") == "positive").select("rate").scalar()
+    top_title = rankings.top_rated(films, 1).select("title_cn").scalar()
+    top_genre = stats.genre_distribution(films, 1).select("genre").scalar()
+    kpis = stats.headline_kpis(films, comments)
+    sample = (
+        F.when(F.col("films") < SMALL_SAMPLE_BELOW, "small")
+        .when(F.col("films") >= COMPLETE_FROM, "complete")
+        .otherwise("partial")
+    )
+    return kpis.select(
+        "films", "comments", "mean_score", "mean_votes", r.alias("correlation"), coverage.alias("coverage"),
+        positive.alias("positive_rate"), top_title.alias("top_title"), top_genre.alias("top_genre"),
+        sample.alias("sample"),
+    )
+
+
+def analyze_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Clean, persist, and write every dashboard table; returns the summary.
+
+    Result tables land in one run folder under the work folder, one
+    sub-folder per table."""
+    run = new_table_path(spark, "analysis")
+    films = write_snapshot(clean.clean_movies(read_table(spark, root, "film_records")), f"{run}/clean_movies")
+    if films.isEmpty():
+        raise ValueError("no film row remains after cleaning")
+    comments = write_snapshot(clean.clean_comments(read_table(spark, root, "film_comments")), f"{run}/clean_comments")
+    weights, prior = sentiment.fit_token_weights(read_table(spark, root, "sentiment_train"))
+    weights = write_snapshot(weights, f"{run}/token_weights")
+    small = weights.count() <= sentiment.BROADCAST_WEIGHTS_MAX_ROWS
+    scores = write_snapshot(sentiment.score_comments(comments, weights, prior, broadcast=small), f"{run}/scores")
+
+    valid = rankings.valid_metrics(films)
+    comp = rankings.composite_score(valid)
+    titled = comment_ops.comments_with_titles(comments, films)
+    coverage = quality.field_coverage(films)
+    results = {
+        "headline_kpis": stats.headline_kpis(films, comments),
+        "top_rated": rankings.top_rated(films),
+        "dashboard_boards": rankings.dashboard_boards(films),
+        "quadrants": rankings.quadrants(valid),
+        "composite_score": comp,
+        "director_distribution": rankings.director_distribution(films),
+        "genre_distribution": stats.genre_distribution(films),
+        "genre_share": stats.genre_share(films),
+        "score_histogram": stats.score_histogram(films),
+        "score_density": stats.score_density(films),
+        "daily_comment_trend": stats.daily_comment_trend(comments),
+        "genre_decade_matrix": stats.genre_decade_matrix(films),
+        "score_vote_correlation": stats.score_vote_correlation(valid),
+        "facet_values": stats.facet_values(films),
+        "field_coverage": coverage,
+        "coverage_verdict": quality.coverage_verdict(coverage),
+        "catalog_listing": catalog.catalog_listing(films),
+        "sentiment_distribution": sentiment.sentiment_distribution(scores),
+        "sentiment_by_movie": sentiment.sentiment_by_movie(scores, titled),
+        "term_frequencies": sentiment.term_frequencies(comments, read_table(spark, root, "stop_words")),
+    }
+    for name, df in results.items():
+        df.write.mode("errorifexists").parquet(f"{run}/{name}")
+    return write_snapshot(analysis_summary(films, comments, scores), f"{run}/analysis_summary")
+
+
+def ingest_captured_pages(spark: SparkSession, root: str, agent: str = "filmbot") -> DataFrame:
+    """Captured pages to the keyed film table and the comment table.
+
+    Only ok captures whose URL the crawl rules allow are used.  A film's row
+    comes from its latest list item, overlaid with its latest detail page;
+    its comments are those of its latest comment page.  Both tables are
+    written; the film table is returned."""
+    pages = read_table(spark, root, "captured_pages")
+    allowed = frontier.robots_filter(pages, read_table(spark, root, "robots_rules"), agent).where("allowed")
+    usable = pages.join(allowed.select("url"), "url", "left_semi")
+    run = new_table_path(spark, "ingest")
+    items = write_snapshot(extract.extract_list_items(usable), f"{run}/list_items")
+    details = write_snapshot(extract.extract_details(usable), f"{run}/details")
+    found = write_snapshot(extract.extract_comments(usable), f"{run}/comments_raw")
+
+    enriched = extract.enrich_with_details(items, details)
+    with_credit = items.select("page_id", "position", "title_foreign", "score", "votes", "people_info", "quote",
+                               "detail_url")
+    films = enriched.join(with_credit, ["page_id", "position"]).withColumn(
+        "seq", F.col("page_id") * 1000 + F.col("position")
+    )
+    films = storage.upsert_movies(films.limit(0), films)
+    film_table = write_snapshot(films, f"{run}/films")
+
+    latest_page = found.groupBy("movie_id").agg(F.max("page_id").alias("page_id"))
+    comments = found.join(latest_page, ["movie_id", "page_id"], "left_semi")
+    write_snapshot(comments, f"{run}/comment_table")
+    return film_table
