@@ -13,12 +13,12 @@ RATING_WORDS = {5: "力荐", 4: "推荐", 3: "还行", 2: "较差", 1: "很差",
 
 
 def stars_from_text(text):
-    """Stars of a rating text: a digit 0-5, or one of the five rating words."""
+    """Stars of a rating text: a digit 0-5 or one of the six rating words
+    (the "not rated" word is 0); anything else is NULL."""
     t = strip_ws(text)
     stars = F.when(t.rlike("^[0-5]$"), t.cast("int"))
     for n, word in RATING_WORDS.items():
-        if n:
-            stars = stars.when(t == word, F.lit(n))
+        stars = stars.when(t == word, F.lit(n))
     return stars
 
 

@@ -89,13 +89,33 @@ STREAM_COMMENT_COLUMNS = ["seq", "position", "movie_id", "user_name", "rating_te
 
 def route_comments(items: DataFrame) -> DataFrame:
     """The comment side of the crawl: comment items with a film id (position
-    0) and every comment nested in a film item (positions from 1)."""
-    own = items.where((F.col("item_type") == COMMENT_ITEM) & (F.col("movie_id") != "")).select(
-        "seq", F.lit(0).alias("position"), "movie_id", "user_name", "rating_text",
-        stars_from_text(F.col("rating_text")).alias("rating_stars"), "comment_time", "content",
+    0) and every comment nested in a film item (positions from 1).
+
+    Each item becomes an array of comment structs that one ``explode`` turns
+    into rows, so the items are read once and the job is the same narrow
+    projection in batch and in streaming."""
+    own = F.array(F.struct(
+        F.lit(0).alias("position"),
+        F.col("user_name"),
+        F.col("rating_text"),
+        stars_from_text(F.col("rating_text")).alias("rating_stars"),
+        F.col("comment_time"),
+        F.col("content"),
+    ))
+    nested = F.transform("comments", lambda c, i: F.struct(
+        (i + 1).cast("int").alias("position"),
+        c["user"].alias("user_name"),
+        c["rating"].cast("string").alias("rating_text"),
+        c["rating"].alias("rating_stars"),
+        c["time"].alias("comment_time"),
+        c["content"].alias("content"),
+    ))
+    rows = (
+        F.when((F.col("item_type") == COMMENT_ITEM) & (F.col("movie_id") != ""), own)
+        .when(F.col("item_type") == FILM_ITEM, nested)
     )
-    nested = unnest_comments(items).select(
-        "seq", "position", "movie_id", "user_name", "rating_text",
-        F.col("rating_text").cast("int").alias("rating_stars"), "comment_time", "content",
+    exploded = items.select("seq", "movie_id", F.explode(rows).alias("c"))
+    return exploded.select(
+        "seq", F.col("c.position").cast("int").alias("position"), "movie_id",
+        *[F.col(f"c.{name}").alias(name) for name in STREAM_COMMENT_COLUMNS[3:]],
     )
-    return own.unionByName(nested).select(*STREAM_COMMENT_COLUMNS)

@@ -465,3 +465,29 @@ def analyze_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_captured_pages(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.ingest_captured_pages(spark, root, ROBOTS_AGENT)
+
+
+# --- streaming ------------------------------------------------------------------
+
+from reelcat.sources.tables import table_path  # noqa: E402
+from reelcat.streaming import comment_table, film_table  # noqa: E402
+
+
+def stream_film_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the crawl items into a new keyed film table and return the
+    table once every item that has arrived is merged."""
+    run = new_table_path(spark, "stream_films")
+    query = film_table.start_film_upsert(spark, table_path(root, "crawl_items"), f"{run}/table", f"{run}/checkpoint")
+    query.awaitTermination()
+    return film_table.read_films(spark, f"{run}/table")
+
+
+def stream_comment_store(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the crawl items into a new comment table and return its rows
+    once every item that has arrived is appended."""
+    run = new_table_path(spark, "stream_comments")
+    query = comment_table.start_comment_store(
+        spark, table_path(root, "crawl_items"), f"{run}/table", f"{run}/checkpoint"
+    )
+    query.awaitTermination()
+    return comment_table.read_comments(spark, f"{run}/table")
