@@ -66,7 +66,9 @@ def resolve_posters(films: DataFrame, listing: DataFrame) -> DataFrame:
     path) named with the film's rank prefix, else the first whose name
     contains the title.  All three lookups are equi-joins: the title test
     joins the titles to the substrings of file names of the title lengths in
-    use, so no film is compared with every file."""
+    use, so no film is compared with every file.  The file side is reduced
+    to its smallest path per prefix or per substring before each join, so a
+    rank or a title shared by many films never multiplies rows."""
     files = _cached_files(listing)
     stored = films.where(~is_blank("poster_path")).select("movie_id", "poster_path")
     by_stored = stored.join(files.select(F.col("path").alias("poster_path"), F.col("path")), "poster_path", "left") \
@@ -79,7 +81,8 @@ def resolve_posters(films: DataFrame, listing: DataFrame) -> DataFrame:
     with_prefix = rest.where(F.col("rank").isNotNull() & (F.col("rank") != 0)).select(
         "movie_id", rank_prefix(F.col("rank")).alias("prefix")
     )
-    by_prefix = with_prefix.join(prefixed, "prefix").groupBy("movie_id").agg(F.min("path").alias("path"))
+    first_prefixed = prefixed.groupBy("prefix").agg(F.min("path").alias("path"))
+    by_prefix = with_prefix.join(first_prefixed, "prefix").select("movie_id", "path")
 
     leftovers = rest.join(by_prefix, "movie_id", "left_anti").where(
         F.col("title_cn").isNotNull() & (F.col("title_cn") != "")
@@ -89,8 +92,9 @@ def resolve_posters(films: DataFrame, listing: DataFrame) -> DataFrame:
     pieces = windows.select(
         "path", "n",
         F.explode(F.sequence(F.lit(1), F.char_length("name") - F.col("n") + 1)).alias("start"), "name",
-    ).select("path", "n", F.substring("name", F.col("start"), F.col("n")).alias("title_cn")).distinct()
-    by_title = leftovers.join(pieces, ["title_cn", "n"]).groupBy("movie_id").agg(F.min("path").alias("path"))
+    ).select("path", "n", F.substring("name", F.col("start"), F.col("n")).alias("title_cn"))
+    first_containing = pieces.groupBy("title_cn", "n").agg(F.min("path").alias("path"))
+    by_title = leftovers.join(first_containing, ["title_cn", "n"]).select("movie_id", "path")
 
     found = by_stored.unionByName(by_prefix).unionByName(by_title)
     return films.select("movie_id").join(found, "movie_id", "left").select("movie_id", "path")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelcat import schemas
-from reelcat.functions.credits import parse_credit_line
+from reelcat.functions.credits import with_credit_parts
 from reelcat.functions.numbers import finite_double, first_digit_run, parse_comment_time, truncated_int
 from reelcat.functions.text import blank_to_null, is_blank, join_list, split_clean
 
@@ -93,11 +93,11 @@ def backfill_from_credits(df: DataFrame, missing: str = "null") -> DataFrame:
     text that is blank after trimming (and empty lists).  A year of 0 counts
     as present.  Present values are never replaced.
     """
-    parsed = parse_credit_line("people_info")
-    out = df.withColumn("_credit", parsed)
+    parsed = with_credit_parts(df, "people_info", "_credit")
+    types = dict(df.dtypes)
+    filled = {}
     for c in BACKFILL_COLUMNS:
-        current = F.col(c)
-        dtype = dict(df.dtypes)[c]
+        current, dtype = F.col(c), types[c]
         if missing == "blank" and dtype == "string":
             absent = is_blank(current)
         elif missing == "blank" and dtype.startswith("array"):
@@ -107,8 +107,8 @@ def backfill_from_credits(df: DataFrame, missing: str = "null") -> DataFrame:
         fill = F.col(f"_credit.{c}")
         if dtype == "string" and c in FILM_LIST_COLUMNS:
             fill = join_list(fill)
-        out = out.withColumn(c, F.when(absent, fill).otherwise(current))
-    return out.drop("_credit")
+        filled[c] = F.when(absent, fill).otherwise(current).alias(c)
+    return parsed.select(*[filled.get(c, F.col(c)) for c in df.columns])
 
 
 def clean_movies(film_records: DataFrame) -> DataFrame:
@@ -116,10 +116,14 @@ def clean_movies(film_records: DataFrame) -> DataFrame:
     films = film_records.where(F.col("movie_id") != "")
     films = latest_per_key(films, "movie_id", "seq")
     films = blanks_to_null(films)
-    films = films.withColumn("score", finite_double("score", T.DoubleType()))
-    films = films.withColumn("imdb_rating", finite_double("imdb_rating", T.DoubleType()))
-    films = films.withColumn("runtime", runtime_minutes("runtime"))
-    films = split_film_lists(films)
+    typed = {
+        "score": finite_double("score", T.DoubleType()),
+        "imdb_rating": finite_double("imdb_rating", T.DoubleType()),
+        "runtime": runtime_minutes("runtime"),
+        "genres": split_clean("genres", GENRE_DELIMITERS),
+        **{c: split_clean(c, PEOPLE_DELIMITER) for c in ("directors", "writers", "actors")},
+    }
+    films = films.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in films.columns])
     films = backfill_from_credits(films, missing="null")
     return films.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.CLEAN_MOVIES.fields])
 

@@ -30,27 +30,47 @@ def valid_metrics(films: DataFrame) -> DataFrame:
     ).select("movie_id", F.coalesce("title_cn", F.lit("")).alias("title_cn"), "score", "votes")
 
 
-def _minmax_norm(df: DataFrame, value: Column) -> Column:
-    stats = df.select(F.min(value).alias("lo"), F.max(value).alias("hi"))
-    lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
+def metric_stats(valid: DataFrame, median_accuracy: int | None = None) -> Column:
+    """Every table-wide statistic of the boards as one struct-valued scalar
+    subquery: one aggregate pass, which Spark computes once however many
+    expressions of a plan refer to it.
+
+    The median of votes is exact by default (it interpolates between the two
+    middle values); the exact form keeps the distinct vote counts of the final
+    merge in memory, so ``median_accuracy`` switches to ``percentile_approx``
+    with that accuracy for very large tables."""
+    log_votes = F.log1p(F.col("votes").cast("double"))
+    median = (
+        F.median("votes") if median_accuracy is None
+        else F.percentile_approx("votes", 0.5, median_accuracy).cast("double")
+    )
+    return valid.select(F.struct(
+        F.min("score").alias("score_lo"), F.max("score").alias("score_hi"),
+        F.min(log_votes).alias("log_votes_lo"), F.max(log_votes).alias("log_votes_hi"),
+        F.round(F.avg("score"), MEAN_DIGITS).alias("mean_score"),
+        median.alias("median_votes"),
+        F.max("votes").alias("max_votes"),
+    )).scalar()
+
+
+def _minmax_norm(value: Column, lo: Column, hi: Column) -> Column:
     return F.when(hi == lo, F.lit(1.0)).otherwise((value - lo) / (hi - lo))
 
 
 def composite_score(valid: DataFrame) -> DataFrame:
     """0.65 * minmax(score) + 0.35 * minmax(ln(1 + votes)); a constant column
     normalises to 1.0."""
+    stats = metric_stats(valid)
     log_votes = F.log1p(F.col("votes").cast("double"))
-    score = _minmax_norm(valid, F.col("score"))
-    votes = _minmax_norm(valid, log_votes)
+    score = _minmax_norm(F.col("score"), stats["score_lo"], stats["score_hi"])
+    votes = _minmax_norm(log_votes, stats["log_votes_lo"], stats["log_votes_hi"])
     return valid.withColumn("composite_score", SCORE_WEIGHT * score + VOTES_WEIGHT * votes)
 
 
 def quadrant_thresholds(valid: DataFrame) -> tuple[Column, Column, Column]:
-    """Scalar mean score (rounded), exact median votes and max votes."""
-    mean = valid.select(F.round(F.avg("score"), MEAN_DIGITS)).scalar()
-    median = valid.select(F.median("votes")).scalar()
-    top = valid.select(F.max("votes")).scalar()
-    return mean, median, top
+    """Scalar mean score (rounded), median votes and max votes."""
+    stats = metric_stats(valid)
+    return stats["mean_score"], stats["median_votes"], stats["max_votes"]
 
 
 def quadrants(valid: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def fit_token_weights(train: DataFrame, text: str = "text", label: str = "positi
         F.count_if(F.col("y") == 1).alias("c1"), F.count_if(F.col("y") == 0).alias("c0")
     )
     totals = counts.agg(F.sum("c1").alias("n1"), F.sum("c0").alias("n0"), F.count(F.lit(1)).alias("v"))
-    n1, n0, v = (totals.select(c).scalar() for c in ("n1", "n0", "v"))
+    total = totals.select(F.struct("n1", "n0", "v")).scalar()
+    n1, n0, v = (total[c] for c in ("n1", "n0", "v"))
     weights = counts.select(
         "token", (F.log((F.col("c1") + 1) / (n1 + v)) - F.log((F.col("c0") + 1) / (n0 + v))).alias("weight")
     )

@@ -48,7 +48,8 @@ def score_histogram(films: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
         F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
         F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
     )
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    edges = bounds.select(F.struct("lo", "hi")).scalar()
+    lo, hi = edges["lo"], edges["hi"]
     width = (hi - lo) / bins
     b = F.least(F.greatest(F.floor((F.col("score") - lo) / width) + 1, F.lit(1)), F.lit(bins)).cast("int")
     counts = scores.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("films"))
@@ -76,7 +77,8 @@ def score_density(films: DataFrame, points: int = DENSITY_POINTS, bins: int = HI
         F.count(F.lit(1)).alias("n"), F.stddev_samp("score").alias("s"),
         F.min("score").alias("lo"), F.max("score").alias("hi"),
     )
-    n, s, lo, hi = (stats.select(c).scalar() for c in ("n", "s", "lo", "hi"))
+    summary = stats.select(F.struct("n", "s", "lo", "hi")).scalar()
+    n, s, lo, hi = (summary[c] for c in ("n", "s", "lo", "hi"))
     h = s * F.pow(n.cast("double"), F.lit(-0.2))
     distinct = scores.groupBy("score").agg(F.count(F.lit(1)).alias("c"))
     step = (hi - lo) / F.lit(points - 1)
@@ -106,11 +108,8 @@ def genre_decade_matrix(films: DataFrame) -> DataFrame:
 
     Kept rows have 1880 <= year <= 2100, so there are at most 23 decades; that
     bound makes the decade list a small array expanded per genre."""
-    kept = (
-        explode_genres(films)
-        .join(films.select("movie_id", "year"), "movie_id")
-        .where(in_heatmap_range("year"))
-        .select("genre", decade_label("year").alias("decade"))
+    kept = films.where(in_heatmap_range("year") & F.col("movie_id").isNotNull()).select(
+        F.explode("genres").alias("genre"), decade_label("year").alias("decade")
     )
     counts = kept.groupBy("genre", "decade").agg(F.count(F.lit(1)).alias("films"))
     decades = counts.select(F.sort_array(F.collect_set("decade"))).scalar()

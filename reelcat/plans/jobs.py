@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelcat.functions.credits import parse_credit_line, split_people as split_people_expr, director_text
+from reelcat.functions.credits import with_credit_parts, split_people as split_people_expr, director_text
 from reelcat.functions.numbers import parse_comment_time
 from reelcat.functions.text import normalize_text as normalize_expr
 from reelcat import schemas
@@ -90,7 +90,7 @@ def normalize_text(spark: SparkSession, root: str) -> DataFrame:
 def parse_credit_lines(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table(spark, root, "film_records").where(F.col("people_info").isNotNull())
     lines = lines.select("people_info").distinct()
-    return lines.select("people_info", parse_credit_line("people_info").alias("p")).select(
+    return with_credit_parts(lines, "people_info", "p").select(
         "people_info", "p.year", "p.country", "p.genres", "p.directors", "p.actors"
     )
 

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root(name: str) -> str:
-    """A table folder (``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+from oracle_check import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -33,9 +28,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_root() -> str:
-    return data_root("sf0.001")
+    return data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def odd_root() -> str:
-    return data_root("odd")
+    return data_dir("odd")

@@ -15,6 +15,7 @@ TABLES = ["film_records", "film_comments", "captured_pages", "crawl_items", "pos
 
 
 def data_dir(sf: str) -> str:
+    """A table folder (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from reelcat.functions.credits import lead_director, parse_credit_line, split_people
+from reelcat.functions.credits import lead_director, split_people, with_credit_parts
 from reelcat.functions.numbers import parse_comment_time
 from reelcat.functions.text import normalize_text
 from reelcat.operators.assets import poster_filename
@@ -15,9 +15,14 @@ def one(spark, expr, value, dtype="string"):
     return spark.createDataFrame([(value,)], f"v {dtype}").select(expr(F.col("v")).alias("r")).first()["r"]
 
 
+def parse_credit_line(spark, value):
+    df = spark.createDataFrame([(value,)], "people_info string")
+    return with_credit_parts(df, "people_info", "credit").first()["credit"]
+
+
 def test_credit_line_all_fields(spark):
     line = "导演: 张三 / 李四   主演: 王五 / 赵六 / ... 2003 / 法国 / 喜剧 爱情"
-    r = one(spark, parse_credit_line, line)
+    r = parse_credit_line(spark, line)
     assert r["year"] == 2003
     assert r["country"] == "法国"
     assert r["genres"] == ["喜剧", "爱情"]
@@ -27,7 +32,7 @@ def test_credit_line_all_fields(spark):
 
 def test_credit_line_several_releases_first_year_wins(spark):
     line = "导演: Jean Luc   主演: Anna K… 1972(法国) / 1980(日本) / 意大利 法国 / 剧情 犯罪"
-    r = one(spark, parse_credit_line, line)
+    r = parse_credit_line(spark, line)
     assert r["year"] == 1972
     assert r["country"] == "意大利 法国"
     assert r["genres"] == ["剧情", "犯罪"]
@@ -36,7 +41,7 @@ def test_credit_line_several_releases_first_year_wins(spark):
 
 
 def test_credit_line_without_year_has_no_country_or_genres(spark):
-    r = one(spark, parse_credit_line, "导演: 张三 主演: 王五 / 法国 / 喜剧")
+    r = parse_credit_line(spark, "导演: 张三 主演: 王五 / 法国 / 喜剧")
     assert r["year"] is None
     assert not r["country"]
     assert not r["genres"]
@@ -44,7 +49,7 @@ def test_credit_line_without_year_has_no_country_or_genres(spark):
 
 def test_credit_line_blank_and_null_words_give_nothing(spark):
     for value in (None, "", "  ", "NaN", "None", "<NA>"):
-        r = one(spark, parse_credit_line, value)
+        r = parse_credit_line(spark, value)
         assert r is None or (r["year"] is None and not r["directors"] and not r["actors"]), value
 
 

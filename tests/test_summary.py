@@ -8,7 +8,7 @@ import pytest
 
 from reelcat.plans import jobs
 
-from conftest import data_root
+from oracle_check import data_dir as data_root
 
 
 def close(a, b):
