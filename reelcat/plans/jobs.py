@@ -491,3 +491,9 @@ def stream_comment_store(spark: SparkSession, root: str) -> DataFrame:
     )
     query.awaitTermination()
     return comment_table.read_comments(spark, f"{run}/table")
+
+
+def list_page_urls(spark: SparkSession, root: str) -> DataFrame:
+    """List page URLs per page index of every captured list, marked captured
+    when an ok capture exists; the rest are the list pages to fetch."""
+    return frontier.list_page_coverage(read_table(spark, root, "captured_pages"))
