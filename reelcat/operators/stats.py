@@ -51,7 +51,16 @@ def score_histogram(films: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     edges = bounds.select(F.struct("lo", "hi")).scalar()
     lo, hi = edges["lo"], edges["hi"]
     width = (hi - lo) / bins
-    b = F.least(F.greatest(F.floor((F.col("score") - lo) / width) + 1, F.lit(1)), F.lit(bins)).cast("int")
+    # The quotient gives the bin up to rounding; one step against the bin's
+    # own edges (lo + (b-1)w and lo + bw) makes a score on an edge land in the
+    # bin whose lower edge it equals, as the edges are defined.
+    guess = F.least(F.greatest(F.floor((F.col("score") - lo) / width) + 1, F.lit(1)), F.lit(bins))
+    b = (
+        F.when((guess > 1) & (F.col("score") < lo + (guess - 1) * width), guess - 1)
+        .when((guess < bins) & (F.col("score") >= lo + guess * width), guess + 1)
+        .otherwise(guess)
+        .cast("int")
+    )
     counts = scores.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("films"))
     grid = bounds.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return (

@@ -455,8 +455,8 @@ from reelcat.plans import pipeline  # noqa: E402
 
 
 def analysis_summary(spark: SparkSession, root: str) -> DataFrame:
-    films, comments = _films(spark, root), _comments(spark, root)
-    return pipeline.analysis_summary(films, comments, _scores(spark, root))
+    """One-row dashboard summary over persisted cleaned and scored tables."""
+    return pipeline.summary_job(spark, root)
 
 
 def analyze_catalog(spark: SparkSession, root: str) -> DataFrame:

@@ -43,12 +43,13 @@ def analysis_summary(films: DataFrame, comments: DataFrame, scores: DataFrame) -
     )
 
 
-def analyze_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Clean, persist, and write every dashboard table; returns the summary.
+def persist_inputs(spark: SparkSession, root: str, run: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write the cleaned films, cleaned comments and comment sentiment scores
+    under ``run`` and return them read back from the written files.
 
-    Result tables land in one run folder under the work folder, one
-    sub-folder per table."""
-    run = new_table_path(spark, "analysis")
+    Every dashboard table then starts from these files: cleaning and scoring
+    run once, and a lost executor recomputes from them, not from the raw
+    tables.  An empty cleaned film table is an error."""
     films = write_snapshot(clean.clean_movies(read_table(spark, root, "film_records")), f"{run}/clean_movies")
     if films.isEmpty():
         raise ValueError("no film row remains after cleaning")
@@ -57,6 +58,22 @@ def analyze_catalog(spark: SparkSession, root: str) -> DataFrame:
     weights = write_snapshot(weights, f"{run}/token_weights")
     small = weights.count() <= sentiment.BROADCAST_WEIGHTS_MAX_ROWS
     scores = write_snapshot(sentiment.score_comments(comments, weights, prior, broadcast=small), f"{run}/scores")
+    return films, comments, scores
+
+
+def summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """The one-row summary computed from persisted cleaned and scored tables."""
+    films, comments, scores = persist_inputs(spark, root, new_table_path(spark, "summary"))
+    return analysis_summary(films, comments, scores)
+
+
+def analyze_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Clean, persist, and write every dashboard table; returns the summary.
+
+    Result tables land in one run folder under the work folder, one
+    sub-folder per table."""
+    run = new_table_path(spark, "analysis")
+    films, comments, scores = persist_inputs(spark, root, run)
 
     valid = rankings.valid_metrics(films)
     comp = rankings.composite_score(valid)

@@ -88,3 +88,11 @@ def test_board_ties_break_by_movie_id(spark):
     board = rankings.board_high_score(rankings.composite_score(valid)).orderBy("position").collect()
     assert [r["movie_id"] for r in board] == ["a", "b", "c"]
     assert [r["position"] for r in board] == [1, 2, 3]
+
+
+def test_histogram_score_on_an_edge_goes_to_the_bin_it_opens(spark):
+    """0.7 is the lower edge of bin 4 when 0 to 3.5 is cut in 15; the plain
+    quotient (0.7 / (3.5 / 15)) rounds just below 3 and would say bin 3."""
+    df = spark.createDataFrame([("1", 0.0), ("2", 0.7), ("3", 3.5)], "movie_id string, score double")
+    rows = {r["bin"]: r["films"] for r in stats.score_histogram(df).collect()}
+    assert rows[1] == 1 and rows[4] == 1 and rows[15] == 1 and rows[3] == 0
