@@ -114,8 +114,8 @@ def ingest_captured_pages(spark: SparkSession, root: str, agent: str = "filmbot"
     its comments are those of its latest comment page.  Both tables are
     written; the film table is returned."""
     pages = read_table(spark, root, "captured_pages")
-    allowed = frontier.robots_filter(pages, read_table(spark, root, "robots_rules"), agent).where("allowed")
-    usable = pages.join(allowed.select("url"), "url", "left_semi")
+    verdicts = frontier.with_robots_verdict(pages, read_table(spark, root, "robots_rules"), agent)
+    usable = verdicts.where("allowed").drop("host", "allowed")
     run = new_table_path(spark, "ingest")
     items = write_snapshot(extract.extract_list_items(usable), f"{run}/list_items")
     details = write_snapshot(extract.extract_details(usable), f"{run}/details")
