@@ -44,22 +44,27 @@ def fit_token_weights(train: DataFrame, text: str = "text", label: str = "positi
     return weights, prior
 
 
-def score_comments(comments: DataFrame, weights: DataFrame, prior: DataFrame, broadcast: bool = False) -> DataFrame:
+def score_comments(comments: DataFrame, weights: DataFrame, prior: DataFrame, broadcast: bool = False,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """Probability that each comment is positive; NULL or tokenless text 0.5.
 
     Unseen tokens weigh 0.  ``broadcast`` ships the weights to every task
-    (for a weights table of checked, bounded size)."""
+    (for a weights table of checked, bounded size).  The token rows of one
+    comment sit together in one task, so the per-comment sum is reduced
+    before its shuffle; ``carry`` columns of the comment (such as its film)
+    ride along and are returned after ``id``."""
     w = F.broadcast(weights) if broadcast else weights
-    exploded = comments.select("id", F.explode_outer(tokens(F.col("content"))).alias("token"))
-    summed = exploded.join(w, "token", "left").groupBy("id").agg(
+    exploded = comments.select("id", *carry, F.explode_outer(tokens(F.col("content"))).alias("token"))
+    summed = exploded.join(w, "token", "left").groupBy("id", *carry).agg(
         F.sum(F.coalesce("weight", F.lit(0.0))).alias("s"), F.count("token").alias("n")
     )
     p = prior.select("prior").scalar()
     score = F.when(F.col("n") > 0, 1 / (1 + F.exp(-(p + F.col("s"))))).otherwise(F.lit(NEUTRAL_SCORE))
-    return summed.select("id", score.alias("score"))
+    return summed.select("id", *carry, score.alias("score"))
 
 
-def sentiment_scores(comments: DataFrame, train: DataFrame, weights_path: str | None = None) -> DataFrame:
+def sentiment_scores(comments: DataFrame, train: DataFrame, weights_path: str | None = None,
+                     carry: tuple[str, ...] = ()) -> DataFrame:
     """Fit weights on ``train`` and score ``comments``.
 
     With ``weights_path`` the weights are written there first; their row
@@ -70,7 +75,7 @@ def sentiment_scores(comments: DataFrame, train: DataFrame, weights_path: str |
         weights.write.mode("errorifexists").parquet(weights_path)
         weights = weights.sparkSession.read.parquet(weights_path)
         small = weights.count() <= BROADCAST_WEIGHTS_MAX_ROWS
-    return score_comments(comments, weights, prior, broadcast=small)
+    return score_comments(comments, weights, prior, broadcast=small, carry=carry)
 
 
 def sentiment_label(score):
@@ -88,13 +93,22 @@ def sentiment_distribution(scores: DataFrame) -> DataFrame:
     return long.select("label", F.col("comments").cast("bigint").alias("comments"), rate.alias("rate"))
 
 
-def sentiment_by_movie(scores: DataFrame, titled: DataFrame, k: int = 15) -> DataFrame:
-    """Films whose comments score most positive on average (no minimum count)."""
-    per_film = scores.join(titled, "id").groupBy("movie_id").agg(
-        F.avg("score").alias("mean_score"), F.count(F.lit(1)).alias("comments"), F.first("title").alias("title")
+def sentiment_by_movie(scores: DataFrame, films: DataFrame, k: int = 15) -> DataFrame:
+    """Films whose comments score most positive on average (no minimum count).
+
+    ``scores`` carries each comment's ``movie_id``.  The per-film mean is a
+    map-side combined aggregate, so a film holding many comments is reduced
+    in each task; titles (``title_cn``, else the film id) are looked up for
+    the ``k`` films of the board only."""
+    per_film = scores.groupBy("movie_id").agg(
+        F.avg("score").alias("mean_score"), F.count(F.lit(1)).alias("comments")
     )
     order = [F.col("mean_score").desc(), F.col("movie_id").asc()]
-    return top_k(per_film, order, k).select("position", "movie_id", "title", "mean_score", "comments")
+    board = top_k(per_film, order, k)
+    titles = films.select("movie_id", F.col("title_cn").alias("_title"))
+    return board.join(titles, "movie_id", "left").select(
+        "position", "movie_id", F.coalesce("_title", "movie_id").alias("title"), "mean_score", "comments"
+    )
 
 
 def term_frequencies(comments: DataFrame, stop_words: DataFrame, k: int = 180) -> DataFrame:

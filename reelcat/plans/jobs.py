@@ -427,13 +427,15 @@ from reelcat.operators import sentiment  # noqa: E402
 
 
 def _scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of the cleaned comments, each with its film id."""
     return sentiment.sentiment_scores(
-        _comments(spark, root), read_table(spark, root, "sentiment_train"), new_table_path(spark, "token_weights")
+        _comments(spark, root), read_table(spark, root, "sentiment_train"), new_table_path(spark, "token_weights"),
+        carry=("movie_id",),
     )
 
 
 def sentiment_scores(spark: SparkSession, root: str) -> DataFrame:
-    return _scores(spark, root)
+    return _scores(spark, root).select("id", "score")
 
 
 def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -441,8 +443,7 @@ def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sentiment_by_movie(spark: SparkSession, root: str) -> DataFrame:
-    titled = comment_ops.comments_with_titles(_comments(spark, root), _films(spark, root))
-    return sentiment.sentiment_by_movie(_scores(spark, root), titled)
+    return sentiment.sentiment_by_movie(_scores(spark, root), _films(spark, root))
 
 
 def term_frequencies(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcat.operators import (
-    catalog, clean, comments as comment_ops, extract, frontier, quality, rankings, sentiment, stats, storage,
+    catalog, clean, extract, frontier, quality, rankings, sentiment, stats, storage,
 )
 from reelcat.session import new_table_path
 from reelcat.sources.tables import read_table, write_snapshot
@@ -57,7 +57,9 @@ def persist_inputs(spark: SparkSession, root: str, run: str) -> tuple[DataFrame,
     weights, prior = sentiment.fit_token_weights(read_table(spark, root, "sentiment_train"))
     weights = write_snapshot(weights, f"{run}/token_weights")
     small = weights.count() <= sentiment.BROADCAST_WEIGHTS_MAX_ROWS
-    scores = write_snapshot(sentiment.score_comments(comments, weights, prior, broadcast=small), f"{run}/scores")
+    scores = write_snapshot(
+        sentiment.score_comments(comments, weights, prior, broadcast=small, carry=("movie_id",)), f"{run}/scores"
+    )
     return films, comments, scores
 
 
@@ -77,7 +79,6 @@ def analyze_catalog(spark: SparkSession, root: str) -> DataFrame:
 
     valid = rankings.valid_metrics(films)
     comp = rankings.composite_score(valid)
-    titled = comment_ops.comments_with_titles(comments, films)
     coverage = quality.field_coverage(films)
     results = {
         "headline_kpis": stats.headline_kpis(films, comments),
@@ -98,7 +99,7 @@ def analyze_catalog(spark: SparkSession, root: str) -> DataFrame:
         "coverage_verdict": quality.coverage_verdict(coverage),
         "catalog_listing": catalog.catalog_listing(films),
         "sentiment_distribution": sentiment.sentiment_distribution(scores),
-        "sentiment_by_movie": sentiment.sentiment_by_movie(scores, titled),
+        "sentiment_by_movie": sentiment.sentiment_by_movie(scores, films),
         "term_frequencies": sentiment.term_frequencies(comments, read_table(spark, root, "stop_words")),
     }
     for name, df in results.items():
