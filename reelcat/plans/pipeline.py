@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcat import schemas
+
 from reelcat.operators import (
     catalog, clean, extract, frontier, quality, rankings, sentiment, stats, storage,
 )
 from reelcat.session import new_table_path
-from reelcat.sources.tables import read_table, write_snapshot
+from reelcat.sources.tables import read_table, table_path, write_snapshot
 
 SMALL_SAMPLE_BELOW, COMPLETE_FROM = 25, 250
 
@@ -107,31 +109,43 @@ def analyze_catalog(spark: SparkSession, root: str) -> DataFrame:
     return write_snapshot(analysis_summary(films, comments, scores), f"{run}/analysis_summary")
 
 
-def ingest_captured_pages(spark: SparkSession, root: str, agent: str = "filmbot") -> DataFrame:
+# Items of one page are numbered below this, so page id and position make
+# one increasing arrival number.
+ITEMS_PER_PAGE_BOUND = 1_000_000
+
+
+def ingest_captured_pages(spark: SparkSession, root: str, agent: str = "filmbot", out: str | None = None) -> DataFrame:
     """Captured pages to the keyed film table and the comment table.
 
     Only ok captures whose URL the crawl rules allow are used.  A film's row
     comes from its latest list item, overlaid with its latest detail page;
     its comments are those of its latest comment page.  Both tables are
-    written; the film table is returned."""
+    written in the stored shapes (lists joined by commas, ``seq`` and ``id``
+    in page-then-item arrival order) as ``film_records.parquet`` and
+    ``film_comments.parquet`` under ``out`` (a new folder under the work
+    folder by default), so the cleaning and analysis jobs take ``out`` as
+    their table folder.  Returns the film table."""
     pages = read_table(spark, root, "captured_pages")
     verdicts = frontier.with_robots_verdict(pages, read_table(spark, root, "robots_rules"), agent)
     usable = verdicts.where("allowed").drop("host", "allowed")
-    run = new_table_path(spark, "ingest")
+    run = out or new_table_path(spark, "ingest")
     items = write_snapshot(extract.extract_list_items(usable), f"{run}/list_items")
     details = write_snapshot(extract.extract_details(usable), f"{run}/details")
     found = write_snapshot(extract.extract_comments(usable), f"{run}/comments_raw")
 
-    enriched = extract.enrich_with_details(items, details)
-    with_credit = items.select("page_id", "position", "title_foreign", "score", "votes", "people_info", "quote",
-                               "detail_url")
-    films = enriched.join(with_credit, ["page_id", "position"]).withColumn(
-        "seq", F.col("page_id") * 1000 + F.col("position")
-    )
-    films = storage.upsert_movies(films.limit(0), films)
-    film_table = write_snapshot(films, f"{run}/films")
+    arrival = F.col("page_id") * ITEMS_PER_PAGE_BOUND + F.col("position")
+    enriched = extract.enrich_with_details(
+        items, details,
+        carry_items=("title_foreign", "score", "votes", "people_info", "quote", "detail_url"),
+        carry_details=("imdb_url",),
+    ).withColumn("seq", arrival).withColumn("runtime", F.col("runtime").cast("string"))
+    latest = clean.latest_per_key(enriched, "movie_id", "seq")
+    films = storage.evolve_schema(clean.flatten_lists(latest), schemas.FILM_RECORDS)
+    film_table = write_snapshot(films, table_path(run, "film_records"))
 
     latest_page = found.groupBy("movie_id").agg(F.max("page_id").alias("page_id"))
-    comments = found.join(latest_page, ["movie_id", "page_id"], "left_semi")
-    write_snapshot(comments, f"{run}/comment_table")
+    comments = found.join(latest_page, ["movie_id", "page_id"], "left_semi").select(
+        arrival.alias("id"), *[c for c in schemas.FILM_COMMENTS.names if c != "id"]
+    )
+    write_snapshot(comments, table_path(run, "film_comments"))
     return film_table

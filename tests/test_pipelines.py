@@ -1,0 +1,40 @@
+"""The whole jobs compose: captured pages are ingested into stored tables
+that the cleaning and analysis jobs read like any stored tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from reelcat import schemas
+from reelcat.plans import jobs, pipeline
+from reelcat.sources.tables import read_table
+
+from oracle_check import data_dir
+
+
+def test_ingest_writes_stored_shapes_that_cleaning_reads(spark, tmp_path):
+    out = str(tmp_path / "ingested")
+    films = pipeline.ingest_captured_pages(spark, data_dir("sf0.001"), out=out)
+    assert films.columns == schemas.FILM_RECORDS.names
+    assert films.groupBy("movie_id").count().where("count > 1").count() == 0
+    comments = read_table(spark, out, "film_comments")
+    assert comments.count() > 0
+    assert comments.groupBy("id").count().where("count > 1").count() == 0
+
+    cleaned = jobs.clean_movies(spark, out)
+    assert cleaned.count() == films.where(F.col("movie_id") != "").count()
+    board = jobs.board_composite(spark, out).collect()
+    assert [r["position"] for r in board] == list(range(1, len(board) + 1))
+
+
+def test_every_ingested_film_comes_from_an_allowed_ok_list_page(spark, tmp_path):
+    root = data_dir("sf0.001")
+    films = pipeline.ingest_captured_pages(spark, root, out=str(tmp_path / "ingested"))
+    allowed = jobs.robots_filter(spark, root).where("allowed").select("url")
+    ok_lists = jobs.page_triage(spark, root).where("label = 'ok'").select("page_id")
+    pages = read_table(spark, root, "captured_pages").where("kind = 'list'")
+    usable = pages.join(allowed, "url", "left_semi").join(ok_lists, "page_id", "left_semi")
+    expected = jobs.extract_list_items(spark, root).join(usable.select("page_id"), "page_id", "left_semi")
+    assert sorted(r[0] for r in films.select("movie_id").collect()) == sorted(
+        r[0] for r in expected.select("movie_id").distinct().collect()
+    )
