@@ -62,14 +62,17 @@ def score_histogram(films: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
         .cast("int")
     )
     counts = scores.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("films"))
-    grid = bounds.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    # At most `bins` rows remain: gather them into one map and lay out every
+    # bin from it, zeros included (no scores, no rows).
+    found = counts.agg(F.map_from_entries(F.collect_list(F.struct("bin", "films"))).alias("m"))
     return (
-        grid.join(counts, "bin", "left")
+        found.where(F.size("m") > 0)
+        .select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "m")
         .select(
             "bin",
             (lo + (F.col("bin") - 1) * width).alias("lower"),
             (lo + F.col("bin") * width).alias("upper"),
-            F.coalesce("films", F.lit(0)).cast("bigint").alias("films"),
+            F.coalesce(F.col("m")[F.col("bin")], F.lit(0)).cast("bigint").alias("films"),
         )
     )
 

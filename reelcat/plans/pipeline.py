@@ -10,6 +10,8 @@ the raw inputs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from reelcat.session import new_table_path
 from reelcat.sources.tables import read_table, table_path, write_snapshot
 
 SMALL_SAMPLE_BELOW, COMPLETE_FROM = 25, 250
+RESULT_WRITERS = 4
 
 
 def analysis_summary(films: DataFrame, comments: DataFrame, scores: DataFrame) -> DataFrame:
@@ -104,8 +107,12 @@ def analyze_catalog(spark: SparkSession, root: str) -> DataFrame:
         "sentiment_by_movie": sentiment.sentiment_by_movie(scores, films),
         "term_frequencies": sentiment.term_frequencies(comments, read_table(spark, root, "stop_words")),
     }
-    for name, df in results.items():
-        df.write.mode("errorifexists").parquet(f"{run}/{name}")
+    # The result tables are small and independent: their jobs are submitted
+    # together so the cluster runs them side by side instead of in a queue.
+    with ThreadPoolExecutor(max_workers=RESULT_WRITERS) as pool:
+        writes = [pool.submit(df.write.mode("errorifexists").parquet, f"{run}/{name}") for name, df in results.items()]
+        for write in writes:
+            write.result()
     return write_snapshot(analysis_summary(films, comments, scores), f"{run}/analysis_summary")
 
 
