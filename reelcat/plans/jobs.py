@@ -17,10 +17,14 @@ from reelcat.functions.credits import with_credit_parts, split_people as split_p
 from reelcat.functions.numbers import parse_comment_time
 from reelcat.functions.text import normalize_text as normalize_expr
 from reelcat import schemas
-from reelcat.operators import catalog, clean, comments as comment_ops, quality, rankings, stats, storage
+from reelcat.operators import (
+    assets, catalog, clean, comments as comment_ops, extract, frontier, quality, rankings, sentiment, stats, storage,
+)
+from reelcat.plans import pipeline
+from reelcat.streaming import comment_table, film_table
 from reelcat.sources import files
 from reelcat.session import new_table_path
-from reelcat.sources.tables import read_table, require_rows, write_snapshot
+from reelcat.sources.tables import read_table, require_rows, table_path, write_snapshot
 
 
 def _films(spark: SparkSession, root: str) -> DataFrame:
@@ -345,7 +349,6 @@ def replace_comments_in(spark: SparkSession, existing: DataFrame, batch: DataFra
 
 # --- captured pages -----------------------------------------------------------
 
-from reelcat.operators import extract, frontier  # noqa: E402
 
 ROBOTS_AGENT = "filmbot"
 TRIAL_LIMIT = 25
@@ -406,7 +409,6 @@ def limit_movies(spark: SparkSession, root: str, n: int = TRIAL_LIMIT) -> DataFr
 
 # --- posters --------------------------------------------------------------------
 
-from reelcat.operators import assets  # noqa: E402
 
 
 def poster_filenames(spark: SparkSession, root: str) -> DataFrame:
@@ -423,7 +425,6 @@ def resolve_posters(spark: SparkSession, root: str) -> DataFrame:
 
 # --- text analytics -----------------------------------------------------------
 
-from reelcat.operators import sentiment  # noqa: E402
 
 
 def _scores(spark: SparkSession, root: str) -> DataFrame:
@@ -452,7 +453,6 @@ def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 # --- whole jobs -----------------------------------------------------------------
 
-from reelcat.plans import pipeline  # noqa: E402
 
 
 def analysis_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -470,8 +470,6 @@ def ingest_captured_pages(spark: SparkSession, root: str) -> DataFrame:
 
 # --- streaming ------------------------------------------------------------------
 
-from reelcat.sources.tables import table_path  # noqa: E402
-from reelcat.streaming import comment_table, film_table  # noqa: E402
 
 
 def stream_film_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -96,3 +96,48 @@ def test_histogram_score_on_an_edge_goes_to_the_bin_it_opens(spark):
     df = spark.createDataFrame([("1", 0.0), ("2", 0.7), ("3", 3.5)], "movie_id string, score double")
     rows = {r["bin"]: r["films"] for r in stats.score_histogram(df).collect()}
     assert rows[1] == 1 and rows[4] == 1 and rows[15] == 1 and rows[3] == 0
+
+
+def catalogue(spark):
+    """Made-up cleaned films for the search filters."""
+    rows = [
+        ("1", "天堂之门", None, 8.5, 1000, 1994, ["剧情", "爱情"], "导演: 甲  主演: 乙", 1),
+        ("2", "Lion King", "狮子王", 9.0, 2000, 1994, ["动画"], "导演: Roger  主演: X", 2),
+        ("3", "无名", "Of Gods", None, 10, 1999, ["剧情之外"], None, 3),
+        ("4", "城市之光", None, 7.9, 10, 1931, ["喜剧", "剧情"], "导演: 卓别林", None),
+        ("5", "另一部", None, 9.5, 5, 0, None, None, 4),
+    ]
+    df = spark.createDataFrame(
+        rows, "movie_id string, title_cn string, title_foreign string, score double, votes bigint, year int, "
+              "genres array<string>, people_info string, rank int")
+    return df
+
+
+def test_faceted_search_filters_combine_with_and(spark):
+    from reelcat.operators import catalog
+
+    films = catalogue(spark)
+
+    def ids(df):
+        return sorted(r["movie_id"] for r in df.collect())
+
+    assert ids(catalog.faceted_search(films, q="之")) == ["1", "3", "4"]
+    assert ids(catalog.faceted_search(films, q="LION")) == ["2"]
+    assert ids(catalog.faceted_search(films, genre="剧情")) == ["1", "4"]
+    assert ids(catalog.faceted_search(films, min_score=8.0)) == ["1", "2", "5"]
+    assert ids(catalog.faceted_search(films, decade="1990s")) == ["1", "2", "3"]
+    assert ids(catalog.faceted_search(films, q="之", genre="剧情", min_score=8.0, decade="1990s")) == ["1"]
+    assert ids(catalog.faceted_search(films)) == ["1", "2", "3", "4", "5"]
+
+
+def test_catalog_listing_numbers_in_rank_order_and_table_search(spark):
+    from reelcat.operators import catalog
+
+    listing = catalog.catalog_listing(catalogue(spark)).orderBy("ordinal").collect()
+    assert [r["movie_id"] for r in listing] == ["1", "2", "3", "5", "4"]
+    assert [r["ordinal"] for r in listing] == [1, 2, 3, 4, 5]
+    first = listing[0]
+    assert first["score_text"] == "8.5" and first["votes_text"] == "1,000" and first["director"] == "甲"
+    assert first["complete"] is True and listing[3]["complete"] is False
+    found = catalog.table_search(catalog.catalog_listing(catalogue(spark)), "ROGER", 8.5)
+    assert [r["movie_id"] for r in found.collect()] == ["2"]
