@@ -20,6 +20,9 @@ def parse_credit_line(spark, value):
     return with_credit_parts(df, "people_info", "credit").first()["credit"]
 
 
+# Names, titles and credit lines below are made up.
+
+
 def test_credit_line_all_fields(spark):
     line = "导演: 张三 / 李四   主演: 王五 / 赵六 / ... 2003 / 法国 / 喜剧 爱情"
     r = parse_credit_line(spark, line)
