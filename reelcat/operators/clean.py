@@ -96,7 +96,7 @@ def backfill_from_credits(df: DataFrame, missing: str = "null") -> DataFrame:
     parsed = with_credit_parts(df, "people_info", "_credit")
     types = dict(df.dtypes)
     filled = {}
-    for c in BACKFILL_COLUMNS:
+    for c in [c for c in BACKFILL_COLUMNS if c in types]:
         current, dtype = F.col(c), types[c]
         if missing == "blank" and dtype == "string":
             absent = is_blank(current)
@@ -111,9 +111,19 @@ def backfill_from_credits(df: DataFrame, missing: str = "null") -> DataFrame:
     return parsed.select(*[filled.get(c, F.col(c)) for c in df.columns])
 
 
-def clean_movies(film_records: DataFrame) -> DataFrame:
-    """The current cleaned film table: one row per non-empty movie_id."""
-    films = film_records.where(F.col("movie_id") != "")
+def clean_movies(film_records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The current cleaned film table: one row per non-empty movie_id.
+
+    ``columns`` limits the result to those cleaned columns (``movie_id`` and
+    ``seq`` always come along).  Only the stored columns they need are read
+    and shuffled: the latest-row aggregate carries whole rows, so pruning
+    has to happen before it.  The winning row does not depend on the
+    columns, only on ``seq``."""
+    wanted = set(schemas.CLEAN_MOVIES.names if columns is None else columns) | {"movie_id", "seq"}
+    needed = set(wanted)
+    if needed & set(BACKFILL_COLUMNS):
+        needed.add("people_info")
+    films = film_records.select(*[c for c in film_records.columns if c in needed]).where(F.col("movie_id") != "")
     films = latest_per_key(films, "movie_id", "seq")
     films = blanks_to_null(films)
     typed = {
@@ -124,8 +134,11 @@ def clean_movies(film_records: DataFrame) -> DataFrame:
         **{c: split_clean(c, PEOPLE_DELIMITER) for c in ("directors", "writers", "actors")},
     }
     films = films.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in films.columns])
-    films = backfill_from_credits(films, missing="null")
-    return films.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.CLEAN_MOVIES.fields])
+    if set(films.columns) & set(BACKFILL_COLUMNS):
+        films = backfill_from_credits(films, missing="null")
+    return films.select(*[
+        F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.CLEAN_MOVIES.fields if f.name in wanted
+    ])
 
 
 def dedup_comments(film_comments: DataFrame) -> DataFrame:

@@ -27,8 +27,17 @@ from reelcat.session import new_table_path
 from reelcat.sources.tables import read_table, require_rows, table_path, write_snapshot
 
 
-def _films(spark: SparkSession, root: str) -> DataFrame:
-    return clean.clean_movies(read_table(spark, root, "film_records"))
+# Cleaned film columns that groups of jobs read; the cleaning reads and
+# shuffles only the stored columns behind them.
+METRIC_COLUMNS = ["title_cn", "score", "votes"]
+CATALOG_COLUMNS = ["rank", "title_cn", "title_foreign", "year", "genres", "score", "votes", "people_info"]
+SEARCH_COLUMNS = ["title_cn", "title_foreign", "genres", "score", "year"]
+POSTER_COLUMNS = ["rank", "title_cn", "poster_url", "poster_path"]
+
+
+def _films(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The cleaned film table, limited to ``columns`` when given."""
+    return clean.clean_movies(read_table(spark, root, "film_records"), columns)
 
 
 def _comments(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +45,7 @@ def _comments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _valid(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.valid_metrics(_films(spark, root))
+    return rankings.valid_metrics(_films(spark, root, METRIC_COLUMNS))
 
 
 # --- cleaning ---------------------------------------------------------------
@@ -115,15 +124,15 @@ def backfill_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_genres(spark: SparkSession, root: str) -> DataFrame:
-    return clean.explode_genres(_films(spark, root))
+    return clean.explode_genres(_films(spark, root, ["genres"]))
 
 
 def decade_bucket(spark: SparkSession, root: str) -> DataFrame:
-    return clean.decade_bucket(_films(spark, root))
+    return clean.decade_bucket(_films(spark, root, ["year"]))
 
 
 def lead_director(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.lead_directors(_films(spark, root))
+    return rankings.lead_directors(_films(spark, root, ["people_info"]))
 
 
 def star_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +144,7 @@ def first_comments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comments_with_titles(spark: SparkSession, root: str) -> DataFrame:
-    return comment_ops.comments_with_titles(_comments(spark, root), _films(spark, root))
+    return comment_ops.comments_with_titles(_comments(spark, root), _films(spark, root, ["title_cn"]))
 
 
 # --- rankings ---------------------------------------------------------------
@@ -176,37 +185,37 @@ def board_controversial(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_boards(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.dashboard_boards(_films(spark, root))
+    return rankings.dashboard_boards(_films(spark, root, METRIC_COLUMNS))
 
 
 def top_rated(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.top_rated(_films(spark, root))
+    return rankings.top_rated(_films(spark, root, METRIC_COLUMNS))
 
 
 def director_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.director_distribution(_films(spark, root))
+    return rankings.director_distribution(_films(spark, root, ["people_info"]))
 
 
 # --- statistics -------------------------------------------------------------
 
 def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return stats.headline_kpis(_films(spark, root), _comments(spark, root))
+    return stats.headline_kpis(_films(spark, root, ["score", "votes"]), _comments(spark, root))
 
 
 def genre_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return stats.genre_distribution(_films(spark, root))
+    return stats.genre_distribution(_films(spark, root, ["genres"]))
 
 
 def genre_share(spark: SparkSession, root: str) -> DataFrame:
-    return stats.genre_share(_films(spark, root))
+    return stats.genre_share(_films(spark, root, ["genres"]))
 
 
 def score_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return stats.score_histogram(_films(spark, root))
+    return stats.score_histogram(_films(spark, root, ["score"]))
 
 
 def score_density(spark: SparkSession, root: str) -> DataFrame:
-    return stats.score_density(_films(spark, root))
+    return stats.score_density(_films(spark, root, ["score"]))
 
 
 def daily_comment_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -214,7 +223,7 @@ def daily_comment_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def genre_decade_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return stats.genre_decade_matrix(_films(spark, root))
+    return stats.genre_decade_matrix(_films(spark, root, ["genres", "year"]))
 
 
 def score_vote_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -222,21 +231,21 @@ def score_vote_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def facet_values(spark: SparkSession, root: str) -> DataFrame:
-    return stats.facet_values(_films(spark, root))
+    return stats.facet_values(_films(spark, root, ["genres", "year"]))
 
 
 # --- quality, catalogue and search ------------------------------------------
 
 def field_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return quality.field_coverage(_films(spark, root))
+    return quality.field_coverage(_films(spark, root, quality.COVERAGE_FIELDS))
 
 
 def coverage_verdict(spark: SparkSession, root: str) -> DataFrame:
-    return quality.coverage_verdict(quality.field_coverage(_films(spark, root)))
+    return quality.coverage_verdict(quality.field_coverage(_films(spark, root, quality.COVERAGE_FIELDS)))
 
 
 def catalog_listing(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.catalog_listing(_films(spark, root))
+    return catalog.catalog_listing(_films(spark, root, CATALOG_COLUMNS))
 
 
 # Example filters of the catalogue search: titles or genres containing 之,
@@ -245,14 +254,14 @@ SEARCH_Q, SEARCH_GENRE, SEARCH_MIN_SCORE, SEARCH_DECADE = "之", "剧情", 8.0,
 
 
 def faceted_search(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.faceted_search(_films(spark, root), SEARCH_Q, SEARCH_GENRE, SEARCH_MIN_SCORE, SEARCH_DECADE)
+    return catalog.faceted_search(_films(spark, root, SEARCH_COLUMNS), SEARCH_Q, SEARCH_GENRE, SEARCH_MIN_SCORE, SEARCH_DECADE)
 
 
 TABLE_Q, TABLE_MIN_SCORE = "li", 8.5
 
 
 def table_search(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.table_search(catalog.catalog_listing(_films(spark, root)), TABLE_Q, TABLE_MIN_SCORE)
+    return catalog.table_search(catalog.catalog_listing(_films(spark, root, CATALOG_COLUMNS)), TABLE_Q, TABLE_MIN_SCORE)
 
 
 # --- stored tables, exports and crawl items ---------------------------------
@@ -273,7 +282,7 @@ def scan_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _export_frame(spark: SparkSession, root: str) -> DataFrame:
-    return clean.flatten_lists(_films(spark, root)).select(*EXPORT_FILM_COLUMNS)
+    return clean.flatten_lists(_films(spark, root, EXPORT_FILM_COLUMNS)).select(*EXPORT_FILM_COLUMNS)
 
 
 def export_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -412,15 +421,15 @@ def limit_movies(spark: SparkSession, root: str, n: int = TRIAL_LIMIT) -> DataFr
 
 
 def poster_filenames(spark: SparkSession, root: str) -> DataFrame:
-    return assets.poster_filenames(_films(spark, root))
+    return assets.poster_filenames(_films(spark, root, POSTER_COLUMNS))
 
 
 def pending_posters(spark: SparkSession, root: str) -> DataFrame:
-    return assets.pending_posters(_films(spark, root), read_table(spark, root, "poster_files"))
+    return assets.pending_posters(_films(spark, root, POSTER_COLUMNS), read_table(spark, root, "poster_files"))
 
 
 def resolve_posters(spark: SparkSession, root: str) -> DataFrame:
-    return assets.resolve_posters(_films(spark, root), read_table(spark, root, "poster_files"))
+    return assets.resolve_posters(_films(spark, root, POSTER_COLUMNS), read_table(spark, root, "poster_files"))
 
 
 # --- text analytics -----------------------------------------------------------
@@ -444,7 +453,7 @@ def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sentiment_by_movie(spark: SparkSession, root: str) -> DataFrame:
-    return sentiment.sentiment_by_movie(_scores(spark, root), _films(spark, root))
+    return sentiment.sentiment_by_movie(_scores(spark, root), _films(spark, root, ["title_cn"]))
 
 
 def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
