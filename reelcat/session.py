@@ -8,14 +8,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that keep the shuffles of these jobs healthy at any scale: adaptive
-# execution re-plans joins from runtime sizes, coalesces small partitions and
-# splits skewed ones (one film can hold a large share of all comments).
+# execution re-plans joins from runtime sizes, coalesces small partitions to
+# the advisory size (rather than to the core count) and splits skewed ones
+# (one film can hold a large share of all comments).  Arrow batches handed to
+# the page parsers are capped by bytes as well as rows, since one batch holds
+# whole HTML pages.  On a large cluster also set spark.sql.shuffle.partitions
+# well above the total core count (adaptive execution merges what is small).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.ui.enabled": "false",
 }
 
