@@ -12,9 +12,12 @@ from reelcat.operators import storage
 from reelcat.sources.tables import read_table
 from reelcat.streaming import comment_table, film_table
 
+from oracle_check import normalise
+
 
 def rows(df):
-    return sorted((tuple(r) for r in df.collect()), key=repr)
+    """Rows in a fixed order, NaN made comparable."""
+    return normalise([tuple(r) for r in df.collect()])
 
 
 @pytest.fixture()
