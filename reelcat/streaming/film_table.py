@@ -1,13 +1,19 @@
 """Streaming upsert of film items into the keyed film table.
 
-The table is a sequence of Parquet snapshots ``<table>/v=<batch id>``.  Each
-micro-batch is first reduced to its latest item per film (a map-side
-combinable ``max_by``), then merged with the newest earlier snapshot and
-written as the snapshot of its own batch id.  Spark replays an unfinished
-batch under the same id, and the replay rewrites the same snapshot from the
-same base, so stops and restarts neither lose nor repeat items.  The winner
-of a film is always the item with the greatest ``seq``; the capture time
-plays no part, so late items are never dropped and no watermark is needed.
+The table is a log of Parquet folders under ``<table>``:
+
+- ``deltas/b=<batch id>``: the latest item per film of one micro-batch (a
+  map-side combinable ``max_by``, so the write is as large as the batch);
+- ``bases/v=<batch id>``: the whole keyed table merged through that batch.
+
+The keyed table is the newest base plus the deltas after it, reduced to the
+row with the greatest ``seq`` per film.  Every ``compact_every`` batches the
+merge is written as a new base (with the default of 1 every batch merges
+into a new base).  Spark replays an unfinished batch under the same id; the
+replay rewrites the same delta and base from the same inputs, so stops and
+restarts neither lose nor repeat items.  The winner of a film is decided by
+``seq`` alone, never by capture time, so late items are never dropped and
+no watermark is needed.
 """
 
 from __future__ import annotations
@@ -18,9 +24,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelcat import schemas
 from reelcat.operators import storage
+from reelcat.operators.clean import latest_per_key
 from reelcat.streaming.source import crawl_item_stream
 
-SNAPSHOT_PREFIX = "v="
+DELTAS, BASES = "deltas", "bases"
+DELTA_PREFIX, BASE_PREFIX = "b=", "v="
 FILM_TABLE = T.StructType([schemas.CRAWL_ITEMS[c] for c in schemas.ITEM_FILM_COLUMNS])
 
 
@@ -31,42 +39,71 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path, jvm
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Batch ids of the snapshots whose write finished (they hold _SUCCESS)."""
-    fs, root, jvm = _file_system(spark, table)
+def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Ids of the sub-folders ``<prefix><id>`` whose write finished (_SUCCESS)."""
+    fs, root, jvm = _file_system(spark, folder)
     if not fs.exists(root):
         return []
-    versions = []
+    ids = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(SNAPSHOT_PREFIX):
+        if status.isDirectory() and name.startswith(prefix):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name[len(SNAPSHOT_PREFIX):]))
-    return sorted(versions)
+                ids.append(int(name[len(prefix):]))
+    return sorted(ids)
 
 
-def snapshot_path(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/{SNAPSHOT_PREFIX}{version:020d}"
+def _path(table: str, kind: str, prefix: str, batch_id: int) -> str:
+    return f"{table.rstrip('/')}/{kind}/{prefix}{batch_id:020d}"
 
 
-def read_films(spark: SparkSession, table: str, below: int | None = None) -> DataFrame:
-    """The film table as of its newest snapshot (older than ``below`` if given)."""
-    versions = [v for v in committed_versions(spark, table) if below is None or v < below]
-    if not versions:
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Batch ids through which a merged base of the table was written."""
+    return _committed(spark, f"{table.rstrip('/')}/{BASES}", BASE_PREFIX)
+
+
+def read_films(spark: SparkSession, table: str, through: int | None = None) -> DataFrame:
+    """The keyed film table as of batch ``through`` (the latest when None):
+    the newest base up to it plus the deltas after that base."""
+    return _resolve(spark, table, through, base_below=None if through is None else through + 1)
+
+
+def _resolve(spark: SparkSession, table: str, through: int | None, base_below: int | None) -> DataFrame:
+    """Newest base older than ``base_below`` plus the deltas after it up to ``through``."""
+    bases = [v for v in committed_versions(spark, table) if base_below is None or v < base_below]
+    base = bases[-1] if bases else -1
+    deltas = [
+        b for b in _committed(spark, f"{table.rstrip('/')}/{DELTAS}", DELTA_PREFIX)
+        if b > base and (through is None or b <= through)
+    ]
+    paths = ([_path(table, BASES, BASE_PREFIX, base)] if base >= 0 else []) + [
+        _path(table, DELTAS, DELTA_PREFIX, b) for b in deltas
+    ]
+    if not paths:
         return spark.createDataFrame([], FILM_TABLE)
-    return spark.read.schema(FILM_TABLE).parquet(snapshot_path(table, versions[-1]))
+    films = spark.read.schema(FILM_TABLE).parquet(*paths)
+    return films if not deltas else latest_per_key(films, "movie_id", "seq")
 
 
-def merge_batch(table: str):
-    """The ``foreachBatch`` function that merges one micro-batch into ``table``."""
+def merge_batch(table: str, compact_every: int = 1):
+    """The ``foreachBatch`` function that adds one micro-batch to ``table``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         films = storage.route_films(batch)
         if films.isEmpty():
             return
-        current = read_films(batch.sparkSession, table, below=batch_id)
-        merged = storage.upsert_movies(current, films)
-        merged.write.mode("overwrite").parquet(snapshot_path(table, batch_id))
+        spark = batch.sparkSession
+        films.write.mode("overwrite").parquet(_path(table, DELTAS, DELTA_PREFIX, batch_id))
+        earlier = [v for v in committed_versions(spark, table) if v < batch_id]
+        since = [
+            b for b in _committed(spark, f"{table.rstrip('/')}/{DELTAS}", DELTA_PREFIX)
+            if b > (earlier[-1] if earlier else -1) and b <= batch_id
+        ]
+        if len(since) >= compact_every:
+            # Built only from bases older than this batch, so a replay never
+            # reads the base folder it is about to replace.
+            merged = _resolve(spark, table, through=batch_id, base_below=batch_id)
+            merged.write.mode("overwrite").parquet(_path(table, BASES, BASE_PREFIX, batch_id))
 
     return merge
 
@@ -78,14 +115,19 @@ def start_film_upsert(
     checkpoint: str,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 1,
 ) -> StreamingQuery:
     """Start the upsert of the crawl items under ``items_path`` into ``table``.
 
     ``checkpoint`` holds the stream's progress and belongs with the table.
     Without ``processing_time`` the query processes what has arrived and
-    stops; with it, the query keeps running at that interval."""
+    stops; with it, the query keeps running at that interval.  With
+    ``compact_every`` above 1 a batch writes only its own films, and the
+    whole table is merged once per that many batches."""
     items = crawl_item_stream(spark, items_path, max_files_per_trigger)
-    writer = items.writeStream.foreachBatch(merge_batch(table)).option("checkpointLocation", checkpoint)
+    writer = items.writeStream.foreachBatch(merge_batch(table, compact_every)).option(
+        "checkpointLocation", checkpoint
+    )
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     else:

@@ -57,6 +57,20 @@ def test_film_upsert_restarts_and_replays(spark, items, tmp_path):
     assert rows(film_table.read_films(spark, table)) == expected
 
 
+def test_film_upsert_with_deferred_merges(spark, items, tmp_path):
+    """Batches write only their own films; the table is merged every third batch."""
+    source, table, checkpoint = str(tmp_path / "items"), str(tmp_path / "films"), str(tmp_path / "ck")
+    write_rest = write_in_two_parts(items, source)
+    film_table.start_film_upsert(spark, source, table, checkpoint, max_files_per_trigger=1,
+                                 compact_every=3).awaitTermination()
+    write_rest()
+    drop_last_commit(checkpoint)
+    film_table.start_film_upsert(spark, source, table, checkpoint, max_files_per_trigger=1,
+                                 compact_every=3).awaitTermination()
+    assert rows(film_table.read_films(spark, table)) == rows(storage.route_films(items))
+    assert 1 <= len(film_table.committed_versions(spark, table)) <= 2
+
+
 def test_comment_store_restarts_without_loss_or_repeats(spark, items, tmp_path):
     source, table, checkpoint = str(tmp_path / "items"), str(tmp_path / "comments"), str(tmp_path / "ck")
     write_rest = write_in_two_parts(items, source)
