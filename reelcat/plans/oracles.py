@@ -1,29 +1,38 @@
-"""SQL statements of what several jobs return, for checking them in DuckDB.
+"""SQL statements of what many jobs return, for checking them in DuckDB.
 
 Each ``<job>.sql`` beside this module reads the stored tables as views named
-after them.  ``{clean_movies}`` and ``{clean_comments}`` inside a statement
-stand for the cleaned tables and are expanded here.
+after them.  ``{name}`` inside a statement stands for the statement
+``name.sql`` as a subquery (for instance ``{clean_movies}``), expanded here,
+so a statement can be written in terms of the results it is defined by.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
-SHARED = ("clean_movies", "clean_comments")
+PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
 
 
-def _read(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+def _statements() -> dict[str, str]:
+    return {
+        entry.name[:-4]: entry.read_text(encoding="utf-8")
+        for entry in resources.files(__package__).iterdir()
+        if entry.name.endswith(".sql")
+    }
+
+
+def _expand(name: str, texts: dict[str, str], seen: tuple[str, ...] = ()) -> str:
+    if name in seen:
+        raise ValueError(f"statement {name} refers to itself through {seen}")
+
+    def inline(match: re.Match) -> str:
+        ref = match.group(1)
+        return f"({_expand(ref, texts, seen + (name,))})" if ref in texts else match.group(0)
+
+    return PLACEHOLDER.sub(inline, texts[name])
 
 
 def oracle_queries() -> dict[str, str]:
-    shared = {n: f"({_read(n)})" for n in SHARED}
-    out = {}
-    for entry in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):
-        if entry.name.endswith(".sql"):
-            name = entry.name[:-4]
-            text = entry.read_text(encoding="utf-8")
-            for key, sql in shared.items():
-                text = text.replace("{" + key + "}", sql)
-            out[name] = text
-    return out
+    texts = _statements()
+    return {name: _expand(name, texts) for name in sorted(texts)}
