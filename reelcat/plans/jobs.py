@@ -117,7 +117,7 @@ def split_people(spark: SparkSession, root: str) -> DataFrame:
 def backfill_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Per stored row, fill missing year, country, genres, directors and
     actors (NULL or blank) from the credit line without overwriting."""
-    films = read_table(spark, root, "film_records")
+    films = read_table(spark, root, "film_records").select("seq", "people_info", *clean.BACKFILL_COLUMNS)
     one_per_seq = clean.first_per_key(films, "seq", "seq")
     filled = clean.backfill_from_credits(one_per_seq, missing="blank")
     return filled.select("seq", "year", "country", "genres", "directors", "actors")
@@ -254,14 +254,16 @@ SEARCH_Q, SEARCH_GENRE, SEARCH_MIN_SCORE, SEARCH_DECADE = "之", "剧情", 8.0,
 
 
 def faceted_search(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.faceted_search(_films(spark, root, SEARCH_COLUMNS), SEARCH_Q, SEARCH_GENRE, SEARCH_MIN_SCORE, SEARCH_DECADE)
+    films = _films(spark, root, SEARCH_COLUMNS)
+    return catalog.faceted_search(films, SEARCH_Q, SEARCH_GENRE, SEARCH_MIN_SCORE, SEARCH_DECADE)
 
 
 TABLE_Q, TABLE_MIN_SCORE = "li", 8.5
 
 
 def table_search(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.table_search(catalog.catalog_listing(_films(spark, root, CATALOG_COLUMNS)), TABLE_Q, TABLE_MIN_SCORE)
+    listing = catalog.catalog_listing(_films(spark, root, CATALOG_COLUMNS))
+    return catalog.table_search(listing, TABLE_Q, TABLE_MIN_SCORE)
 
 
 # --- stored tables, exports and crawl items ---------------------------------
