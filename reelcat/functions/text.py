@@ -13,6 +13,7 @@ WS = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
 def col(c: Column | str) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -32,6 +32,7 @@ def poster_filename(rank: Column, title: Column, url: Column) -> Column:
 
 
 def poster_filenames(films: DataFrame) -> DataFrame:
+    """The poster cache file name of every film."""
     return films.select("movie_id", poster_filename(F.col("rank"), F.col("title_cn"), F.col("poster_url")).alias("name"))
 
 

@@ -72,6 +72,7 @@ def coerce_numbers(df: DataFrame) -> DataFrame:
 
 
 def runtime_minutes(c: Column | str) -> Column:
+    """The first run of ASCII digits of a runtime text as minutes."""
     return first_digit_run(c)
 
 
@@ -192,11 +193,13 @@ def explode_genres(films: DataFrame) -> DataFrame:
 
 
 def decade_label(year: Column | str) -> Column:
+    """'1990s' for a year in 1990-1999: the decade start followed by 's'."""
     y = F.col(year) if isinstance(year, str) else year
     return F.concat((F.floor(y / 10) * 10).cast("bigint").cast("string"), F.lit("s"))
 
 
 def in_heatmap_range(year: Column | str, lo: int = 1880, hi: int = 2100) -> Column:
+    """Whether a year lies in the range that heatmaps and decade filters take."""
     y = F.col(year) if isinstance(year, str) else year
     return y.between(lo, hi)
 

@@ -23,6 +23,7 @@ def stars_from_text(text):
 
 
 def star_label(stars):
+    """The rating word of a star count (0 is the not-rated word)."""
     label = F.when(stars == 5, RATING_WORDS[5])
     for n in (4, 3, 2, 1, 0):
         label = label.when(stars == n, RATING_WORDS[n])

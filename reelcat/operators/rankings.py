@@ -96,14 +96,17 @@ def _board(df: DataFrame, order: list[Column], k: int) -> DataFrame:
 
 
 def board_high_score(composite: DataFrame, k: int = 10) -> DataFrame:
+    """Top films by score, then votes."""
     return _board(composite, [F.col("score").desc(), F.col("votes").desc()], k)
 
 
 def board_popular(composite: DataFrame, k: int = 10) -> DataFrame:
+    """Top films by votes."""
     return _board(composite, [F.col("votes").desc()], k)
 
 
 def board_composite(composite: DataFrame, k: int = 10) -> DataFrame:
+    """Top films by composite score."""
     return _board(composite, [F.col("composite_score").desc()], k)
 
 
@@ -146,9 +149,11 @@ def top_rated(films: DataFrame, k: int = 10) -> DataFrame:
 
 
 def lead_directors(films: DataFrame) -> DataFrame:
+    """The director key of every film, read from its credit line."""
     return films.select("movie_id", lead_director("people_info").alias("director"))
 
 
 def director_distribution(films: DataFrame, k: int = 10) -> DataFrame:
+    """The director keys with the most films, with 1-based positions."""
     counts = lead_directors(films).groupBy("director").agg(F.count(F.lit(1)).alias("films"))
     return top_k(counts, [F.col("films").desc(), F.col("director").asc()], k).select("position", "director", "films")

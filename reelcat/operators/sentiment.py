@@ -79,6 +79,7 @@ def sentiment_scores(comments: DataFrame, train: DataFrame, weights_path: str |
 
 
 def sentiment_label(score):
+    """positive above 0.6, negative below 0.4, else neutral."""
     return F.when(score > POSITIVE_ABOVE, "positive").when(score < NEGATIVE_BELOW, "negative").otherwise("neutral")
 
 

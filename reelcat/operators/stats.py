@@ -24,6 +24,7 @@ def headline_kpis(films: DataFrame, comments: DataFrame) -> DataFrame:
 
 
 def genre_counts(films: DataFrame) -> DataFrame:
+    """Rows per genre over every film's genre list (repeats count)."""
     return explode_genres(films).groupBy("genre").agg(F.count(F.lit(1)).alias("films"))
 
 

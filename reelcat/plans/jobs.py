@@ -65,42 +65,50 @@ def clean_comments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_movies(spark: SparkSession, root: str) -> DataFrame:
+    """The first stored row (smallest seq) of every film id, '' included."""
     films = read_table(spark, root, "film_records")
     return clean.first_per_key(films, "movie_id", "seq").select("movie_id", "seq", "votes", "score", "title_cn")
 
 
 def dedup_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Stored comments without repeats: one row, the smallest id, per film, user, time text and content."""
     return clean.dedup_comments(read_table(spark, root, "film_comments")).select("id", "movie_id", "rating_stars")
 
 
 def blanks_to_null(spark: SparkSession, root: str) -> DataFrame:
+    """Stored film rows with every exactly-empty text turned into NULL."""
     films = clean.blanks_to_null(read_table(spark, root, "film_records"))
     return films.select("movie_id", "title_cn", "people_info", "genres", "runtime", "summary", "directors",
                         "poster_url", "seq")
 
 
 def coerce_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Rank, score, votes, year and IMDb rating of every stored row as numbers; junk and NaN NULL."""
     films = clean.coerce_numbers(read_table(spark, root, "film_records"))
     return films.select("seq", "rank", "score", "votes", "year", "imdb_rating")
 
 
 def runtime_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct runtime text with its first run of digits as minutes."""
     films = read_table(spark, root, "film_records")
     texts = films.where(F.col("runtime").isNotNull()).select("runtime").distinct()
     return texts.select("runtime", clean.runtime_minutes("runtime").alias("minutes"))
 
 
 def parse_comment_times(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct comment time text with the timestamp it parses to on its own."""
     texts = read_table(spark, root, "film_comments").where(F.col("comment_time").isNotNull())
     texts = texts.select("comment_time").distinct()
     return texts.select("comment_time", parse_comment_time("comment_time").alias("parsed"))
 
 
 def normalize_text(spark: SparkSession, root: str) -> DataFrame:
+    """Comment texts with white space collapsed and spaces and slashes trimmed."""
     return read_table(spark, root, "film_comments").select("id", normalize_expr("content").alias("content"))
 
 
 def parse_credit_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct credit line split into year, country, genres, directors and actors."""
     lines = read_table(spark, root, "film_records").where(F.col("people_info").isNotNull())
     lines = lines.select("people_info").distinct()
     return with_credit_parts(lines, "people_info", "p").select(
@@ -109,6 +117,7 @@ def parse_credit_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_people(spark: SparkSession, root: str) -> DataFrame:
+    """The director names of each distinct credit line as a clean list of at most eight."""
     lines = read_table(spark, root, "film_records").where(F.col("people_info").isNotNull())
     lines = lines.select("people_info").distinct()
     return lines.select("people_info", split_people_expr(director_text("people_info")).alias("names"))
@@ -124,48 +133,59 @@ def backfill_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_genres(spark: SparkSession, root: str) -> DataFrame:
+    """One row per cleaned film and genre, in list order."""
     return clean.explode_genres(_films(spark, root, ["genres"]))
 
 
 def decade_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """The decade label of every cleaned film with a year, and whether heatmaps take it."""
     return clean.decade_bucket(_films(spark, root, ["year"]))
 
 
 def lead_director(spark: SparkSession, root: str) -> DataFrame:
+    """The director key of every cleaned film, read from its credit line."""
     return rankings.lead_directors(_films(spark, root, ["people_info"]))
 
 
 def star_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Star count and rating word of every stored comment, read from its rating text."""
     return comment_ops.star_ratings(read_table(spark, root, "film_comments"))
 
 
 def first_comments(spark: SparkSession, root: str) -> DataFrame:
+    """The first twelve stored comments of every film, by id."""
     return comment_ops.first_comments(read_table(spark, root, "film_comments"))
 
 
 def comments_with_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Every cleaned comment with its film's title, or the film id when there is none."""
     return comment_ops.comments_with_titles(_comments(spark, root), _films(spark, root, ["title_cn"]))
 
 
 # --- rankings ---------------------------------------------------------------
 
 def valid_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned films with a plausible score (0 to 10) and vote count (0 or more)."""
     return _valid(spark, root)
 
 
 def composite_score(spark: SparkSession, root: str) -> DataFrame:
+    """Every plausible film with its composite of normalised score and normalised log votes."""
     return rankings.composite_score(_valid(spark, root))
 
 
 def quadrants(spark: SparkSession, root: str) -> DataFrame:
+    """Every plausible film placed in a score-by-popularity quadrant, with a point weight."""
     return rankings.quadrants(_valid(spark, root))
 
 
 def board_high_score(spark: SparkSession, root: str) -> DataFrame:
+    """The ten plausible films with the best score, then votes."""
     return rankings.board_high_score(rankings.composite_score(_valid(spark, root)))
 
 
 def board_popular(spark: SparkSession, root: str) -> DataFrame:
+    """The ten plausible films with the most votes."""
     return rankings.board_popular(rankings.composite_score(_valid(spark, root)))
 
 
@@ -175,76 +195,93 @@ def board_composite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def board_niche(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-scored plausible films with below-median votes."""
     valid = _valid(spark, root)
     return rankings.board_niche(rankings.composite_score(valid), valid)
 
 
 def board_controversial(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most-voted plausible films with below-mean score."""
     valid = _valid(spark, root)
     return rankings.board_controversial(rankings.composite_score(valid), valid)
 
 
 def dashboard_boards(spark: SparkSession, root: str) -> DataFrame:
+    """The five leaderboards as one table tagged by board."""
     return rankings.dashboard_boards(_films(spark, root, METRIC_COLUMNS))
 
 
 def top_rated(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-scored films of the whole cleaned table, implausible scores included."""
     return rankings.top_rated(_films(spark, root, METRIC_COLUMNS))
 
 
 def director_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """The ten director keys with the most films."""
     return rankings.director_distribution(_films(spark, root, ["people_info"]))
 
 
 # --- statistics -------------------------------------------------------------
 
 def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Film and comment counts with mean score and mean votes."""
     return stats.headline_kpis(_films(spark, root, ["score", "votes"]), _comments(spark, root))
 
 
 def genre_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent genres."""
     return stats.genre_distribution(_films(spark, root, ["genres"]))
 
 
 def genre_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each of the eight most frequent genres as a share of those eight."""
     return stats.genre_share(_films(spark, root, ["genres"]))
 
 
 def score_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Fifteen equal-width score bins between the smallest and largest score."""
     return stats.score_histogram(_films(spark, root, ["score"]))
 
 
 def score_density(spark: SparkSession, root: str) -> DataFrame:
+    """Gaussian kernel density of scores on 200 points, scaled to histogram counts."""
     return stats.score_density(_films(spark, root, ["score"]))
 
 
 def daily_comment_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned comments per calendar day."""
     return stats.daily_comment_trend(_comments(spark, root))
 
 
 def genre_decade_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Film counts for every genre and decade present, zeros included."""
     return stats.genre_decade_matrix(_films(spark, root, ["genres", "year"]))
 
 
 def score_vote_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of score and votes over plausible films."""
     return stats.score_vote_correlation(_valid(spark, root))
 
 
 def facet_values(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted distinct genres and decades offered as search filters."""
     return stats.facet_values(_films(spark, root, ["genres", "year"]))
 
 
 # --- quality, catalogue and search ------------------------------------------
 
 def field_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Filled and missing rates of nine key film fields, each with a status."""
     return quality.field_coverage(_films(spark, root, quality.COVERAGE_FIELDS))
 
 
 def coverage_verdict(spark: SparkSession, root: str) -> DataFrame:
+    """Overall field coverage and a verdict on the detail fields."""
     return quality.coverage_verdict(quality.field_coverage(_films(spark, root, quality.COVERAGE_FIELDS)))
 
 
 def catalog_listing(spark: SparkSession, root: str) -> DataFrame:
+    """The whole catalogue in rank order with display texts."""
     return catalog.catalog_listing(_films(spark, root, CATALOG_COLUMNS))
 
 
@@ -254,6 +291,7 @@ SEARCH_Q, SEARCH_GENRE, SEARCH_MIN_SCORE, SEARCH_DECADE = "之", "剧情", 8.0,
 
 
 def faceted_search(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue search with the example text, genre, minimum score and decade filters."""
     films = _films(spark, root, SEARCH_COLUMNS)
     return catalog.faceted_search(films, SEARCH_Q, SEARCH_GENRE, SEARCH_MIN_SCORE, SEARCH_DECADE)
 
@@ -262,6 +300,7 @@ TABLE_Q, TABLE_MIN_SCORE = "li", 8.5
 
 
 def table_search(spark: SparkSession, root: str) -> DataFrame:
+    """Free-text search over the displayed catalogue cells with a minimum score."""
     listing = catalog.catalog_listing(_films(spark, root, CATALOG_COLUMNS))
     return catalog.table_search(listing, TABLE_Q, TABLE_MIN_SCORE)
 
@@ -319,14 +358,17 @@ def export_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_items(spark: SparkSession, root: str) -> DataFrame:
+    """Comment items of the crawl as typed rows (NULL text as ''); other tags dropped."""
     return storage.route_items(read_table(spark, root, "crawl_items"))
 
 
 def unnest_comments(spark: SparkSession, root: str) -> DataFrame:
+    """One row per comment nested in a film item of the crawl."""
     return storage.unnest_comments(read_table(spark, root, "crawl_items"))
 
 
 def flatten_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Film items of the crawl with their lists joined by commas and comments dropped."""
     items = read_table(spark, root, "crawl_items").where(F.col("item_type") == storage.FILM_ITEM)
     return clean.flatten_lists(items, ["genres", "directors", "actors"]).select(
         "seq", "movie_id", "title_cn", "genres", "directors", "actors"
@@ -373,35 +415,43 @@ def page_triage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def robots_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each captured URL is allowed for the crawler's agent by its host's rules."""
     pages = read_table(spark, root, "captured_pages")
     return frontier.robots_filter(pages, read_table(spark, root, "robots_rules"), ROBOTS_AGENT)
 
 
 def follow_up_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Detail and comment page URLs to capture next, on-site and without repeats."""
     return frontier.follow_up_urls(read_table(spark, root, "film_records"))
 
 
 def extract_list_items(spark: SparkSession, root: str) -> DataFrame:
+    """One film row per item of every usable captured list page."""
     return extract.extract_list_items(read_table(spark, root, "captured_pages"))
 
 
 def extract_details(spark: SparkSession, root: str) -> DataFrame:
+    """One detail row per usable captured film detail page."""
     return extract.extract_details(read_table(spark, root, "captured_pages"))
 
 
 def extract_comments(spark: SparkSession, root: str) -> DataFrame:
+    """One comment row per comment item of every usable captured comment page."""
     return extract.extract_comments(read_table(spark, root, "captured_pages"))
 
 
 def extract_labelled_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The labelled text and link fields of the info block of usable detail pages."""
     return extract.extract_labelled_fields(read_table(spark, root, "captured_pages"))
 
 
 def extract_ids_and_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Film ids, IMDb ids, first vote counts and years found in every capture."""
     return extract.extract_ids_and_counts(read_table(spark, root, "captured_pages"))
 
 
 def enrich_with_details(spark: SparkSession, root: str) -> DataFrame:
+    """List items overlaid with what their latest usable detail page supplied."""
     pages = read_table(spark, root, "captured_pages")
     enriched = extract.enrich_with_details(extract.extract_list_items(pages), extract.extract_details(pages))
     return enriched.select("page_id", "position", "movie_id", "rank", "title_cn", "year", "genres", "directors",
@@ -423,14 +473,17 @@ def limit_movies(spark: SparkSession, root: str, n: int = TRIAL_LIMIT) -> DataFr
 
 
 def poster_filenames(spark: SparkSession, root: str) -> DataFrame:
+    """The poster cache file name of every cleaned film."""
     return assets.poster_filenames(_films(spark, root, POSTER_COLUMNS))
 
 
 def pending_posters(spark: SparkSession, root: str) -> DataFrame:
+    """Posters still to download, with the byte offset to resume from."""
     return assets.pending_posters(_films(spark, root, POSTER_COLUMNS), read_table(spark, root, "poster_files"))
 
 
 def resolve_posters(spark: SparkSession, root: str) -> DataFrame:
+    """The cached poster file every cleaned film shows, if any."""
     return assets.resolve_posters(_films(spark, root, POSTER_COLUMNS), read_table(spark, root, "poster_files"))
 
 
@@ -447,18 +500,22 @@ def _scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sentiment_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The probability that each cleaned comment is positive."""
     return _scores(spark, root).select("id", "score")
 
 
 def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned comments counted as positive, neutral and negative, with rates."""
     return sentiment.sentiment_distribution(_scores(spark, root))
 
 
 def sentiment_by_movie(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen films whose comments score most positive on average."""
     return sentiment.sentiment_by_movie(_scores(spark, root), _films(spark, root, ["title_cn"]))
 
 
 def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """The 180 most frequent comment terms, stop words left out."""
     return sentiment.term_frequencies(_comments(spark, root), read_table(spark, root, "stop_words"))
 
 
@@ -472,10 +529,12 @@ def analysis_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def analyze_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Write every dashboard table from persisted cleaned tables; returns the summary row."""
     return pipeline.analyze_catalog(spark, root)
 
 
 def ingest_captured_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Turn captured pages into the stored film and comment tables; returns the films."""
     return pipeline.ingest_captured_pages(spark, root, ROBOTS_AGENT)
 
 

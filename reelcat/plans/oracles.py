@@ -34,5 +34,6 @@ def _expand(name: str, texts: dict[str, str], seen: tuple[str, ...] = ()) -> str
 
 
 def oracle_queries() -> dict[str, str]:
+    """Every statement by job name, with its references to other statements inlined."""
     texts = _statements()
     return {name: _expand(name, texts) for name in sorted(texts)}

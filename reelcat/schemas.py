@@ -80,4 +80,5 @@ ITEM_FILM_COLUMNS = [
 
 
 def text_columns(schema: T.StructType) -> list[str]:
+    """Names of the string columns of a schema."""
     return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]

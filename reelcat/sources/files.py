@@ -48,4 +48,5 @@ def export_json(df: DataFrame, path: str) -> None:
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Typed scan of exported JSON Lines."""
     return spark.read.schema(schema).json(path)

@@ -85,6 +85,10 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse_html(html: str) -> Node:
+    """The element tree of one page.  An end tag closes the nearest open
+    element of its name and everything still open inside it; a stray end tag
+    is ignored; elements left open end with the page.  Entities in text and
+    attributes are decoded."""
     builder = _TreeBuilder()
     builder.feed(html or "")
     builder.close()
@@ -92,10 +96,12 @@ def parse_html(html: str) -> Node:
 
 
 def has_class(cls: str) -> Callable[[Node], bool]:
+    """A test for elements carrying the CSS class ``cls``."""
     return lambda n: cls in n.classes()
 
 
 def is_tag(tag: str, **attrs: str) -> Callable[[Node], bool]:
+    """A test for elements named ``tag`` with the given attribute values."""
     return lambda n: n.tag == tag and all(n.attrs.get(k) == v for k, v in attrs.items())
 
 
@@ -260,12 +266,15 @@ def _run(pages: DataFrame, parse: Callable[..., list[dict]], args: list[str], sc
 
 
 def parse_list_pages(pages: DataFrame) -> DataFrame:
+    """Raw fields of every list item of the given pages."""
     return _run(pages, list_items, ["page_id", "html"], LIST_ITEM)
 
 
 def parse_detail_pages(pages: DataFrame, carry: list[str] = ()) -> DataFrame:
+    """Raw fields of the given detail pages, ``carry`` columns copied along."""
     return _run(pages, detail_page, ["page_id", "movie_id", "html"], DETAIL, carry)
 
 
 def parse_comment_pages(pages: DataFrame) -> DataFrame:
+    """Raw fields of every comment item of the given pages."""
     return _run(pages, comment_items, ["page_id", "movie_id", "html"], COMMENT)

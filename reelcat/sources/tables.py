@@ -13,6 +13,7 @@ from reelcat.schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
