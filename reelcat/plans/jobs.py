@@ -566,3 +566,9 @@ def list_page_urls(spark: SparkSession, root: str) -> DataFrame:
     """List page URLs per page index of every captured list, marked captured
     when an ok capture exists; the rest are the list pages to fetch."""
     return frontier.list_page_coverage(read_table(spark, root, "captured_pages"))
+
+
+def triage_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Captured pages per host and triage label: where fetching fails, is
+    challenged, or must be retried."""
+    return frontier.triage_counts(frontier.page_triage(read_table(spark, root, "captured_pages")))
