@@ -136,9 +136,9 @@ def ingest_captured_pages(spark: SparkSession, root: str, agent: str = "filmbot"
     verdicts = frontier.with_robots_verdict(pages, read_table(spark, root, "robots_rules"), agent)
     usable = verdicts.where("allowed").drop("host", "allowed")
     run = out or new_table_path(spark, "ingest")
-    items = write_snapshot(extract.extract_list_items(usable), f"{run}/list_items")
-    details = write_snapshot(extract.extract_details(usable), f"{run}/details")
-    found = write_snapshot(extract.extract_comments(usable), f"{run}/comments_raw")
+    # One pass over the page bodies; each kind is finished from the written records.
+    parsed = write_snapshot(extract.parse_usable_pages(usable), f"{run}/parsed_pages")
+    items, details, found = extract.split_parsed_pages(parsed)
 
     arrival = F.col("page_id") * ITEMS_PER_PAGE_BOUND + F.col("position")
     enriched = extract.enrich_with_details(

@@ -265,6 +265,29 @@ def _run(pages: DataFrame, parse: Callable[..., list[dict]], args: list[str], sc
     return pages.select(*args, *[c for c in carry if c not in args]).mapInArrow(batches, out_schema)
 
 
+PARSED_PAGE = T.StructType([
+    T.StructField("page_id", T.LongType()), T.StructField("kind", T.StringType()),
+    T.StructField("list_item", LIST_ITEM), T.StructField("detail", DETAIL), T.StructField("comment", COMMENT),
+])
+
+
+def page_records(page_id: int, kind: str, movie_id: str, html: str) -> list[dict]:
+    """The raw records of one page by its kind, each wrapped in the struct of
+    that kind (list item, detail or comment)."""
+    if kind == "list":
+        return [{"page_id": page_id, "kind": kind, "list_item": r} for r in list_items(page_id, html)]
+    if kind == "detail":
+        return [{"page_id": page_id, "kind": kind, "detail": r} for r in detail_page(page_id, movie_id, html)]
+    if kind == "comments":
+        return [{"page_id": page_id, "kind": kind, "comment": r} for r in comment_items(page_id, movie_id, html)]
+    return []
+
+
+def parse_pages(pages: DataFrame, carry: list[str] = ()) -> DataFrame:
+    """Pages of every kind parsed in one pass (``page_id, kind, movie_id, html``)."""
+    return _run(pages, page_records, ["page_id", "kind", "movie_id", "html"], PARSED_PAGE, carry)
+
+
 def parse_list_pages(pages: DataFrame) -> DataFrame:
     """Raw fields of every list item of the given pages."""
     return _run(pages, list_items, ["page_id", "html"], LIST_ITEM)

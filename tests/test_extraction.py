@@ -116,3 +116,18 @@ def test_enrich_overlays_found_detail_values(spark):
     rows = {r["movie_id"]: r for r in enriched.collect()}
     assert rows["101"]["runtime"] == 165 and rows["101"]["poster_url"] == "https://img.example/big101.webp"
     assert rows["102"]["runtime"] is None and rows["102"]["poster_url"] == ""
+
+
+def rows_of(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_one_pass_over_all_kinds_equals_the_separate_extractors(spark):
+    from oracle_check import data_dir
+    from reelcat.sources.tables import read_table
+
+    for p in (pages(spark), read_table(spark, data_dir("sf0.001"), "captured_pages")):
+        items, details, comments = extract.split_parsed_pages(extract.parse_usable_pages(p))
+        assert rows_of(items) == rows_of(extract.extract_list_items(p))
+        assert rows_of(details) == rows_of(extract.extract_details(p))
+        assert rows_of(comments) == rows_of(extract.extract_comments(p))
