@@ -4,7 +4,7 @@ Training counts tokens per class with one grouped aggregate; scoring
 explodes each comment's tokens, joins the weights and sums per comment.
 Token counts combine map-side, so a very frequent token is reduced in each
 task before the shuffle.  The weights table is a written table (it is a
-model), and it is broadcast only when its row count is under a limit.
+model), and it is broadcast only when its row count and size are under limits.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from reelcat.operators.rankings import top_k
 
 POSITIVE_ABOVE, NEGATIVE_BELOW = 0.6, 0.4
 NEUTRAL_SCORE = 0.5
+# The token weights are shipped to every task only under both limits.
 BROADCAST_WEIGHTS_MAX_ROWS = 2_000_000
+BROADCAST_WEIGHTS_MAX_BYTES = 256 * 1024 * 1024
 MIN_TERM_LENGTH = 2
 SENTIMENT_LABELS = ["positive", "neutral", "negative"]
 
@@ -63,6 +65,15 @@ def score_comments(comments: DataFrame, weights: DataFrame, prior: DataFrame, br
     return summed.select("id", *carry, score.alias("score"))
 
 
+def small_enough_to_broadcast(weights: DataFrame) -> bool:
+    """Whether a written weights table is small enough to ship to every task:
+    its row count and token bytes (plus a double per row) are both bounded."""
+    rows, size = weights.agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("token") + 8), F.lit(0))
+    ).first()
+    return rows <= BROADCAST_WEIGHTS_MAX_ROWS and size <= BROADCAST_WEIGHTS_MAX_BYTES
+
+
 def sentiment_scores(comments: DataFrame, train: DataFrame, weights_path: str | None = None,
                      carry: tuple[str, ...] = ()) -> DataFrame:
     """Fit weights on ``train`` and score ``comments``.
@@ -74,7 +85,7 @@ def sentiment_scores(comments: DataFrame, train: DataFrame, weights_path: str |
     if weights_path is not None:
         weights.write.mode("errorifexists").parquet(weights_path)
         weights = weights.sparkSession.read.parquet(weights_path)
-        small = weights.count() <= BROADCAST_WEIGHTS_MAX_ROWS
+        small = small_enough_to_broadcast(weights)
     return score_comments(comments, weights, prior, broadcast=small, carry=carry)
 
 

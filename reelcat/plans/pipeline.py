@@ -61,7 +61,7 @@ def persist_inputs(spark: SparkSession, root: str, run: str) -> tuple[DataFrame,
     comments = write_snapshot(clean.clean_comments(read_table(spark, root, "film_comments")), f"{run}/clean_comments")
     weights, prior = sentiment.fit_token_weights(read_table(spark, root, "sentiment_train"))
     weights = write_snapshot(weights, f"{run}/token_weights")
-    small = weights.count() <= sentiment.BROADCAST_WEIGHTS_MAX_ROWS
+    small = sentiment.small_enough_to_broadcast(weights)
     scores = write_snapshot(
         sentiment.score_comments(comments, weights, prior, broadcast=small, carry=("movie_id",)), f"{run}/scores"
     )
