@@ -74,12 +74,12 @@ def summary_job(spark: SparkSession, root: str) -> DataFrame:
     return analysis_summary(films, comments, scores)
 
 
-def analyze_catalog(spark: SparkSession, root: str) -> DataFrame:
+def analyze_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean, persist, and write every dashboard table; returns the summary.
 
-    Result tables land in one run folder under the work folder, one
-    sub-folder per table."""
-    run = new_table_path(spark, "analysis")
+    Result tables land in ``out`` (a new folder under the work folder by
+    default), one sub-folder per table named after its job."""
+    run = out or new_table_path(spark, "analysis")
     films, comments, scores = persist_inputs(spark, root, run)
 
     valid = rankings.valid_metrics(films)

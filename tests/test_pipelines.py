@@ -9,7 +9,7 @@ from reelcat import schemas
 from reelcat.plans import jobs, pipeline
 from reelcat.sources.tables import read_table
 
-from oracle_check import data_dir
+from oracle_check import data_dir, normalise
 
 
 def test_ingest_writes_stored_shapes_that_cleaning_reads(spark, tmp_path):
@@ -38,3 +38,16 @@ def test_every_ingested_film_comes_from_an_allowed_ok_list_page(spark, tmp_path)
     assert sorted(r[0] for r in films.select("movie_id").collect()) == sorted(
         r[0] for r in expected.select("movie_id").distinct().collect()
     )
+
+
+def test_analysis_writes_the_same_tables_as_the_single_jobs(spark, tmp_path):
+    root = data_dir("sf0.001")
+    out = str(tmp_path / "analysis")
+    summary = pipeline.analyze_catalog(spark, root, out=out).collect()
+    assert len(summary) == 1
+    for name in ["dashboard_boards", "genre_distribution", "field_coverage", "score_histogram", "term_frequencies",
+                 "sentiment_distribution", "catalog_listing", "genre_decade_matrix"]:
+        written = spark.read.parquet(f"{out}/{name}")
+        single = getattr(jobs, name)(spark, root)
+        assert written.columns == single.columns, name
+        assert normalise([tuple(r) for r in written.collect()]) == normalise([tuple(r) for r in single.collect()]), name
