@@ -100,3 +100,17 @@ def test_late_items_still_win_by_seq(spark, tmp_path):
     spark.createDataFrame([item(1, 1, "older"), item(3, 1, "late")], CRAWL_ITEMS).write.mode("append").parquet(source)
     film_table.start_film_upsert(spark, source, table, checkpoint).awaitTermination()
     assert [r["title_cn"] for r in film_table.read_films(spark, table).collect()] == ["late"]
+
+
+def test_continuous_trigger_processes_what_arrives(spark, items, tmp_path):
+    source, table, checkpoint = str(tmp_path / "items"), str(tmp_path / "films"), str(tmp_path / "ck")
+    write_rest = write_in_two_parts(items, source)
+    query = film_table.start_film_upsert(spark, source, table, checkpoint, processing_time="1 second",
+                                         compact_every=2)
+    try:
+        query.processAllAvailable()
+        write_rest()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(film_table.read_films(spark, table)) == rows(storage.route_films(items))
