@@ -20,7 +20,7 @@ from reelcat import schemas
 from reelcat.operators import (
     assets, catalog, clean, comments as comment_ops, extract, frontier, quality, rankings, sentiment, stats, storage,
 )
-from reelcat.plans import pipeline
+from reelcat.plans import whole_jobs
 from reelcat.streaming import comment_table, film_table
 from reelcat.sources import files
 from reelcat.session import new_table_path
@@ -525,17 +525,17 @@ def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 def analysis_summary(spark: SparkSession, root: str) -> DataFrame:
     """One-row dashboard summary over persisted cleaned and scored tables."""
-    return pipeline.summary_job(spark, root)
+    return whole_jobs.summary_job(spark, root)
 
 
 def analyze_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Write every dashboard table from persisted cleaned tables; returns the summary row."""
-    return pipeline.analyze_catalog(spark, root)
+    return whole_jobs.analyze_catalog(spark, root)
 
 
 def ingest_captured_pages(spark: SparkSession, root: str) -> DataFrame:
     """Turn captured pages into the stored film and comment tables; returns the films."""
-    return pipeline.ingest_captured_pages(spark, root, ROBOTS_AGENT)
+    return whole_jobs.ingest_captured_pages(spark, root, ROBOTS_AGENT)
 
 
 # --- streaming ------------------------------------------------------------------

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reelcat import schemas
-from reelcat.plans import jobs, pipeline
+from reelcat.plans import jobs, whole_jobs
 from reelcat.sources.tables import read_table
 
 from oracle_check import data_dir, normalise
@@ -14,7 +14,7 @@ from oracle_check import data_dir, normalise
 
 def test_ingest_writes_stored_shapes_that_cleaning_reads(spark, tmp_path):
     out = str(tmp_path / "ingested")
-    films = pipeline.ingest_captured_pages(spark, data_dir("sf0.001"), out=out)
+    films = whole_jobs.ingest_captured_pages(spark, data_dir("sf0.001"), out=out)
     assert films.columns == schemas.FILM_RECORDS.names
     assert films.groupBy("movie_id").count().where("count > 1").count() == 0
     comments = read_table(spark, out, "film_comments")
@@ -29,7 +29,7 @@ def test_ingest_writes_stored_shapes_that_cleaning_reads(spark, tmp_path):
 
 def test_every_ingested_film_comes_from_an_allowed_ok_list_page(spark, tmp_path):
     root = data_dir("sf0.001")
-    films = pipeline.ingest_captured_pages(spark, root, out=str(tmp_path / "ingested"))
+    films = whole_jobs.ingest_captured_pages(spark, root, out=str(tmp_path / "ingested"))
     allowed = jobs.robots_filter(spark, root).where("allowed").select("url")
     ok_lists = jobs.page_triage(spark, root).where("label = 'ok'").select("page_id")
     pages = read_table(spark, root, "captured_pages").where("kind = 'list'")
@@ -43,7 +43,7 @@ def test_every_ingested_film_comes_from_an_allowed_ok_list_page(spark, tmp_path)
 def test_analysis_writes_the_same_tables_as_the_single_jobs(spark, tmp_path):
     root = data_dir("sf0.001")
     out = str(tmp_path / "analysis")
-    summary = pipeline.analyze_catalog(spark, root, out=out).collect()
+    summary = whole_jobs.analyze_catalog(spark, root, out=out).collect()
     assert len(summary) == 1
     for name in ["dashboard_boards", "genre_distribution", "field_coverage", "score_histogram", "term_frequencies",
                  "sentiment_distribution", "catalog_listing", "genre_decade_matrix"]:
