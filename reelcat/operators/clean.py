@@ -26,12 +26,18 @@ BACKFILL_COLUMNS = ["year", "country", "genres", "directors", "actors"]
 COMMENT_KEY = ["movie_id", "user_name", "comment_time", "content"]
 
 
-def _keep_extreme(df: DataFrame, key: list[str], order: str, latest: bool) -> DataFrame:
-    """One whole row per key: the one with the greatest (or smallest) ``order``."""
+def _keep_extreme(df: DataFrame, key: list[str], order: str, latest: bool, hashed: bool = False) -> DataFrame:
+    """One whole row per key: the one with the greatest (or smallest) ``order``.
+
+    The row travels as a struct, so the aggregate is sort-based.  With
+    ``hashed`` a 64-bit hash of the key leads the grouping: the groups are
+    the same (the hash is a function of the key), but the sort orders on an
+    8-byte prefix and compares long key texts only when hashes tie."""
     pick = F.max_by if latest else F.min_by
     cols = df.columns
     row = pick(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_row")
-    return df.groupBy(*key).agg(row).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    grouping = ([F.xxhash64(*key).alias("_key_hash")] if hashed else []) + [F.col(c) for c in key]
+    return df.groupBy(*grouping).agg(row).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def latest_per_key(df: DataFrame, key: str = "movie_id", order: str = "seq") -> DataFrame:
@@ -146,7 +152,7 @@ def dedup_comments(film_comments: DataFrame) -> DataFrame:
     """Blanks to NULL, then one row per (film, user, time text, content) with
     NULL equal to NULL: the one with the smallest id.  Ratings are ignored."""
     comments = blanks_to_null(film_comments)
-    return _keep_extreme(comments, COMMENT_KEY, "id", latest=False)
+    return _keep_extreme(comments, COMMENT_KEY, "id", latest=False, hashed=True)
 
 
 def clean_comments(film_comments: DataFrame) -> DataFrame:
