@@ -12,7 +12,9 @@ from pyspark.sql import SparkSession
 # the advisory size (rather than to the core count) and splits skewed ones
 # (one film can hold a large share of all comments).  Arrow batches handed to
 # the page parsers are capped by bytes as well as rows, since one batch holds
-# whole HTML pages.  On a large cluster also set spark.sql.shuffle.partitions
+# whole HTML pages.  Checkpoint files (written by the distributed row
+# numbering) are removed once nothing refers to them.  On a large cluster also
+# set spark.sql.shuffle.partitions
 # well above the total core count (adaptive execution merges what is small).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +25,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
