@@ -13,9 +13,9 @@ from pyspark.sql import SparkSession
 # (one film can hold a large share of all comments).  Arrow batches handed to
 # the page parsers are capped by bytes as well as rows, since one batch holds
 # whole HTML pages.  Checkpoint files (written by the distributed row
-# numbering) are removed once nothing refers to them.  On a large cluster also
-# set spark.sql.shuffle.partitions
-# well above the total core count (adaptive execution merges what is small).
+# numbering) are removed once nothing refers to them.  On a large cluster
+# also set spark.sql.shuffle.partitions well above the total core count
+# (adaptive execution merges what turns out small).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
