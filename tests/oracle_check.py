@@ -15,8 +15,14 @@ TABLES = ["film_records", "film_comments", "captured_pages", "crawl_items", "pos
 
 
 def data_dir(sf: str) -> str:
-    """A table folder (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+    """A table folder (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR; a
+    test that needs a folder that is not there is skipped."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], sf)
+    if not os.path.isdir(path):
+        import pytest
+
+        pytest.skip(f"no {sf} tables under TEST_DATA_DIR")
+    return path
 
 
 def _norm(v):
