@@ -39,18 +39,21 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path, jvm
 
 
-def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Ids of the sub-folders ``<prefix><id>`` whose write finished (_SUCCESS)."""
-    fs, root, jvm = _file_system(spark, folder)
+def _ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Ids of the sub-folders ``<prefix><id>`` (one listing, no markers read)."""
+    fs, root, _ = _file_system(spark, folder)
     if not fs.exists(root):
         return []
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(name[len(prefix):]))
-    return sorted(ids)
+    return sorted(
+        int(status.getPath().getName()[len(prefix):]) for status in fs.listStatus(root)
+        if status.isDirectory() and status.getPath().getName().startswith(prefix)
+    )
+
+
+def _finished(spark: SparkSession, path: str) -> bool:
+    """Whether the Parquet write into ``path`` completed (it holds _SUCCESS)."""
+    fs, folder, jvm = _file_system(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")))
 
 
 def _path(table: str, kind: str, prefix: str, batch_id: int) -> str:
@@ -59,7 +62,27 @@ def _path(table: str, kind: str, prefix: str, batch_id: int) -> str:
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Batch ids through which a merged base of the table was written."""
-    return _committed(spark, f"{table.rstrip('/')}/{BASES}", BASE_PREFIX)
+    ids = _ids(spark, f"{table.rstrip('/')}/{BASES}", BASE_PREFIX)
+    return [v for v in ids if _finished(spark, _path(table, BASES, BASE_PREFIX, v))]
+
+
+def _newest_base(spark: SparkSession, table: str, below: int | None) -> int:
+    """The newest finished base older than ``below`` (-1 when there is none).
+
+    Bases are tried newest first, so this reads one marker in the usual case
+    however long the table has been streaming."""
+    for v in reversed(_ids(spark, f"{table.rstrip('/')}/{BASES}", BASE_PREFIX)):
+        if (below is None or v < below) and _finished(spark, _path(table, BASES, BASE_PREFIX, v)):
+            return v
+    return -1
+
+
+def _deltas_after(spark: SparkSession, table: str, base: int, through: int | None) -> list[int]:
+    """Finished deltas after ``base`` up to ``through``; only those markers are read."""
+    return [
+        b for b in _ids(spark, f"{table.rstrip('/')}/{DELTAS}", DELTA_PREFIX)
+        if b > base and (through is None or b <= through) and _finished(spark, _path(table, DELTAS, DELTA_PREFIX, b))
+    ]
 
 
 def read_films(spark: SparkSession, table: str, through: int | None = None) -> DataFrame:
@@ -70,12 +93,8 @@ def read_films(spark: SparkSession, table: str, through: int | None = None) -> D
 
 def _resolve(spark: SparkSession, table: str, through: int | None, base_below: int | None) -> DataFrame:
     """Newest base older than ``base_below`` plus the deltas after it up to ``through``."""
-    bases = [v for v in committed_versions(spark, table) if base_below is None or v < base_below]
-    base = bases[-1] if bases else -1
-    deltas = [
-        b for b in _committed(spark, f"{table.rstrip('/')}/{DELTAS}", DELTA_PREFIX)
-        if b > base and (through is None or b <= through)
-    ]
+    base = _newest_base(spark, table, base_below)
+    deltas = _deltas_after(spark, table, base, through)
     paths = ([_path(table, BASES, BASE_PREFIX, base)] if base >= 0 else []) + [
         _path(table, DELTAS, DELTA_PREFIX, b) for b in deltas
     ]
@@ -94,11 +113,7 @@ def merge_batch(table: str, compact_every: int = 1):
             return
         spark = batch.sparkSession
         films.write.mode("overwrite").parquet(_path(table, DELTAS, DELTA_PREFIX, batch_id))
-        earlier = [v for v in committed_versions(spark, table) if v < batch_id]
-        since = [
-            b for b in _committed(spark, f"{table.rstrip('/')}/{DELTAS}", DELTA_PREFIX)
-            if b > (earlier[-1] if earlier else -1) and b <= batch_id
-        ]
+        since = _deltas_after(spark, table, _newest_base(spark, table, batch_id), batch_id)
         if len(since) >= compact_every:
             # Built only from bases older than this batch, so a replay never
             # reads the base folder it is about to replace.
