@@ -141,3 +141,12 @@ def test_catalog_listing_numbers_in_rank_order_and_table_search(spark):
     assert first["complete"] is True and listing[3]["complete"] is False
     found = catalog.table_search(catalog.catalog_listing(catalogue(spark)), "ROGER", 8.5)
     assert [r["movie_id"] for r in found.collect()] == ["2"]
+
+
+def test_exact_and_approximate_vote_medians(spark):
+    rows = [(str(i), "t", 5.0, v, i) for i, v in enumerate([10, 20, 30, 40, 1000, 7, 7, 7])]
+    valid = rankings.valid_metrics(films(spark, rows))
+    exact = valid.select(rankings.metric_stats(valid)["median_votes"].alias("m")).first()["m"]
+    approx = valid.select(rankings.metric_stats(valid, median_accuracy=10_000)["median_votes"].alias("m")).first()["m"]
+    assert exact == 15.0  # mean of the two middle values, 10 and 20
+    assert approx in (10.0, 20.0)  # an element of the data next to the middle
