@@ -51,3 +51,24 @@ def test_analysis_writes_the_same_tables_as_the_single_jobs(spark, tmp_path):
         single = getattr(jobs, name)(spark, root)
         assert written.columns == single.columns, name
         assert normalise([tuple(r) for r in written.collect()]) == normalise([tuple(r) for r in single.collect()]), name
+
+
+def test_an_empty_film_table_is_an_error_and_empty_comments_are_not(spark, tmp_path):
+    import pytest
+
+    root = str(tmp_path / "empty")
+    spark.createDataFrame([], schemas.FILM_RECORDS).write.parquet(f"{root}/film_records.parquet")
+    spark.createDataFrame([], schemas.FILM_COMMENTS).write.parquet(f"{root}/film_comments.parquet")
+    with pytest.raises(ValueError):
+        jobs.scan_tables(spark, root)
+    with pytest.raises(ValueError):
+        jobs.clean_movies(spark, root)
+    assert jobs.clean_comments(spark, root).count() == 0
+    assert jobs.genre_distribution(spark, root).count() == 0
+    assert jobs.score_histogram(spark, root).count() == 0
+    coverage = jobs.field_coverage(spark, root).collect()
+    assert len(coverage) == 9 and all(r["filled"] == 0.0 and r["status"] == "bad" for r in coverage)
+    labelled = read_table(spark, data_dir("sf0.001"), "sentiment_train")
+    labelled.write.parquet(f"{root}/sentiment_train.parquet")
+    rates = {r["label"]: (r["comments"], r["rate"]) for r in jobs.sentiment_distribution(spark, root).collect()}
+    assert rates == {"positive": (0, 0.0), "neutral": (0, 0.0), "negative": (0, 0.0)}
