@@ -150,3 +150,21 @@ def test_exact_and_approximate_vote_medians(spark):
     approx = valid.select(rankings.metric_stats(valid, median_accuracy=10_000)["median_votes"].alias("m")).first()["m"]
     assert exact == 15.0  # mean of the two middle values, 10 and 20
     assert approx in (10.0, 20.0)  # an element of the data next to the middle
+
+
+def test_density_needs_two_scores_and_some_spread(spark):
+    schema = "movie_id string, score double"
+    assert stats.score_density(spark.createDataFrame([("1", 8.0)], schema)).count() == 0
+    assert stats.score_density(spark.createDataFrame([("1", 8.0), ("2", 8.0)], schema)).count() == 0
+    spread = spark.createDataFrame([("1", 7.0), ("2", 8.0), ("3", 9.0)], schema)
+    points = stats.score_density(spread).orderBy("k").collect()
+    assert len(points) == 200 and points[0]["point"] == 7.0 and abs(points[-1]["point"] - 9.0) < 1e-9
+    assert points[100]["value"] > points[0]["value"]
+
+
+def test_genre_shares_of_the_top_eight_sum_to_one(spark):
+    genres = [["剧情", "爱情"], ["剧情"], ["喜剧"], ["动作", "科幻"], ["a"], ["b"], ["c"], ["d"], ["e"], None]
+    df = spark.createDataFrame([(str(i), g) for i, g in enumerate(genres)], "movie_id string, genres array<string>")
+    shares = stats.genre_share(df).orderBy("position").collect()
+    assert len(shares) == 8 and shares[0]["genre"] == "剧情" and shares[0]["films"] == 2
+    assert abs(sum(r["share"] for r in shares) - 1.0) < 1e-12
