@@ -24,19 +24,25 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "parent", "_classes")
 
     def __init__(self, tag: str, attrs: dict, parent: "Node | None"):
         self.tag, self.attrs, self.children, self.parent = tag, attrs, [], parent
+        self._classes = None
 
-    def classes(self) -> set[str]:
-        return set((self.attrs.get("class") or "").split())
+    def classes(self) -> frozenset[str]:
+        """The element's CSS classes (split once, then kept)."""
+        if self._classes is None:
+            self._classes = frozenset((self.attrs.get("class") or "").split())
+        return self._classes
 
     def iter(self) -> Iterator["Node"]:
-        for child in self.children:
-            if isinstance(child, Node):
-                yield child
-                yield from child.iter()
+        """Descendant elements in document order (pre-order), without recursion."""
+        stack = [c for c in reversed(self.children) if isinstance(c, Node)]
+        while stack:
+            node = stack.pop()
+            yield node
+            stack.extend(c for c in reversed(node.children) if isinstance(c, Node))
 
     def find_all(self, pred: Callable[["Node"], bool]) -> list["Node"]:
         return [n for n in self.iter() if pred(n)]
@@ -45,13 +51,19 @@ class Node:
         return next((n for n in self.iter() if pred(n)), None)
 
     def texts(self) -> list[str]:
+        """Text pieces in document order, scripts and styles left out.
+
+        Walked with an explicit stack, so a deeply nested page (unclosed
+        tags pile up) cannot exhaust Python's recursion limit."""
         out: list[str] = []
-        for child in self.children:
-            if isinstance(child, Node):
-                if child.tag not in ("script", "style"):
-                    out.extend(child.texts())
+        stack = list(reversed(self.children))
+        while stack:
+            item = stack.pop()
+            if isinstance(item, Node):
+                if item.tag not in ("script", "style"):
+                    stack.extend(reversed(item.children))
             else:
-                out.append(child)
+                out.append(item)
         return out
 
     def text(self) -> str:

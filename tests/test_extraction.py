@@ -131,3 +131,13 @@ def test_one_pass_over_all_kinds_equals_the_separate_extractors(spark):
         assert rows_of(items) == rows_of(extract.extract_list_items(p))
         assert rows_of(details) == rows_of(extract.extract_details(p))
         assert rows_of(comments) == rows_of(extract.extract_comments(p))
+
+
+def test_a_deeply_nested_page_is_still_read(spark):
+    """Thousands of unclosed tags before the list must not lose the page."""
+    from reelcat.sources import pages as html_pages
+
+    deep = "<div>" * 5000 + LIST_PAGE
+    rows = html_pages.list_items(1, deep)
+    assert [r["rank_text"] for r in rows] == ["1", "2"]
+    assert "导演: 甲某" in " ".join(rows[0]["credit_texts"])
