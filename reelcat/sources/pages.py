@@ -71,26 +71,35 @@ class Node:
 
 
 class _TreeBuilder(HTMLParser):
+    """Builds the element tree; counts open elements per tag name so that an
+    end tag with nothing to close is dropped at once, and each element is
+    closed at most once (linear work even for badly nested pages)."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#root", {}, None)
         self.cur = self.root
+        self.open: dict[str, int] = {}
 
     def handle_starttag(self, tag, attrs):
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
         self.cur.children.append(node)
         if tag not in VOID:
             self.cur = node
+            self.open[tag] = self.open.get(tag, 0) + 1
 
     def handle_startendtag(self, tag, attrs):
         self.cur.children.append(Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur))
 
     def handle_endtag(self, tag):
+        if not self.open.get(tag):
+            return
         node = self.cur
-        while node is not None and node.tag != tag:
+        while node.tag != tag:
+            self.open[node.tag] -= 1
             node = node.parent
-        if node is not None and node.parent is not None:
-            self.cur = node.parent
+        self.open[tag] -= 1
+        self.cur = node.parent
 
     def handle_data(self, data):
         self.cur.children.append(data)

@@ -141,3 +141,16 @@ def test_a_deeply_nested_page_is_still_read(spark):
     rows = html_pages.list_items(1, deep)
     assert [r["rank_text"] for r in rows] == ["1", "2"]
     assert "导演: 甲某" in " ".join(rows[0]["credit_texts"])
+
+
+def test_stray_end_tags_are_ignored_quickly():
+    """Many end tags with nothing to close neither fail nor take long."""
+    import time
+
+    from reelcat.sources import pages as html_pages
+
+    page = "<div>" * 3000 + "</span>" * 20000 + LIST_PAGE + "</div>" * 10
+    start = time.perf_counter()
+    rows = html_pages.list_items(1, page)
+    assert time.perf_counter() - start < 5
+    assert [r["rank_text"] for r in rows] == ["1", "2"]
