@@ -323,7 +323,10 @@ def scan_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _export_frame(spark: SparkSession, root: str) -> DataFrame:
-    return clean.flatten_lists(_films(spark, root, EXPORT_FILM_COLUMNS)).select(*EXPORT_FILM_COLUMNS)
+    """The cleaned films in export shape, written once: the empty check and
+    the CSV writer then read files instead of each re-running the cleaning."""
+    frame = clean.flatten_lists(_films(spark, root, EXPORT_FILM_COLUMNS)).select(*EXPORT_FILM_COLUMNS)
+    return write_snapshot(frame, new_table_path(spark, "export_frame"))
 
 
 def export_csv(spark: SparkSession, root: str) -> DataFrame:
