@@ -385,7 +385,9 @@ def route_crawl_items(spark: SparkSession, root: str) -> DataFrame:
     films = storage.route_films(items)
     comments = storage.route_comments(items)
     written = None
-    if not films.isEmpty():
+    # The routed films exist exactly when film items do; probing the narrow
+    # filter avoids running the latest-row aggregate twice.
+    if not storage.film_items(items).isEmpty():
         written = write_snapshot(films, new_table_path(spark, "crawl_films"))
     if not comments.isEmpty():
         write_snapshot(comments, new_table_path(spark, "crawl_comments"))

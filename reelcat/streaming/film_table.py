@@ -108,9 +108,9 @@ def merge_batch(table: str, compact_every: int = 1):
     """The ``foreachBatch`` function that adds one micro-batch to ``table``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        films = storage.route_films(batch)
-        if films.isEmpty():
+        if storage.film_items(batch).isEmpty():
             return
+        films = storage.route_films(batch)
         spark = batch.sparkSession
         films.write.mode("overwrite").parquet(_path(table, DELTAS, DELTA_PREFIX, batch_id))
         since = _deltas_after(spark, table, _newest_base(spark, table, batch_id), batch_id)
