@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcat import schemas
-
 from reelcat.operators import (
     catalog, clean, extract, frontier, quality, rankings, sentiment, stats, storage,
 )
@@ -107,8 +106,9 @@ def analyze_catalog(spark: SparkSession, root: str, out: str | None = None) -> D
         "sentiment_by_movie": sentiment.sentiment_by_movie(scores, films),
         "term_frequencies": sentiment.term_frequencies(comments, read_table(spark, root, "stop_words")),
     }
-    # The result tables are small and independent: their jobs are submitted
-    # together so the cluster runs them side by side instead of in a queue.
+    # The result tables are independent (most are a few rows, some one row
+    # per film): their jobs are submitted together so the cluster runs them
+    # side by side instead of one after another.
     with ThreadPoolExecutor(max_workers=RESULT_WRITERS) as pool:
         writes = [pool.submit(df.write.mode("errorifexists").parquet, f"{run}/{name}") for name, df in results.items()]
         for write in writes:
