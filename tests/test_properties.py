@@ -61,3 +61,37 @@ def test_histogram_and_quadrant_counts_add_up(spark):
     valid = rankings.valid_metrics(films)
     quads = rankings.quadrants(valid).groupBy("quadrant").count()
     assert quads.agg(F.sum("count")).first()[0] == valid.count()
+
+
+def test_a_film_with_a_third_of_all_comments(spark):
+    """Made-up comments: film 'hot' holds a third of them. Results with skew
+    splitting forced on equal a plain count."""
+    from reelcat.operators import comments as comment_ops
+
+    rows = [(i, "hot" if i % 3 == 0 else f"f{i % 50}", f"u{i % 97}", "5", f"2024-01-{1 + i % 28:02d} 10:00:00",
+             f"text {i % 400}", 5) for i in range(6000)]
+    table = spark.createDataFrame(rows, "id bigint, movie_id string, user_name string, rating_text string, "
+                                        "comment_time string, content string, rating_stars int")
+    films = spark.createDataFrame([("hot", "热门"), ("f1", "一")], "movie_id string, title_cn string")
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        first = comment_ops.first_comments(table).where("movie_id = 'hot'").orderBy("rank").collect()
+        titled = comment_ops.comments_with_titles(table, films)
+        deduped = clean.dedup_comments(table).count()
+        hot_titles = titled.where("movie_id = 'hot'").select("title").distinct().collect()
+        titled_count = titled.count()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert [r["id"] for r in first] == list(range(0, 36, 3))
+    assert titled_count == 6000 and [r["title"] for r in hot_titles] == ["热门"]
+    distinct_keys = len({(r[1], r[2], r[4], r[5]) for r in rows})
+    assert deduped == distinct_keys
