@@ -21,3 +21,12 @@ def test_runs_a_job_into_a_new_folder(spark, tmp_path):
     table = pq.read_table(out)
     assert table.column_names == ["position", "movie_id", "title_cn", "score", "votes"]
     assert table.num_rows == 10
+
+
+def test_an_unknown_job_is_refused(tmp_path, capsys):
+    import pytest
+
+    with pytest.raises(SystemExit) as stop:
+        main(["no_such_job", "/nowhere", str(tmp_path / "out")])
+    assert stop.value.code == 2
+    assert "unknown job" in capsys.readouterr().err
