@@ -458,7 +458,12 @@ def extract_ids_and_counts(spark: SparkSession, root: str) -> DataFrame:
 def enrich_with_details(spark: SparkSession, root: str) -> DataFrame:
     """List items overlaid with what their latest usable detail page supplied."""
     pages = read_table(spark, root, "captured_pages")
-    enriched = extract.enrich_with_details(extract.extract_list_items(pages), extract.extract_details(pages))
+    # List and detail pages are parsed in one pass and written once, so the
+    # page bodies are read once for both sides of the overlay.
+    parsed = extract.parse_usable_pages(pages, ["list", "detail"])
+    parsed = write_snapshot(parsed, new_table_path(spark, "parsed_pages"))
+    items, details, _ = extract.split_parsed_pages(parsed)
+    enriched = extract.enrich_with_details(items, details)
     return enriched.select("page_id", "position", "movie_id", "rank", "title_cn", "year", "genres", "directors",
                            "runtime", "imdb_id", "poster_url")
 
