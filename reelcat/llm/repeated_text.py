@@ -11,8 +11,8 @@ the difference-cover algorithm sorts their suffixes, and neighbours that agree i
 ``length`` bytes are repeats.
 
 A passage that thousands of documents share is combined inside each task before it
-is shuffled.  An anchor that stands in very many places is dealt out further, as
-one passage for each string of ``length`` bytes, so no task has to hold all of them.
+is shuffled.  An anchor with very many different passages is dealt out further, one
+row for each string of ``length`` bytes, so no task has to hold all of them.
 """
 
 from __future__ import annotations
@@ -27,11 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelcat.llm.suffix_array import suffix_array
-from reelcat.llm.texts import map_slices
-from reelcat.session import new_table_path, ship_package
-from reelcat.sources.tables import write_snapshot
+from reelcat.llm.texts import SLICE_ROWS, map_slices, write_step
+from reelcat.session import ship_package
 
-ANCHOR = 32
+ANCHOR = 40
 CROWDED = 5_000
 SORTED_BYTES = 4_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -46,9 +45,10 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     width = 1
     while width < ANCHOR:
-        names = names[:-width] * MIX + names[width:]
+        step = min(width, ANCHOR - width)
+        names = names[:-step] * MIX + names[step:]
         names ^= names >> np.uint64(29)
-        width *= 2
+        width += step
     names *= MIX
     # Hash above, place below: the least of a window is its smallest hash, the leftmost of equal ones.
     window, least, reach = length - ANCHOR + 1, (names >> PLACE_BITS << PLACE_BITS) | np.arange(len(names), dtype=np.uint64), 1
@@ -94,51 +94,70 @@ def repeats(passages: list[bytes], order: np.ndarray, length: int) -> list[tuple
     return list(zip(owner[begins].tolist(), (begins - (ends - sizes - 1)[owner[begins]]).tolist(), np.diff(breaks, append=len(later)).tolist(), strict=True))
 
 
+def anchored_passages(documents: DataFrame, length: int) -> DataFrame:
+    """One row for each run of strings with one anchor: the anchor, a name of the whole passage, and its place."""
+    ship_package(documents.sparkSession)
+    kinds = {"anchor": pa.int64(), "name": pa.int64(), "doc_id": pa.int64(), "row": pa.int64(), "start": pa.int32(), "count": pa.int32()}
+    schema, name = pa.schema(kinds), xxhash.xxh3_64_intdigest
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, SLICE_ROWS):
+                parts = []
+                for doc_id, row, text in zip(*batch.slice(begin, SLICE_ROWS).columns, strict=True):
+                    data = text.as_py().encode()
+                    anchor, start, count = anchors(data, length)
+                    ends = (start + count + (length - 1)).tolist()
+                    names = np.array([name(data[a:b]) for a, b in zip(start.tolist(), ends, strict=True)], np.uint64).view(np.int64)
+                    own = np.full(len(start), doc_id.as_py()), np.full(len(start), row.as_py())
+                    parts.append((anchor, names, *own, start.astype(np.int32), count.astype(np.int32)))
+                yield pa.record_batch([np.concatenate(column) for column in zip(*parts, strict=True)], schema=schema)
+
+    return documents.select("doc_id", "row", "text").mapInArrow(run, "anchor bigint, name bigint, doc_id bigint, row bigint, start int, count int")
+
+
 def repeated_places(documents: DataFrame, length: int) -> DataFrame:
     """(row, start, count): runs of strings of ``length`` bytes that also begin earlier, by ``row`` of (row, doc_id, text)."""
-
-    def anchored(part: pa.RecordBatch) -> Iterator[tuple]:
-        for row, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
-            for found in zip(*[a.tolist() for a in anchors(text.as_py().encode(), length)], strict=True):
-                yield row, *found
+    every = write_step(anchored_passages(documents, length), "anchored_passages")
+    shared = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    placed = write_step(every.join(shared, "anchor"), "shared_passages").withColumn("place", F.struct("doc_id", "row", "start"))
+    first = placed.groupBy("anchor", "name").agg(F.min("place").alias("first"), F.min_by("count", "place").alias("count"))
+    copies = placed.join(first.select("anchor", "name", "first"), ["anchor", "name"]).where("place > first").select("row", "start", "count")
+    variants = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1")
+    wanted = first.join(variants, "anchor").select("first.*", "anchor", "count", (F.col("variants") > CROWDED).alias("crowded"))
+    wanted = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "start", "count", "crowded")).alias("cuts"))
 
     def passages(part: pa.RecordBatch) -> Iterator[tuple]:
-        for row, doc_id, text, cuts in zip(*[part.column(i) for i in range(4)], strict=True):
+        for row, doc_id, text, cuts in zip(*part.columns, strict=True):
             data, row, doc_id = text.as_py().encode(), row.as_py(), doc_id.as_py()
             for cut in cuts.as_py():
-                anchor, start, count = cut["anchor"], cut["start"], cut["count"]
-                step = 1 if cut["crowded"] else count
-                for at in range(start, start + count, step):
-                    passage = data[at : at + step + length - 1]
-                    yield anchor, cut["crowded"], xxhash.xxh3_128_digest(passage), doc_id, row, at, step, passage
-
-    found = map_slices(documents.select("row", "text"), anchored, "row bigint, anchor bigint, start bigint, count bigint")
-    shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    cuts = (
-        found.join(shared, "anchor")
-        .groupBy("row")
-        .agg(F.collect_list(F.struct("anchor", "start", "count", (F.col("n") > CROWDED).alias("crowded"))).alias("cuts"))
+                start, count = cut["start"], cut["count"]
+                yield cut["anchor"], cut["crowded"], doc_id, row, start, count, data[start : start + count + length - 1]
+
+    different = map_slices(
+        documents.join(wanted, "row").select("row", "doc_id", "text", "cuts"),
+        passages,
+        "anchor bigint, crowded boolean, doc_id bigint, row bigint, start int, count int, passage binary",
     )
-    stored = write_snapshot(
-        map_slices(
-            documents.join(cuts, "row").select("row", "doc_id", "text", "cuts"),
-            passages,
-            "anchor bigint, crowded boolean, name binary, doc_id bigint, row bigint, start bigint, count bigint, passage binary",
-        ),
-        new_table_path(documents.sparkSession, "repeated_passages"),
+    different = write_step(different, "different_passages")
+    few = sort_suffixes(different.where("not crowded").select("anchor", "doc_id", "row", "start", "passage"), length)
+    return write_step(copies.union(few).union(split_passages(different.where("crowded"), length)), "repeated_places")
+
+
+def split_passages(passages: DataFrame, length: int) -> DataFrame:
+    """Repeats between passages, as (row, start, count), by one row for each string of ``length`` bytes."""
+    strings = passages.select("doc_id", "row", "start", "passage", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("at")).select(
+        F.md5(F.expr(f"substring(passage, at + 1, {length})")).alias("name"),
+        F.struct("doc_id", "row", (F.col("start") + F.col("at")).alias("start")).alias("place"),
     )
-    place = F.struct("doc_id", "row", "start")
-    first = stored.groupBy("name").agg(F.min(place).alias("first"))
-    placed = stored.withColumn("place", place).join(first, "name")
-    copies = placed.where("place > first").select("row", "start", "count")
-    single = placed.where("place = first and not crowded").select("anchor", "doc_id", "row", "start", "passage")
-    return copies.union(sort_suffixes(single, length))
+    first = strings.groupBy("name").agg(F.min("place").alias("first"))
+    return strings.join(first, "name").where("place > first").select("place.row", "place.start", F.lit(1).alias("count"))
 
 
 def sort_suffixes(passages: DataFrame, length: int) -> DataFrame:
     """Repeats between different passages of the same anchor, as (row, start, count)."""
     ship_package(passages.sparkSession)
-    schema = pa.schema([("row", pa.int64()), ("start", pa.int64()), ("count", pa.int64())])
+    schema = pa.schema([("row", pa.int64()), ("start", pa.int32()), ("count", pa.int32())])
 
     def compare(group: pa.Table) -> pa.RecordBatch:
         anchor = group["anchor"].to_numpy()
@@ -150,7 +169,7 @@ def sort_suffixes(passages: DataFrame, length: int) -> DataFrame:
         doc_id, row, start = (group[c].to_numpy() for c in ("doc_id", "row", "start"))
         found = repeats(group["passage"].to_pylist(), np.lexsort((start, row, doc_id)), length)
         which, offset, count = np.array(found, np.int64).reshape(-1, 3).T
-        return pa.record_batch([row[which], start[which] + offset, count], schema=schema)
+        return pa.record_batch([row[which], (start[which] + offset).astype(np.int32), count.astype(np.int32)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -166,7 +185,7 @@ def sort_suffixes(passages: DataFrame, length: int) -> DataFrame:
         if held and sum(map(len, held)):
             yield compare(pa.Table.from_batches(held).combine_chunks())
 
-    return passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "row bigint, start bigint, count bigint")
+    return passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "row bigint, start int, count int")
 
 
 def cut_repeats(documents: DataFrame, length: int = 100, whole_characters: bool = False) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from reelcat.session import ship_package
+from reelcat.session import new_table_path, ship_package
+from reelcat.sources.tables import write_snapshot
 
 SLICE_ROWS = 512
 
@@ -62,3 +64,17 @@ def keep_rows(frame: DataFrame, column: str, wanted: Callable[[str], bool]) -> D
                     yield kept
 
     return frame.mapInArrow(run, schema)
+
+
+def write_step(frame: DataFrame, name: str) -> DataFrame:
+    """Write a step's result to the shared folder and read it from there.
+
+    Spark deletes the shuffle files of earlier steps once the driver's JVM has
+    collected what refers to them, which a large heap puts off for long; asking for
+    that here keeps the disks of a long job to about one step's files.
+    """
+    stored = write_snapshot(frame, new_table_path(frame.sparkSession, name))
+    del frame
+    gc.collect()
+    stored.sparkSession.sparkContext._jvm.System.gc()
+    return stored
