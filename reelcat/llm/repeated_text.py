@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelcat.llm.suffix_array import suffix_array
-from reelcat.llm.texts import SLICE_ROWS, map_slices, write_step
+from reelcat.llm.texts import SLICE_ROWS, map_slices, passing_step, write_step
 from reelcat.session import ship_package
 
 ANCHOR = 40
@@ -118,9 +118,10 @@ def anchored_passages(documents: DataFrame, length: int) -> DataFrame:
 
 def repeated_places(documents: DataFrame, length: int) -> DataFrame:
     """(row, start, count): runs of strings of ``length`` bytes that also begin earlier, by ``row`` of (row, doc_id, text)."""
-    every = write_step(anchored_passages(documents, length), "anchored_passages")
-    shared = write_step(every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "shared_anchors")
-    placed = write_step(every.join(shared, "anchor"), "shared_passages").withColumn("place", F.struct("doc_id", "row", "start"))
+    with passing_step(anchored_passages(documents, length), "anchored_passages") as every:
+        shared = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+        placed = write_step(every.join(write_step(shared, "shared_anchors"), "anchor"), "shared_passages")
+    placed = placed.withColumn("place", F.struct("doc_id", "row", "start"))
     first = placed.groupBy("anchor", "name").agg(F.min("place").alias("first"), F.min_by("count", "place").alias("count"))
     copies = placed.join(first.select("anchor", "name", "first"), ["anchor", "name"]).where("place > first").select("row", "start", "count")
     variants = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
@@ -66,15 +67,31 @@ def keep_rows(frame: DataFrame, column: str, wanted: Callable[[str], bool]) -> D
     return frame.mapInArrow(run, schema)
 
 
-def write_step(frame: DataFrame, name: str) -> DataFrame:
-    """Write a step's result to the shared folder and read it from there.
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
 
-    Spark deletes the shuffle files of earlier steps once the driver's JVM has
-    collected what refers to them, which a large heap puts off for long; asking for
-    that here keeps the disks of a long job to about one step's files.
+    It does so once the driver's JVM has collected what refers to them, which a
+    large heap puts off for long; asking for that between the steps of a long job
+    keeps disks to about one step's files.
     """
-    stored = write_snapshot(frame, new_table_path(frame.sparkSession, name))
-    del frame
     gc.collect()
-    stored.sparkSession.sparkContext._jvm.System.gc()
+    spark.sparkContext._jvm.System.gc()
+
+
+def write_step(frame: DataFrame, name: str) -> DataFrame:
+    """Write a step's result to the shared folder and read it from there."""
+    stored = write_snapshot(frame, new_table_path(frame.sparkSession, name))
+    free_shuffles(stored.sparkSession)
     return stored
+
+
+@contextmanager
+def passing_step(frame: DataFrame, name: str) -> Iterator[DataFrame]:
+    """As ``write_step``, but the files go when the ``with`` block that reads them ends."""
+    spark, path = frame.sparkSession, new_table_path(frame.sparkSession, name)
+    try:
+        yield write_snapshot(frame, path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        free_shuffles(spark)
