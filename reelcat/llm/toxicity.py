@@ -65,11 +65,15 @@ def fit(labelled: DataFrame, sample: int = 20_000, words: int = 400, fairness: f
     names = [name for kind in groups for name in kind]
     chosen = list(dict.fromkeys(names + telling_words(labelled, words)))
     place = {word: i for i, word in enumerate(chosen)}
-    rows = map_texts(
-        labelled.orderBy(F.xxhash64("text"), "toxic").limit(sample).select("toxic", "text"),
+    order = F.xxhash64("text")
+    share = 1.5 * sample / max(labelled.count(), 1)
+    likely = labelled.where((F.pmod(order, F.lit(1_000_000)) < 1_000_000 * share) | F.lit(share >= 1))
+    found = map_texts(
+        likely.select(F.struct(order.alias("order"), "toxic").alias("key"), "text"),
         lambda text: (sorted(place[w] for w in place.keys() & set(WORD.findall(text.lower()))),),
         "found array<int>",
-    ).collect()
+    )
+    rows = found.select("key.order", "key.toxic", "found").orderBy("order", "toxic").limit(sample).collect()
     if not rows:
         return Model(0.0, {})
     x, y = np.zeros((len(rows), len(chosen)), np.float32), np.array([row.toxic for row in rows], np.float32)
