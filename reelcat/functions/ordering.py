@@ -39,6 +39,6 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "ordinal", limit
     return (
         sorted_.withColumn("_part", part)
         .join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + local + 1).cast("int"))
+        .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + local + 1).cast("bigint"))
         .drop("_mid", "_part", "_off")
     )

@@ -45,7 +45,8 @@ def blank_to_null(c: Column | str) -> Column:
 def unescape_html(c: Column | str) -> Column:
     """Decode HTML character references (``&nbsp;``, ``&amp;``, ``&#20013;``)."""
     return F.when(col(c).contains("&"), F.call_function(
-        "reflect", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), col(c)
+        "reflect", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"),
+        F.replace(col(c), F.lit("&apos;"), F.lit("'")),
     )).otherwise(col(c))
 
 

@@ -94,6 +94,8 @@ def resolve_posters(films: DataFrame, listing: DataFrame) -> DataFrame:
         "path", "n",
         F.explode(F.sequence(F.lit(1), F.char_length("name") - F.col("n") + 1)).alias("start"), "name",
     ).select("path", "n", F.substring("name", F.col("start"), F.col("n")).alias("title_cn"))
+    # Only pieces that are some film's title are grouped.
+    pieces = pieces.join(leftovers.select("title_cn").distinct(), "title_cn", "left_semi")
     first_containing = pieces.groupBy("title_cn", "n").agg(F.min("path").alias("path"))
     by_title = leftovers.join(first_containing, ["title_cn", "n"]).select("movie_id", "path")
 

@@ -9,32 +9,35 @@ from reelcat.functions.credits import lead_director
 from reelcat.functions.ordering import number_rows
 from reelcat.operators.clean import decade_label
 
-# Display placeholders for missing values: untitled film, no value, to be filled.
-UNTITLED, NO_VALUE, NO_SCORE, TO_FILL = "未命名电影", "-", "N/A", "待补"
+# Shown for a missing title, rank, score and any other value.
+UNTITLED, NO_VALUE, NO_SCORE, UNKNOWN = "（无片名）", "—", "无评分", "不详"
 
 
-def catalog_listing(films: DataFrame) -> DataFrame:
-    """All films by rank (NULLs last, then movie_id) with display texts.
-
-    The ordinal is a distributed numbering, not a single-task window."""
-    display = films.select(
+def display_columns(films: DataFrame) -> DataFrame:
+    """The catalogue's display texts of every film, in no order."""
+    return films.select(
         "movie_id",
         F.coalesce(F.col("rank").cast("string"), F.lit(NO_VALUE)).alias("rank_text"),
         F.coalesce("title_cn", F.lit(UNTITLED)).alias("title"),
         F.coalesce("title_foreign", F.lit("")).alias("foreign_title"),
-        F.when(F.col("year").isNotNull() & (F.col("year") != 0), F.col("year").cast("string"))
-        .otherwise(F.lit(TO_FILL)).alias("year_text"),
-        F.coalesce(F.array_join("genres", ","), F.lit(TO_FILL)).alias("genres_text"),
+        F.coalesce(F.col("year").cast("string"), F.lit(UNKNOWN)).alias("year_text"),
+        F.coalesce(F.array_join("genres", ","), F.lit(UNKNOWN)).alias("genres_text"),
         "score",
         F.coalesce(F.format_number("score", 1), F.lit(NO_SCORE)).alias("score_text"),
-        F.coalesce(F.format_number("votes", 0), F.lit(TO_FILL)).alias("votes_text"),
+        F.coalesce(F.format_number("votes", 0), F.lit(UNKNOWN)).alias("votes_text"),
         lead_director("people_info").alias("director"),
         (F.col("year").isNotNull() & (F.col("year") != 0) & F.col("genres").isNotNull()).alias("complete"),
         "rank",
     )
-    numbered = number_rows(display, [F.col("rank").asc_nulls_last(), F.col("movie_id").asc()])
+
+
+def catalog_listing(films: DataFrame) -> DataFrame:
+    """All films by rank (NULLs last, then movie_id) with display texts.
+
+    The ordinal is a distributed numbering, not a single-task window."""
+    numbered = number_rows(display_columns(films), [F.col("rank").asc_nulls_last(), F.col("movie_id").asc()])
     return numbered.select(
-        "ordinal", "movie_id", "rank_text", "title", "foreign_title", "year_text", "genres_text", "score",
+        F.col("ordinal").cast("int").alias("ordinal"), "movie_id", "rank_text", "title", "foreign_title", "year_text", "genres_text", "score",
         "score_text", "votes_text", "director", "complete",
     )
 

@@ -134,8 +134,7 @@ def clean_movies(film_records: DataFrame, columns: list[str] | None = None) -> D
     films = latest_per_key(films, "movie_id", "seq")
     films = blanks_to_null(films)
     typed = {
-        "score": finite_double("score", T.DoubleType()),
-        "imdb_rating": finite_double("imdb_rating", T.DoubleType()),
+        "score": F.when(~F.isnan("score"), F.col("score")),
         "runtime": runtime_minutes("runtime"),
         "genres": split_clean("genres", GENRE_DELIMITERS),
         **{c: split_clean(c, PEOPLE_DELIMITER) for c in ("directors", "writers", "actors")},

@@ -30,29 +30,45 @@ def valid_metrics(films: DataFrame) -> DataFrame:
     ).select("movie_id", F.coalesce("title_cn", F.lit("")).alias("title_cn"), "score", "votes")
 
 
-def metric_stats(valid: DataFrame, median_accuracy: int | None = None) -> Column:
-    """Every table-wide statistic of the boards as one struct-valued scalar
-    subquery: one aggregate pass, which Spark computes once however many
-    expressions of a plan refer to it.
-
-    The median of votes is exact by default (it interpolates between the two
-    middle values); the exact form keeps the distinct vote counts of the final
-    merge in memory, so ``median_accuracy`` switches to ``percentile_approx``
-    with that accuracy for very large tables."""
+def metric_stats(valid: DataFrame) -> Column:
+    """The table-wide extremes and mean of the boards as one struct-valued
+    scalar subquery: one aggregate pass, which Spark computes once however
+    many expressions of a plan refer to it."""
     log_votes = F.log1p(F.col("votes").cast("double"))
-    median = (
-        F.median("votes") if median_accuracy is None
-        else F.percentile_approx("votes", 0.5, median_accuracy).cast("double")
-    )
     return valid.select(F.struct(
         F.min("score").alias("score_lo"), F.max("score").alias("score_hi"),
         F.min(log_votes).alias("log_votes_lo"), F.max(log_votes).alias("log_votes_hi"),
         F.round(F.avg("score"), MEAN_DIGITS).alias("mean_score"),
-        median.alias("median_votes"),
         F.max("votes").alias("max_votes"),
     )).scalar()
 
 
+MEDIAN_BITS = 21
+
+
+def median_votes(valid: DataFrame) -> Column:
+    """The exact median of ``votes`` (the mean of the two middle values) as a
+    scalar subquery.
+
+    Votes are counted by their highest 21 bits, then inside the bucket that
+    holds the middle by the next 21, then by the rest.  No step ever holds more
+    than two million counts, however many films there are."""
+    chosen = valid.agg(F.count(F.lit(1)).alias("n")).select(
+        F.posexplode(F.array(F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2))).alias("middle", "left"),
+        F.lit(0).cast("bigint").alias("prefix"),
+    )
+    for shift in (2 * MEDIAN_BITS, MEDIAN_BITS, 0):
+        prefixes = valid.select(
+            F.shiftright("votes", shift).alias("bucket"), F.shiftright(F.shiftright("votes", shift), MEDIAN_BITS).alias("prefix")
+        )
+        counts = prefixes.join(F.broadcast(chosen), "prefix").groupBy("middle", "left", "bucket").agg(F.count(F.lit(1)).alias("n"))
+        up_to = F.sum("n").over(Window.partitionBy("middle").orderBy("bucket"))
+        chosen = counts.withColumn("up_to", up_to).where(
+            (F.col("left") < F.col("up_to")) & (F.col("left") >= F.col("up_to") - F.col("n"))
+        ).select("middle", (F.col("left") - F.col("up_to") + F.col("n")).alias("left"), F.col("bucket").alias("prefix"))
+    return chosen.select(F.avg(F.col("prefix").cast("double"))).scalar()
+
+
 def _minmax_norm(value: Column, lo: Column, hi: Column) -> Column:
     return F.when(hi == lo, F.lit(1.0)).otherwise((value - lo) / (hi - lo))
 
@@ -70,7 +86,7 @@ def composite_score(valid: DataFrame) -> DataFrame:
 def quadrant_thresholds(valid: DataFrame) -> tuple[Column, Column, Column]:
     """Scalar mean score (rounded), median votes and max votes."""
     stats = metric_stats(valid)
-    return stats["mean_score"], stats["median_votes"], stats["max_votes"]
+    return stats["mean_score"], median_votes(valid), stats["max_votes"]
 
 
 def quadrants(valid: DataFrame) -> DataFrame:

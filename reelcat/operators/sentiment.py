@@ -105,18 +105,26 @@ def sentiment_distribution(scores: DataFrame) -> DataFrame:
     return long.select("label", F.col("comments").cast("bigint").alias("comments"), rate.alias("rate"))
 
 
-def sentiment_by_movie(scores: DataFrame, films: DataFrame, k: int = 15) -> DataFrame:
-    """Films whose comments score most positive on average (no minimum count).
+def most_positive(scores: DataFrame, k: int = 15) -> DataFrame:
+    """Film ids whose comments score most positive on average (no minimum count).
 
     ``scores`` carries each comment's ``movie_id``.  The per-film mean is a
     map-side combined aggregate, so a film holding many comments is reduced
-    in each task; titles (``title_cn``, else the film id) are looked up for
-    the ``k`` films of the board only."""
+    in each task."""
     per_film = scores.groupBy("movie_id").agg(
         F.avg("score").alias("mean_score"), F.count(F.lit(1)).alias("comments")
     )
     order = [F.col("mean_score").desc(), F.col("movie_id").asc()]
-    board = top_k(per_film, order, k)
+    return top_k(per_film, order, k)
+
+
+def sentiment_by_movie(scores: DataFrame, films: DataFrame, k: int = 15) -> DataFrame:
+    """``most_positive`` with titles (``title_cn``, else the film id)."""
+    return with_titles(most_positive(scores, k), films)
+
+
+def with_titles(board: DataFrame, films: DataFrame) -> DataFrame:
+    """The rows of ``most_positive`` with the titles of their films."""
     titles = films.select("movie_id", F.col("title_cn").alias("_title"))
     return board.join(titles, "movie_id", "left").select(
         "position", "movie_id", F.coalesce("_title", "movie_id").alias("title"), "mean_score", "comments"
@@ -130,8 +138,8 @@ def term_frequencies(comments: DataFrame, stop_words: DataFrame, k: int = 180) -
         F.char_length("token") >= MIN_TERM_LENGTH
     )
     stops = stop_words.select(F.lower("token").alias("token")).distinct()
-    kept = terms.join(stops, "token", "left_anti")
-    counts = kept.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
-    return top_k(counts, [F.col("occurrences").desc(), F.col("token").asc()], k).select(
+    # Counted before stop words go, so a common word is one row when it is joined.
+    counts = terms.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
+    return top_k(counts.join(stops, "token", "left_anti"), [F.col("occurrences").desc(), F.col("token").asc()], k).select(
         "position", "token", "occurrences"
     )

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelcat.functions.ordering import number_rows
 from reelcat.operators.clean import decade_label, explode_genres, in_heatmap_range
 from reelcat.operators.rankings import top_k
 
@@ -150,8 +151,6 @@ def score_vote_correlation(valid: DataFrame) -> DataFrame:
 
 def facet_values(films: DataFrame) -> DataFrame:
     """Distinct genres and in-range decades, numbered in code point order."""
-    from pyspark.sql import Window
-
     from reelcat.operators.clean import decade_bucket
 
     genres = explode_genres(films).select(F.lit("genre").alias("facet"), F.col("genre").alias("value")).distinct()
@@ -159,7 +158,5 @@ def facet_values(films: DataFrame) -> DataFrame:
         decade_bucket(films).where("in_range").select(F.lit("decade").alias("facet"), F.col("decade").alias("value"))
         .distinct()
     )
-    both = genres.unionByName(decades)
-    return both.select(
-        "facet", F.row_number().over(Window.partitionBy("facet").orderBy("value")).cast("int").alias("ordinal"), "value"
-    )
+    numbered = [number_rows(values, [F.col("value").asc()]) for values in (genres, decades)]
+    return numbered[0].unionByName(numbered[1]).select("facet", F.col("ordinal").cast("int").alias("ordinal"), "value")

@@ -301,8 +301,8 @@ TABLE_Q, TABLE_MIN_SCORE = "li", 8.5
 
 def table_search(spark: SparkSession, root: str) -> DataFrame:
     """Free-text search over the displayed catalogue cells with a minimum score."""
-    listing = catalog.catalog_listing(_films(spark, root, CATALOG_COLUMNS))
-    return catalog.table_search(listing, TABLE_Q, TABLE_MIN_SCORE)
+    display = catalog.display_columns(_films(spark, root, CATALOG_COLUMNS))
+    return catalog.table_search(display, TABLE_Q, TABLE_MIN_SCORE)
 
 
 # --- stored tables, exports and crawl items ---------------------------------
@@ -318,8 +318,15 @@ def scan_tables(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of both stored tables read with their declared schemas;
     an empty film table is an error."""
     films = require_rows(read_table(spark, root, "film_records"), "film_records")
-    n_comments = read_table(spark, root, "film_comments").select(F.count(F.lit(1))).scalar()
-    return films.agg(F.count(F.lit(1)).alias("films")).select("films", n_comments.alias("comments"))
+    comments = _count_whole(read_table(spark, root, "film_comments"), "comments")
+    return _count_whole(films, "films").select("films", comments.scalar().alias("comments"))
+
+
+def _count_whole(table: DataFrame, name: str) -> DataFrame:
+    """One row with the row count.  The hash reads every column, so a column
+    whose stored type differs from the declared one fails the scan."""
+    counted = table.agg(F.count(F.lit(1)).alias(name), F.bit_xor(F.xxhash64(*table.columns)).alias("_hash"))
+    return counted.where(F.col("_hash").isNotNull() | (F.col(name) == 0)).select(name)
 
 
 def _export_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -354,7 +361,7 @@ EXPORT_COMMENT_SCHEMA = T.StructType([
 
 def export_json(spark: SparkSession, root: str) -> DataFrame:
     """Export cleaned comments as JSON Lines with ISO times and explicit nulls."""
-    out = _comments(spark, root).withColumn("comment_time", F.date_format("comment_time", "yyyy-MM-dd'T'HH:mm:ss"))
+    out = _comments(spark, root).withColumn("comment_time", F.translate(F.substring(F.col("comment_time").cast("string"), 1, 19), " ", "T"))
     path = new_table_path(spark, "export_json")
     files.export_json(out, path)
     return files.read_json(spark, path, EXPORT_COMMENT_SCHEMA)
@@ -415,6 +422,8 @@ TRIAL_LIMIT = 25
 def page_triage(spark: SparkSession, root: str) -> DataFrame:
     """Label every capture and write the per-host label counts."""
     labelled = frontier.page_triage(read_table(spark, root, "captured_pages"))
+    # Written once without the page bodies, then counted from there.
+    labelled = write_snapshot(labelled, new_table_path(spark, "page_triage"))
     write_snapshot(frontier.triage_counts(labelled), new_table_path(spark, "triage_counts"))
     return labelled
 
@@ -468,11 +477,31 @@ def enrich_with_details(spark: SparkSession, root: str) -> DataFrame:
                            "runtime", "imdb_id", "poster_url")
 
 
+def extraction_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How many rows every captured page gave, and which pages gave nothing or
+    failed; the failed ones are written with their error."""
+    pages = read_table(spark, root, "captured_pages")
+    parsed = write_snapshot(extract.parse_usable_pages(pages), new_table_path(spark, "parsed_pages"))
+    write_snapshot(extract.failed_pages(parsed), new_table_path(spark, "failed_pages"))
+    return extract.extraction_audit(pages, parsed)
+
+
 def limit_movies(spark: SparkSession, root: str, n: int = TRIAL_LIMIT) -> DataFrame:
-    """The first ``n`` list items in page order (``n = 0`` keeps all)."""
+    """The first ``n`` list items in page order (``n = 0`` keeps all).
+
+    Pages are parsed in page order, in growing slices, until they give enough items."""
     from reelcat.functions.ordering import number_rows
 
-    items = extract.extract_list_items(read_table(spark, root, "captured_pages"))
+    pages = read_table(spark, root, "captured_pages").where(F.col("kind") == "list")
+    total, slice_pages = pages.count() if n else 0, 1 + n // 10
+    items = None
+    while n and slice_pages < total:
+        last = pages.select("page_id").orderBy("page_id").limit(slice_pages).agg(F.max("page_id")).first()[0]
+        items = extract.extract_list_items(pages.where(F.col("page_id") <= last))
+        if items.limit(n).count() == n:
+            break
+        items, slice_pages = None, 4 * slice_pages
+    items = extract.extract_list_items(pages) if items is None else items
     order = [F.col("page_id").asc(), F.col("position").asc()]
     numbered = number_rows(items, order, "ordinal", limit=n or None)
     return numbered.select(F.col("ordinal").cast("int").alias("ordinal"), "page_id", "position", "movie_id")
@@ -521,7 +550,10 @@ def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_by_movie(spark: SparkSession, root: str) -> DataFrame:
     """The fifteen films whose comments score most positive on average."""
-    return sentiment.sentiment_by_movie(_scores(spark, root), _films(spark, root, ["title_cn"]))
+    board = write_snapshot(sentiment.most_positive(_scores(spark, root)), new_table_path(spark, "most_positive"))
+    # Only the stored rows of the board's few films are reduced to their latest.
+    records = read_table(spark, root, "film_records").join(F.broadcast(board.select("movie_id")), "movie_id", "left_semi")
+    return sentiment.with_titles(board, clean.clean_movies(records, ["title_cn"]))
 
 
 def term_frequencies(spark: SparkSession, root: str) -> DataFrame:

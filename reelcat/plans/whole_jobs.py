@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcat import schemas
+from reelcat.functions.ordering import number_rows
 from reelcat.operators import (
     catalog, clean, extract, frontier, quality, rankings, sentiment, stats, storage,
 )
@@ -116,17 +117,13 @@ def analyze_catalog(spark: SparkSession, root: str, out: str | None = None) -> D
     return write_snapshot(analysis_summary(films, comments, scores), f"{run}/analysis_summary")
 
 
-# Items of one page are numbered below this, so page id and position make
-# one increasing arrival number.
-ITEMS_PER_PAGE_BOUND = 1_000_000
-
-
 def ingest_captured_pages(spark: SparkSession, root: str, agent: str = "filmbot", out: str | None = None) -> DataFrame:
     """Captured pages to the keyed film table and the comment table.
 
     Only ok captures whose URL the crawl rules allow are used.  A film's row
     comes from its latest list item, overlaid with its latest detail page;
-    its comments are those of its latest comment page.  Both tables are
+    its comments are those of the latest capture of each of its comment URLs.
+    Pages that fail to parse are written with their error as ``failed_pages``.  Both tables are
     written in the stored shapes (lists joined by commas, ``seq`` and ``id``
     in page-then-item arrival order) as ``film_records.parquet`` and
     ``film_comments.parquet`` under ``out`` (a new folder under the work
@@ -140,19 +137,20 @@ def ingest_captured_pages(spark: SparkSession, root: str, agent: str = "filmbot"
     parsed = write_snapshot(extract.parse_usable_pages(usable), f"{run}/parsed_pages")
     items, details, found = extract.split_parsed_pages(parsed)
 
-    arrival = F.col("page_id") * ITEMS_PER_PAGE_BOUND + F.col("position")
+    write_snapshot(extract.failed_pages(parsed), f"{run}/failed_pages")
+
+    arrival = [F.col("page_id").asc(), F.col("position").asc()]
     enriched = extract.enrich_with_details(
         items, details,
         carry_items=("title_foreign", "score", "votes", "people_info", "quote", "detail_url"),
         carry_details=("imdb_url",),
-    ).withColumn("seq", arrival).withColumn("runtime", F.col("runtime").cast("string"))
-    latest = clean.latest_per_key(enriched, "movie_id", "seq")
+    ).withColumn("runtime", F.col("runtime").cast("string"))
+    latest = clean.latest_per_key(number_rows(enriched, arrival, "seq"), "movie_id", "seq")
     films = storage.evolve_schema(clean.flatten_lists(latest), schemas.FILM_RECORDS)
     film_table = write_snapshot(films, table_path(run, "film_records"))
 
-    latest_page = found.groupBy("movie_id").agg(F.max("page_id").alias("page_id"))
-    comments = found.join(latest_page, ["movie_id", "page_id"], "left_semi").select(
-        arrival.alias("id"), *[c for c in schemas.FILM_COMMENTS.names if c != "id"]
-    )
+    usable_comments = frontier.usable_pages(usable, "comments")
+    latest_page = usable_comments.groupBy("url").agg(F.max("page_id").alias("page_id")).select("page_id")
+    comments = number_rows(found.join(latest_page, "page_id", "left_semi"), arrival, "id").select(*schemas.FILM_COMMENTS.names)
     write_snapshot(comments, table_path(run, "film_comments"))
     return film_table

@@ -4,8 +4,8 @@ Spark has no HTML parser, and XPath functions reject real-world markup
 (unclosed tags, ``<br>``), so each task parses its pages with the standard
 library's ``html.parser`` in ``mapInArrow``: pages arrive as Arrow batches
 and leave as rows of raw strings.  Normalisation, numbers and lists are
-then native column expressions.  A page that fails to parse yields no rows
-instead of failing the job.
+then native column expressions.  A page that fails to parse yields a row that
+says so instead of failing the job.
 
 Only the columns a parser needs (page id, film id, html) are shipped to
 Python; filters on kind and status run before, on the JVM side.
@@ -19,6 +19,9 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from reelcat.session import ship_package
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
@@ -146,7 +149,7 @@ LIST_ITEM = T.StructType([
 
 
 def list_items(page_id: int, html: str) -> list[dict]:
-    """Raw fields of each ``ol.grid_view > li`` that has a ``.bd`` block."""
+    """Raw fields of each ``ol.grid_view > li``; only its position without a ``.bd`` block."""
     root = parse_html(html)
     rows = []
     position = 0
@@ -155,6 +158,7 @@ def list_items(page_id: int, html: str) -> list[dict]:
             position += 1
             bd = li.find(has_class("bd"))
             if bd is None:
+                rows.append({"page_id": page_id, "position": position})
                 continue
             pic = li.find(has_class("pic"))
             hd = li.find(has_class("hd"))
@@ -254,41 +258,10 @@ def comment_items(page_id: int, movie_id: str, html: str) -> list[dict]:
 
 # --- running parsers in Spark tasks ------------------------------------------
 
-def _run(pages: DataFrame, parse: Callable[..., list[dict]], args: list[str], schema: T.StructType,
-         carry: list[str] = ()) -> DataFrame:
-    """Apply ``parse(*args)`` to every page; ``carry`` columns (computed on
-    the JVM side beforehand) are copied onto each row the page yields."""
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    from reelcat.session import ship_package
-
-    ship_package(pages.sparkSession)
-    carried = [pages.schema[c] for c in carry]
-    out_schema = T.StructType(list(schema.fields) + carried)
-    arrow_schema = to_arrow_schema(out_schema)
-
-    def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in it:
-            columns = [batch.column(a).to_pylist() for a in args]
-            extra = [batch.column(c).to_pylist() for c in carry]
-            rows: list[dict] = []
-            for i, values in enumerate(zip(*columns)):
-                try:
-                    found = parse(*values)
-                except Exception:
-                    continue
-                for row in found:
-                    for c, col in zip(carry, extra):
-                        row[c] = col[i]
-                    rows.append(row)
-            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
-
-    return pages.select(*args, *[c for c in carry if c not in args]).mapInArrow(batches, out_schema)
-
-
 PARSED_PAGE = T.StructType([
     T.StructField("page_id", T.LongType()), T.StructField("kind", T.StringType()),
     T.StructField("list_item", LIST_ITEM), T.StructField("detail", DETAIL), T.StructField("comment", COMMENT),
+    T.StructField("error", T.StringType()),
 ])
 
 
@@ -304,21 +277,30 @@ def page_records(page_id: int, kind: str, movie_id: str, html: str) -> list[dict
     return []
 
 
-def parse_pages(pages: DataFrame, carry: list[str] = ()) -> DataFrame:
-    """Pages of every kind parsed in one pass (``page_id, kind, movie_id, html``)."""
-    return _run(pages, page_records, ["page_id", "kind", "movie_id", "html"], PARSED_PAGE, carry)
-
-
-def parse_list_pages(pages: DataFrame) -> DataFrame:
-    """Raw fields of every list item of the given pages."""
-    return _run(pages, list_items, ["page_id", "html"], LIST_ITEM)
+def parse_pages(pages: DataFrame, carry: list[str] = (), parse: Callable[..., list[dict]] = page_records) -> DataFrame:
+    """Pages of every kind parsed in one pass (``page_id, kind, movie_id, html``).
 
+    ``carry`` columns (computed on the JVM side beforehand) are copied onto
+    each row a page yields.  A page whose parser fails yields one row with its
+    ``page_id`` and ``error``, and the other pages go on."""
+    ship_package(pages.sparkSession)
+    out_schema = T.StructType(list(PARSED_PAGE.fields) + [pages.schema[c] for c in carry])
+    arrow_schema = to_arrow_schema(out_schema)
 
-def parse_detail_pages(pages: DataFrame, carry: list[str] = ()) -> DataFrame:
-    """Raw fields of the given detail pages, ``carry`` columns copied along."""
-    return _run(pages, detail_page, ["page_id", "movie_id", "html"], DETAIL, carry)
+    def parsed(page_id: int, kind: str, movie_id: str, html: str) -> list[dict]:
+        try:
+            return parse(page_id, kind, movie_id, html)
+        except Exception as problem:
+            return [{"page_id": page_id, "kind": kind, "error": f"{type(problem).__name__}: {problem}"}]
 
+    def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in it:
+            columns = [batch.column(c).to_pylist() for c in ("page_id", "kind", "movie_id", "html")]
+            extra = [dict(zip(carry, values)) for values in zip(*[batch.column(c).to_pylist() for c in carry])]
+            rows = [
+                {**row, **(extra[i] if extra else {})}
+                for i, page in enumerate(zip(*columns)) for row in parsed(*page)
+            ]
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-def parse_comment_pages(pages: DataFrame) -> DataFrame:
-    """Raw fields of every comment item of the given pages."""
-    return _run(pages, comment_items, ["page_id", "movie_id", "html"], COMMENT)
+    return pages.select("page_id", "kind", "movie_id", "html", *carry).mapInArrow(batches, out_schema)

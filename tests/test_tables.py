@@ -143,13 +143,11 @@ def test_catalog_listing_numbers_in_rank_order_and_table_search(spark):
     assert [r["movie_id"] for r in found.collect()] == ["2"]
 
 
-def test_exact_and_approximate_vote_medians(spark):
-    rows = [(str(i), "t", 5.0, v, i) for i, v in enumerate([10, 20, 30, 40, 1000, 7, 7, 7])]
-    valid = rankings.valid_metrics(films(spark, rows))
-    exact = valid.select(rankings.metric_stats(valid)["median_votes"].alias("m")).first()["m"]
-    approx = valid.select(rankings.metric_stats(valid, median_accuracy=10_000)["median_votes"].alias("m")).first()["m"]
-    assert exact == 15.0  # mean of the two middle values, 10 and 20
-    assert approx in (10.0, 20.0)  # an element of the data next to the middle
+def test_vote_medians_of_even_and_odd_counts(spark):
+    big = 5 * 10**15
+    for votes, median in ([10, 20, 30, 40, 1000, 7, 7, 7], 15.0), ([3, 9, big], 9.0), ([big, big + 2, 1, big + 4], big + 1.0), ([4], 4.0), ([], None):
+        valid = rankings.valid_metrics(films(spark, [(str(i), "t", 5.0, v, i) for i, v in enumerate(votes)]))
+        assert spark.range(1).select(rankings.median_votes(valid).alias("m")).first()["m"] == median
 
 
 def test_density_needs_two_scores_and_some_spread(spark):
