@@ -17,7 +17,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     their length.  Passes are checkpointed, so a lost executor costs one pass.
     """
     work_root(links.sparkSession)
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b")
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").checkpoint()
     before = None
     while True:
         both = links.union(links.select("b", "a"))
