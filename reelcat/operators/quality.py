@@ -1,12 +1,14 @@
-"""Field coverage profile and the overall coverage verdict."""
+"""Field coverage profile, its verdict, and stored rows that break the store's rules."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelcat.functions.numbers import parse_comment_time
 from reelcat.functions.text import is_blank
+from reelcat.operators.clean import COMMENT_KEY, dedup_comments, in_heatmap_range
 
 COVERAGE_FIELDS = ["movie_id", "rank", "title_cn", "score", "votes", "detail_url", "year", "genres", "poster_path"]
 DETAIL_FIELDS = ["year", "genres", "poster_path"]
@@ -55,3 +57,41 @@ def coverage_verdict(coverage: DataFrame) -> DataFrame:
     return agg.select(
         "overall", (F.col("overall") < OVERALL_LOW_BELOW).alias("overall_low"), "detail", level.alias("detail_level")
     )
+
+
+def _with_broken_rules(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """The rows that break any of the rules, with the names of those in ``broken``."""
+    names = F.array_compact(F.array(*[F.when(breaks, F.lit(name)) for name, breaks in rules.items()]))
+    return df.withColumn("broken", names).where(F.size("broken") > 0)
+
+
+def broken_films(film_records: DataFrame) -> DataFrame:
+    """Stored film rows, each once, without an id or with an impossible score, votes or year."""
+    return _with_broken_rules(film_records, {
+        "no_id": F.col("movie_id") == "",
+        "score": F.isnan("score") | ~F.col("score").between(0, 10),
+        "votes": F.col("votes") < 0,
+        "year": ~in_heatmap_range("year"),
+    }).dropDuplicates(["seq"])
+
+
+def broken_comments(film_comments: DataFrame, film_records: DataFrame) -> DataFrame:
+    """Stored comments of unknown films, repeated ones, and those whose time can't be read."""
+    films = film_records.where(F.col("movie_id") != "").select(F.col("movie_id").alias("_film")).distinct()
+    first = dedup_comments(film_comments.select("id", *COMMENT_KEY)).select(F.col("id").alias("_first"))
+    joined = film_comments.join(first, F.col("id") == F.col("_first"), "left").join(
+        films, F.col("movie_id") == F.col("_film"), "left"
+    )
+    return _with_broken_rules(joined, {
+        "orphan": F.col("_film").isNull(),
+        "repeat": F.col("_first").isNull(),
+        "time": ~is_blank("comment_time") & parse_comment_time("comment_time").isNull(),
+    }).drop("_first", "_film")
+
+
+def broken_rules(films: DataFrame, comments: DataFrame) -> DataFrame:
+    """One row per rule that a row of ``broken_films`` or ``broken_comments`` breaks."""
+    def rows(df: DataFrame, source: str, row_id: str) -> DataFrame:
+        return df.select(F.lit(source).alias("source"), F.col(row_id).alias("row_id"), F.explode("broken").alias("rule"), "movie_id")
+
+    return rows(films, "film", "seq").union(rows(comments, "comment", "id"))

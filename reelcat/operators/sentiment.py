@@ -9,7 +9,7 @@ model), and it is broadcast only when its row count and size are under limits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcat.functions.tokens import tokens
@@ -131,15 +131,60 @@ def with_titles(board: DataFrame, films: DataFrame) -> DataFrame:
     )
 
 
-def term_frequencies(comments: DataFrame, stop_words: DataFrame, k: int = 180) -> DataFrame:
-    """The ``k`` most frequent comment tokens of two or more characters that
-    are not stop words (compared lower-cased)."""
-    terms = comments.select(F.explode(tokens(F.col("content"))).alias("token")).where(
+def count_terms(comments: DataFrame, stop_words: DataFrame, *per: str) -> DataFrame:
+    """Occurrences of every comment token of two or more characters that is not
+    a stop word (compared lower-cased), for each value of the ``per`` columns."""
+    terms = comments.select(*per, F.explode(tokens(F.col("content"))).alias("token")).where(
         F.char_length("token") >= MIN_TERM_LENGTH
     )
     stops = stop_words.select(F.lower("token").alias("token")).distinct()
     # Counted before stop words go, so a common word is one row when it is joined.
-    counts = terms.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
-    return top_k(counts.join(stops, "token", "left_anti"), [F.col("occurrences").desc(), F.col("token").asc()], k).select(
-        "position", "token", "occurrences"
+    counts = terms.groupBy(*per, "token").agg(F.count(F.lit(1)).alias("occurrences"))
+    return counts.join(stops, "token", "left_anti")
+
+
+def term_frequencies(comments: DataFrame, stop_words: DataFrame, k: int = 180) -> DataFrame:
+    """The ``k`` most frequent comment terms."""
+    order = [F.col("occurrences").desc(), F.col("token").asc()]
+    return top_k(count_terms(comments, stop_words), order, k).select("position", "token", "occurrences")
+
+
+def film_keywords(terms: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` terms that set each film's comments apart from other films'.
+
+    ``terms`` holds ``movie_id, token, occurrences``.  A term weighs its
+    occurrences times ln(films / films that have it); terms of all films go."""
+    films = terms.select("movie_id").distinct().agg(F.count(F.lit(1)).alias("n")).scalar()
+    spread = terms.groupBy("token").agg(F.count(F.lit(1)).alias("films")).where(F.col("films") < films)
+    weighed = terms.join(spread, "token").select(
+        "movie_id", F.col("token").alias("term"), "occurrences",
+        (F.col("occurrences") * F.log(films / F.col("films"))).alias("weight"),
+    )
+    best = Window.partitionBy("movie_id").orderBy(F.round("weight", 9).desc(), F.col("term").asc())
+    ranked = weighed.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+    return ranked.select("movie_id", "position", "term", "occurrences", "weight")
+
+
+def cross_validate(train: DataFrame, folds: int = 5) -> DataFrame:
+    """Labelled texts per fold, given label and predicted label.
+
+    A text belongs to fold ``sample_id`` modulo ``folds`` and is scored with
+    weights fitted on the other folds.  Combinations that no text has count 0."""
+    fold = F.pmod("sample_id", F.lit(folds)).cast("int")
+    judged = None
+    for held_out in range(folds):
+        weights, prior = fit_token_weights(train.where(fold != held_out))
+        texts = train.where(fold == held_out).select(F.col("sample_id").alias("id"), F.col("text").alias("content"), "positive")
+        # Without texts of both labels to learn from there is no prior, and no score.
+        score = F.coalesce("score", F.lit(NEUTRAL_SCORE))
+        scored = score_comments(texts, weights, prior, carry=("positive",)).select(
+            F.lit(held_out).alias("fold"), "positive", sentiment_label(score).alias("predicted")
+        )
+        judged = scored if judged is None else judged.union(scored)
+    counts = judged.groupBy("fold", "positive", "predicted").agg(F.count(F.lit(1)).alias("samples"))
+    every = train.sparkSession.range(folds).select(
+        F.col("id").cast("int").alias("fold"), F.explode(F.array(F.lit(0), F.lit(1))).alias("positive")
+    ).select("*", F.explode(F.array(*map(F.lit, SENTIMENT_LABELS))).alias("predicted"))
+    return every.join(counts, ["fold", "positive", "predicted"], "left").select(
+        "fold", "positive", "predicted", F.coalesce("samples", F.lit(0)).alias("samples")
     )

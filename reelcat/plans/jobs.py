@@ -18,9 +18,9 @@ from reelcat.functions.numbers import parse_comment_time
 from reelcat.functions.text import normalize_text as normalize_expr
 from reelcat import schemas
 from reelcat.operators import (
-    assets, catalog, clean, comments as comment_ops, extract, frontier, quality, rankings, sentiment, stats, storage,
+    assets, catalog, clean, comments as comment_ops, extract, frontier, people, quality, rankings, sentiment, stats, storage,
 )
-from reelcat.plans import whole_jobs
+from reelcat.plans import refresh, whole_jobs
 from reelcat.streaming import comment_table, film_table
 from reelcat.sources import files
 from reelcat.session import new_table_path
@@ -268,6 +268,11 @@ def facet_values(spark: SparkSession, root: str) -> DataFrame:
     return stats.facet_values(_films(spark, root, ["genres", "year"]))
 
 
+def person_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Filmography of every director, writer and actor."""
+    return people.person_profiles(_films(spark, root, ["directors", "writers", "actors", "year", "score"]))
+
+
 # --- quality, catalogue and search ------------------------------------------
 
 def field_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -280,6 +285,15 @@ def coverage_verdict(spark: SparkSession, root: str) -> DataFrame:
     return quality.coverage_verdict(quality.field_coverage(_films(spark, root, quality.COVERAGE_FIELDS)))
 
 
+def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stored rows that break the store's rules to quarantine tables,
+    and return each with the rule it breaks."""
+    records = read_table(spark, root, "film_records")
+    films = write_snapshot(quality.broken_films(records), new_table_path(spark, "quarantined_films"))
+    comments = quality.broken_comments(read_table(spark, root, "film_comments"), records)
+    return quality.broken_rules(films, write_snapshot(comments, new_table_path(spark, "quarantined_comments")))
+
+
 def catalog_listing(spark: SparkSession, root: str) -> DataFrame:
     """The whole catalogue in rank order with display texts."""
     return catalog.catalog_listing(_films(spark, root, CATALOG_COLUMNS))
@@ -434,6 +448,12 @@ def robots_filter(spark: SparkSession, root: str) -> DataFrame:
     return frontier.robots_filter(pages, read_table(spark, root, "robots_rules"), ROBOTS_AGENT)
 
 
+def crawl_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Every known URL still to fetch, with the attempts made so far."""
+    films, pages, rules = (read_table(spark, root, t) for t in ("film_records", "captured_pages", "robots_rules"))
+    return frontier.crawl_worklist(films, pages, rules, ROBOTS_AGENT)
+
+
 def follow_up_urls(spark: SparkSession, root: str) -> DataFrame:
     """Detail and comment page URLs to capture next, on-site and without repeats."""
     return frontier.follow_up_urls(read_table(spark, root, "film_records"))
@@ -561,6 +581,18 @@ def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
     return sentiment.term_frequencies(_comments(spark, root), read_table(spark, root, "stop_words"))
 
 
+def film_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The ten terms that set each film's comments apart from other films'."""
+    comments = _comments(spark, root).where(F.col("movie_id").isNotNull())
+    terms = sentiment.count_terms(comments, read_table(spark, root, "stop_words"), "movie_id")
+    return sentiment.film_keywords(write_snapshot(terms, new_table_path(spark, "film_terms")))
+
+
+def sentiment_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """How the sentiment model judges labelled texts that it was not fitted on."""
+    return sentiment.cross_validate(read_table(spark, root, "sentiment_train"))
+
+
 # --- whole jobs -----------------------------------------------------------------
 
 
@@ -575,6 +607,11 @@ def analyze_catalog(spark: SparkSession, root: str) -> DataFrame:
     return whole_jobs.analyze_catalog(spark, root)
 
 
+def refresh_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the film table current by weekly refreshes; returns what each of them changed."""
+    return refresh.weekly_refreshes(read_table(spark, root, "crawl_items"))[1]
+
+
 def ingest_captured_pages(spark: SparkSession, root: str) -> DataFrame:
     """Turn captured pages into the stored film and comment tables; returns the films."""
     return whole_jobs.ingest_captured_pages(spark, root, ROBOTS_AGENT)

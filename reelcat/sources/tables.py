@@ -38,4 +38,17 @@ def write_snapshot(df: DataFrame, path: str, partitions: int | None = None) -> D
     if partitions:
         df = df.repartition(partitions)
     df.write.mode("errorifexists").parquet(path)
+    _WRITTEN.add(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Snapshots that this process wrote and has not removed.
+_WRITTEN: set[str] = set()
+
+
+def remove_snapshot(spark: SparkSession, path: str) -> None:
+    """Remove a snapshot that ``write_snapshot`` wrote in this process; any other path is left alone."""
+    if path in _WRITTEN:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        _WRITTEN.remove(path)
