@@ -6,7 +6,7 @@ bits in which the fingerprints differ, so near fingerprints lie near on this gri
 Two points within distance 2 have a point between them within 1 of both: every
 fingerprint is put into the cells within 1 of its own, and near ones share a cell.
 
-The grid is used twice.  With 4-bit segments it discards, over all fingerprints,
+The grid is used twice.  With 3-bit segments it discards, over all fingerprints,
 those that have nothing near.  With 1-bit segments the distance *is* the number
 of differing bits, so sharing a cell verifies a link exactly.  All members of such
 a cell are within 2 bits of each other, so each is linked to the smallest one: the
@@ -24,8 +24,8 @@ from pyspark.sql.window import Window
 from reelcat.llm.components import smallest_reachable
 from reelcat.llm.texts import map_texts, texts
 
-SEGMENT = 4
-SEGMENTS = 64 // SEGMENT
+SEGMENT = 3
+SEGMENTS = -(-64 // SEGMENT)
 
 
 def fingerprint(text: str, shingle: int) -> int:
@@ -50,12 +50,14 @@ def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
 
 
 def coarse_cells(value: Column) -> Column:
-    """Cells of the 4-bit segment grid within distance 1 of a fingerprint, each as one number."""
-    segments = [F.bit_count(F.shiftrightunsigned(value, SEGMENT * i).bitwiseAND(F.lit(15))).cast("bigint") for i in range(SEGMENTS)]
-    # Counts run from 0 to 4; with one step either side they fit into a base-8 digit after adding 1.
-    own = sum((F.shiftleft(count + 1, 3 * i) for i, count in enumerate(segments)), F.lit(0).cast("bigint"))
-    steps = [F.lit(0)] + [F.lit(sign * (1 << 3 * i)) for i in range(SEGMENTS) for sign in (1, -1)]
-    return F.transform(F.array(*[s.cast("bigint") for s in steps]), lambda step: own + step)
+    """Cells of the 3-bit segment grid within distance 1 of a fingerprint, each as one number."""
+    ones = (1 << SEGMENT) - 1
+    counts = [F.bit_count(F.shiftrightunsigned(value, SEGMENT * i).bitwiseAND(F.lit(ones))).cast("bigint") for i in range(SEGMENTS)]
+    # One digit a segment: counts run from 0 to SEGMENT, and one step further either side.
+    digits = [(SEGMENT + 3) ** i for i in range(SEGMENTS)]
+    own = sum(((count + 1) * F.lit(digit) for count, digit in zip(counts, digits, strict=True)), F.lit(0).cast("bigint"))
+    steps = [0, *digits, *(-digit for digit in digits)]
+    return F.transform(F.array(*[F.lit(s).cast("bigint") for s in steps]), lambda step: own + step)
 
 
 def exact_cells(value: Column) -> Column:
