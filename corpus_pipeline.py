@@ -28,7 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Runs of three lines or more that stand earlier in the corpus go."""
+    """Runs of three lines or more, or of 50 words or more, that stand earlier in the corpus go."""
     return _with_text(line_runs.drop_repeated_runs(docs, run=3), F.col("text"), docs)
 
 
@@ -46,8 +46,8 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of 1024 tokens."""
-    return packing.pack(docs, vocabulary_path("byte_bpe_50k.json"), size=1024)
+    """Sequences of 1024 tokens, each piece with its token ids."""
+    return packing.pack(docs, vocabulary_path("byte_bpe_50k.json"), size=1024, with_ids=True)
 
 
 STAGES = [

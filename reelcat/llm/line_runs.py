@@ -1,7 +1,7 @@
 """Delete runs of lines that stand earlier in the corpus, found by winnowing.
 
-Lines are hashed, and of every ``run`` consecutive lines the smallest hash is
-selected.  Equal runs select the same line, so a run that stands twice is certain
+A run is a number of consecutive lines, or fewer that hold many words.  Lines are
+hashed, and of every run the smallest hash is selected.  Equal runs select the same line, so a run that stands twice is certain
 to share a selected fingerprint; lines that share none are done with.  Around each
 shared fingerprint the match is extended both ways, to every run of lines that
 holds it, and a run that also starts earlier in the corpus is deleted.
@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 from reelcat.session import work_root
 
+# Words are divided by white space; in scripts written without it every character counts as one.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]+"
+
 
 def lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
@@ -27,8 +31,19 @@ def row_key(frame: DataFrame) -> Column:
     return F.xxhash64(frame.doc_id, frame.text)
 
 
-def later_runs(documents: DataFrame, run: int) -> DataFrame:
-    """(row, deleted): the line numbers from 0 that lie in a run of ``run`` lines which begins earlier elsewhere.
+def windows(run: int, words: int) -> Column:
+    """All runs in the array ``lines``: of ``run`` lines, and of fewer lines that hold ``words`` words together."""
+    found = []
+    for width in range(1, run + 1):
+        starts = F.slice(F.sequence(F.lit(1), F.size("lines")), F.lit(1), F.greatest(F.size("lines") - (width - 1), F.lit(0)))
+        runs = F.transform(starts, lambda i, width=width: F.slice("lines", i, width))
+        long = lambda window: F.aggregate(window, F.lit(0), lambda total, x: total + x.words) >= words
+        found.append(runs if width == run else F.filter(runs, long))
+    return F.concat(*found)
+
+
+def later_runs(documents: DataFrame, run: int, words: int) -> DataFrame:
+    """(row, deleted): the line numbers from 0 that lie in a run which begins earlier elsewhere.
 
     Earlier means in a document with a smaller doc_id, or before it in the same
     one.  Lines of white space alone are neither compared nor deleted.
@@ -40,11 +55,10 @@ def later_runs(documents: DataFrame, run: int) -> DataFrame:
     )
     hashed = documents.select(
         F.struct("doc_id", row_key(documents).alias("row")).alias("doc"),
-        F.transform(full, lambda x: F.struct(F.xxhash64(x.line).alias("hash"), x["at"].alias("at"))).alias("lines"),
-    ).where(F.size("lines") >= run)
-    windows = F.transform(F.sequence(F.lit(1), F.size("lines") - (run - 1)), lambda i: F.slice("lines", i, run))
+        F.transform(full, lambda x: F.struct(F.xxhash64(x.line).alias("hash"), x["at"].alias("at"), F.regexp_count(x.line, F.lit(WORD)).alias("words"))).alias("lines"),
+    )
     runs = (
-        hashed.select("doc", F.posexplode(windows).alias("start", "window"))
+        hashed.select("doc", F.posexplode(windows(run, words)).alias("start", "window"))
         .select(
             F.array_min("window").alias("selected"),
             F.xxhash64(F.transform("window", lambda x: x["hash"])).alias("name"),
@@ -65,15 +79,16 @@ def later_runs(documents: DataFrame, run: int) -> DataFrame:
     )
 
 
-def drop_repeated_runs(documents: DataFrame, run: int = 3, count: str | None = None) -> DataFrame:
-    """The documents with every run of ``run`` or more lines deleted that stands earlier in the corpus.
+def drop_repeated_runs(documents: DataFrame, run: int = 3, count: str | None = None, words: int = 50) -> DataFrame:
+    """The documents with every run of lines deleted that stands earlier in the corpus.
 
+    A run has ``run`` lines or more, or fewer that hold ``words`` words or more.
     All rows and columns stay, with the remaining lines as ``text``; ``count`` names
     an added column with the number of lines deleted.  A null text stays null, and
     a text of repeated runs alone becomes empty.  Rows that repeat both doc_id and
     text count as one document.
     """
-    deleted = later_runs(documents.select("doc_id", "text"), run).select(F.col("row").alias("_row"), F.col("deleted").alias("_deleted"))
+    deleted = later_runs(documents.select("doc_id", "text"), run, words).select(F.col("row").alias("_row"), F.col("deleted").alias("_deleted"))
     joined = documents.withColumn("_row", row_key(documents)).join(deleted, "_row", "left")
     joined = joined.withColumn("_lines", F.when(F.col("_deleted").isNotNull(), lines(F.col("text"))))
     kept = F.array_except(F.transform("_lines", lambda _, i: i), "_deleted")

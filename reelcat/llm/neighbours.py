@@ -2,10 +2,11 @@
 
 Every vector is projected onto a few random directions, and each direction keeps
 its projections as one sorted array.  A query opens a window around its own
-projection in every array and counts how often each vector falls inside.  If too
-few collide often enough, all windows are widened (virtual rehashing: no array is
-built again).  Vectors above the collision threshold are verified on the original
-values.
+projection in every array and counts how often each vector falls inside.  All
+vectors above the collision threshold are verified on the original values.  If the
+best of them are not so near that anything nearer must have collided too, all
+windows are widened (virtual rehashing: no array is built again).  A query whose
+neighbours are too far away for the widest windows is compared with every vector.
 
 Largest inner product becomes smallest distance by one more coordinate, which
 brings all vectors to the same length.  Vectors and queries are dealt into blocks
@@ -15,6 +16,8 @@ and the best of all blocks are merged.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -30,8 +33,10 @@ DIRECTIONS = 96
 REACHES = (0.3, 0.9, 1.8)
 # A vector near enough collides in this share of the directions.
 NEAR = 0.8
-# At least this share of the vectors is verified for a query that has few near ones.
-VERIFIED = 0.16
+# Vectors nearer than this part of a window's reach are all but certain to collide in that share.
+CERTAIN = 0.66
+# Vectors verified at once.
+CHUNK = 2_048
 
 
 def usable(vector: Column) -> Column:
@@ -40,8 +45,14 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def collide(vectors: np.ndarray, queries: np.ndarray, longest: float, k: int) -> list[np.ndarray]:
-    """For each query the places of the vectors that collide with it often enough, ``k`` at least if there are so many."""
+def inner_products(vectors: np.ndarray, places: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """The inner products of ``query`` with the vectors at ``places``."""
+    chunks = [places[i : i + CHUNK] for i in range(0, len(places), CHUNK)]
+    return np.concatenate([np.einsum("ij,j->i", vectors[chunk], query) for chunk in chunks] or [np.empty(0)])
+
+
+def collide(vectors: np.ndarray, queries: np.ndarray, longest: float, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query the places and inner products of the vectors verified, its ``k`` nearest among them."""
     n, size = vectors.shape
     directions = np.random.default_rng(7).standard_normal((size + 1, DIRECTIONS)).astype(np.float32)
     scaled = vectors / longest
@@ -52,20 +63,25 @@ def collide(vectors: np.ndarray, queries: np.ndarray, longest: float, k: int) ->
     # Where each vector stands in each sorted array; a window of an array is a range of these places.
     places = np.empty(order.shape, np.uint16)
     np.put_along_axis(places, order, np.arange(n, dtype=np.uint16)[None, :], axis=1)
-    centres = (queries / np.linalg.norm(queries, axis=1, keepdims=True)).astype(np.float32) @ directions[:-1]
+    lengths = np.linalg.norm(queries, axis=1)
+    centres = (queries / lengths[:, None]).astype(np.float32) @ directions[:-1]
     bounds = np.array([[(np.searchsorted(a, c - r), np.searchsorted(a, c + r, "right")) for r in REACHES] for a, c in zip(arrays, centres.T, strict=True)])
-    found = []
-    for q in range(len(queries)):
-        for reach in range(len(REACHES)):
+    for q, query in enumerate(queries):
+        for reach, width in enumerate(REACHES):
             low, high = bounds[:, reach, :, q].astype(np.uint16).T[:, :, None]
             counts = np.add.reduce(places - low < high - low, axis=0, dtype=np.uint8)
-            if np.count_nonzero(counts >= NEAR * DIRECTIONS) >= 3 * k:
+            hits = np.flatnonzero(counts >= NEAR * DIRECTIONS)
+            if len(hits) < k:
+                continue
+            scores = inner_products(vectors, hits, query)
+            # Both have length 1 in the space of the projections, so the inner product gives the distance.
+            distance = 2 - 2 * np.partition(scores, -k)[-k] / (lengths[q] * longest)
+            if distance <= (CERTAIN * width) ** 2:
                 break
-        # The threshold falls from the near ones until enough vectors exceed it.
-        exceeding = np.cumsum(np.bincount(counts, minlength=DIRECTIONS + 1)[::-1])[::-1]
-        wanted = min(n, max(25 * k, int(VERIFIED * n)) if reach else 3 * k)
-        found.append(np.flatnonzero(counts >= np.flatnonzero(exceeding >= wanted)[-1]))
-    return found
+        else:
+            hits = np.arange(n)
+            scores = inner_products(vectors, hits, query)
+        yield hits, scores
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -94,9 +110,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         if len(data) and len(asking):
             data = data.sort_values("vec_id")
             ids, x, q = data.vec_id.to_numpy(), np.stack(data.embedding), np.stack(asking.embedding)
-            for query, vector, hits in zip(asking.vec_id, q, collide(x, q, longest, k + 1), strict=True):
-                hits = hits[ids[hits] != query]
-                scores = np.einsum("ij,j->i", x[hits], vector)
+            for query, (hits, scores) in zip(asking.vec_id, collide(x, q, longest, k + 1), strict=True):
+                other = ids[hits] != query
+                hits, scores = hits[other], scores[other]
                 best = np.lexsort((ids[hits], -scores))[:k]
                 rows.append(pd.DataFrame({"query_id": query, "vec_id": ids[hits][best], "score": scores[best]}))
         return pd.concat(rows) if rows else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})

@@ -135,8 +135,9 @@ def repeated_places(documents: DataFrame, length: int) -> DataFrame:
                 start, count = cut["start"], cut["count"]
                 yield cut["anchor"], cut["crowded"], doc_id, row, start, count, data[start : start + count + length - 1]
 
+    # A repeated row gives its passages once: a second set would count as later repeats of the first.
     different = map_slices(
-        documents.join(wanted, "row").select("row", "doc_id", "text", "cuts"),
+        documents.dropDuplicates(["row"]).join(wanted, "row").select("row", "doc_id", "text", "cuts"),
         passages,
         "anchor bigint, crowded boolean, doc_id bigint, row bigint, start int, count int, passage binary",
     )

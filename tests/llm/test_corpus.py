@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import tokenizers
 
+import corpus_pipeline
 from reelcat.llm import fertility, neighbours, packing, prefix_bpe, toxicity, url_filter, wrappers
 from reelcat.llm.vocabularies import vocabulary_path
 
@@ -112,6 +113,25 @@ def test_neighbours_against_all_inner_products(spark):
     assert neighbours.search(frame.where("false"), frame.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("distance", [0.15, 0.25, 0.5])
+def test_neighbours_inside_a_dense_group(spark, distance):
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((3000, 64))
+    vectors[::3] = vectors[0] / np.linalg.norm(vectors[0]) + rng.standard_normal((1000, 64)) * distance / math.sqrt(128)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    frame = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id bigint, embedding array<double>")
+    found = neighbours.search(frame, frame.where("vec_id % 60 = 0"), k=20).collect()
+    products = vectors @ vectors.T
+    hits = sum(r.score >= np.sort(np.delete(products[r.query_id], r.query_id))[-20] - 1e-9 for r in found)
+    assert len(found) == 50 * 20 and hits / len(found) >= 0.9
+
+
+def test_packed_corpus_holds_its_tokens(spark, documents):
+    pieces = corpus_pipeline.pack(spark, documents({1: "some words", 2: None}), "").collect()
+    library = tokenizers.Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
+    assert {p.doc_id: p.token_ids for p in pieces} == {1: [*library.encode("some words").ids, 0], 2: [0]}
+
+
 def test_url_lists(spark):
     listed = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"), (None, "/", "block")]
     listed += [(f"h{i}.example.org", "/x", "block") for i in range(500)]

@@ -53,6 +53,14 @@ def test_cut_repeats_on_odd_rows(documents):
     assert repeated_text.cut_repeats(documents([])).count() == 0
 
 
+def test_cut_repeats_keeps_the_first_place_of_a_repeated_row(documents):
+    rng = random.Random(11)
+    shared, ends = "".join(rng.choices("abcdefgh ", k=300)), ["".join(rng.choices("abcdefgh ", k=60)) for _ in range(2)]
+    first, near = shared + ends[0], shared + ends[1]
+    found = repeated_text.cut_repeats(documents([(1, first), (1, first), (2, near)])).select("document.doc_id", "kept").collect()
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found) == [(1, first), (1, first), (2, ends[1])]
+
+
 def plain_fingerprint(text, shingle):
     words = (text or "").encode().lower().split()
     parts = [b" ".join(words[i : i + shingle]) for i in range(max(1, len(words) - shingle + 1))] if words else []
@@ -118,6 +126,15 @@ def test_line_runs_equal_a_dictionary_of_all_runs(documents):
     assert line_runs.drop_repeated_runs(documents([])).count() == 0
 
 
+def test_long_runs_of_one_or_two_lines(documents):
+    long, half, other = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 50), ("b", 25), ("c", 25)))
+    chinese = "".join(chr(0x4E00 + i) for i in range(50))
+    rows = {1: f"{long}\nx", 2: f"y\n{long}", 3: f"{half}\n{other}", 4: f"{half}\n \n{other}\nz", 5: half, 6: f"w\n{other}", 7: chinese, 8: chinese}
+    found = {r.doc_id: (r.text, r.deleted) for r in line_runs.drop_repeated_runs(documents(rows), count="deleted").collect()}
+    changed = {2: ("y", 1), 4: (" \nz", 2), 8: ("", 1)}
+    assert found == {i: changed.get(i, (text, 0)) for i, text in rows.items()}
+
+
 def test_line_runs_in_unlabelled_and_repeated_rows(documents):
     text = "one\ntwo\nthree"
     kept = line_runs.drop_repeated_runs(documents([(None, text), (1, text), (2, text), (2, text)])).collect()
