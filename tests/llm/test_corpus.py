@@ -166,6 +166,17 @@ def test_main_text_of_pages_with_and_without_an_article(spark):
     assert [texts[10 + i] for i in range(5)] == [f"Story {i} begins\n\nand ends {i}" for i in range(5)] and len(found) == len(rows)
 
 
+def test_long_pages_are_aligned_like_short_ones():
+    def aligned(n):
+        page = wrappers.blocks("<h2>New</h2>" + "<p>a</p><ul><li>b</li></ul>" * n + "<h3>End</h3>")
+        wrapper = wrappers.blocks("<p>a</p><ul><li>b</li></ul>" * n + "<h3>End</h3><h4>Site</h4>")
+        places = wrappers.align(page, wrapper)
+        return [places.get(id(leaf)) for leaf in wrappers.leaves(page)]
+
+    for n in (3, 400):
+        assert aligned(n) == [None, *range(2 * n + 1)]
+
+
 def test_digest_of_ids(spark):
     row = spark.sql("select sha2(array_join(cast(array(1, 20, 3) as array<string>), ' '), 256) as s").first()
     assert row.s == hashlib.sha256(b"1 20 3").hexdigest()
