@@ -166,6 +166,15 @@ def test_main_text_of_pages_with_and_without_an_article(spark):
     assert [texts[10 + i] for i in range(5)] == [f"Story {i} begins\n\nand ends {i}" for i in range(5)] and len(found) == len(rows)
 
 
+def test_places_decide_inside_and_outside_articles(spark):
+    page = "<article><p>Written by our staff</p><p>Card {0}</p></article><div><p>The whole story {0} is told here</p></div><div>All rights</div>"
+    rows = [(i, f"http://a.org/{i}", page.format(i)) for i in range(5)] + [(9, "http://b.org/", page.format(9))]
+    found = wrappers.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    texts = {r.page_id: r.text for r in found}
+    assert [texts[i] for i in range(5)] == [f"Card {i}\n\nThe whole story {i} is told here" for i in range(5)]
+    assert "The whole story 9 is told here" in texts[9]
+
+
 def test_long_pages_are_aligned_like_short_ones():
     def aligned(n):
         page = wrappers.blocks("<h2>New</h2>" + "<p>a</p><ul><li>b</li></ul>" * n + "<h3>End</h3>")
