@@ -3,7 +3,9 @@
 A vocabulary trained on ordinary text spends few tokens on ordinary text.
 Encoded data, keyboard noise and broken encodings take more tokens per character
 or fall back to single bytes; texts that repeat a few words have little entropy.
-What is ordinary differs by script, so each script has its own bands.
+What is ordinary differs by language and length, so it is measured: a text is held
+against the quartiles of all texts of its language, script and length.  Wide bands
+for each script hold for every text, also where there are too few to measure.
 """
 
 from __future__ import annotations
@@ -15,10 +17,10 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcat.llm.texts import map_texts, texts
+from reelcat.llm.texts import map_texts, texts, write_step
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -60,6 +62,12 @@ BANDS = {
     "kana": Band((0.3, 4.0), 0.6, 0.5, 4.5),
     "": Band((0.2, 12.0), 1.0, 0.3, 3.0),
 }
+# A text is ordinary up to so many quartile distances from the median of its group: characters a token to both sides, entropy below.
+FAR = {"chars_per_token": 4.0, "token_entropy": 2.5}
+# Quartile distances count as so much at least, so that near copies of one text do not make all others unusual.
+NARROWEST = {"chars_per_token": 0.02, "token_entropy": 0.05}
+# Different texts that a group needs for quartiles of its own.
+MEASURABLE = 30
 
 
 class Pieces(dict):
@@ -120,15 +128,34 @@ def measure(text: str, vocabulary: str) -> tuple:
     )
 
 
+def quartiles(measured: DataFrame) -> DataFrame:
+    """The quartiles of each group (lang, script, length) of enough texts; texts with equal measures count once."""
+    group = ["lang", "script", "length"]
+    different = measured.select(*group, "n_tokens", *FAR).distinct()
+    found = [F.percentile_approx(c, [0.25, 0.5, 0.75]).alias(f"{c}_quartiles") for c in FAR]
+    return different.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), *found).where(F.col("n") >= MEASURABLE).drop("n")
+
+
+def distance(column: str) -> Column:
+    """How many quartile distances a measure lies above the median of its group; null without quartiles."""
+    low, median, high = (F.get(f"{column}_quartiles", F.lit(i)) for i in range(3))
+    return (F.col(column) - median) / F.greatest(high - low, F.lit(NARROWEST[column]))
+
+
 def judge(documents: DataFrame, vocabulary: str, bands: Mapping[str, Band] = BANDS) -> DataFrame:
     """The measures of every document and whether it is kept.
 
     ``base_failed``: fewer than 20 words, or over 30 % of the words in repeated
-    windows.  ``kept``: not so, and inside the bands of the text's main script
-    (scripts without bands of their own take those under ``""``).  A null or empty
-    text has no words and fails; repeated rows are judged alike.
+    windows.  ``kept``: not so, inside the bands of the text's main script (scripts
+    without bands of their own take those under ``""``), and not far from the other
+    texts of its language (column ``lang``, if there is one), script and length.  A
+    null or empty text has no words and fails; repeated rows are judged alike.
     """
-    measured = map_texts(texts(documents), lambda text: measure(text, os.fspath(vocabulary)), COLUMNS)
+    language = F.coalesce(documents.lang, F.lit("")) if "lang" in documents.columns else F.lit("")
+    keyed = documents.select(F.struct("doc_id", language.alias("lang")).alias("document"), "text")
+    measured = map_texts(texts(keyed, "document"), lambda text: measure(text, os.fspath(vocabulary)), COLUMNS)
+    measured = write_step(measured.select("document.*", *measured.columns[1:]), "token_measures")
+    names = [c for c in measured.columns if c != "lang"]
     inside = F.lit(False)
     for script, band in bands.items():
         fits = (
@@ -139,6 +166,9 @@ def judge(documents: DataFrame, vocabulary: str, bands: Mapping[str, Band] = BAN
         mine = F.col("script") == script if script else ~F.col("script").isin([s for s in bands if s])
         inside = inside | (mine & fits)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    measured = measured.withColumns({"base_failed": failed, "length": F.floor(F.log2(F.greatest("word_chars", F.lit(1))))})
+    compared = measured.join(F.broadcast(quartiles(measured.where("not base_failed"))), ["lang", "script", "length"], "left")
+    far = (F.abs(distance("chars_per_token")) > FAR["chars_per_token"]) | (distance("token_entropy") < -FAR["token_entropy"])
+    judged = compared.withColumn("kept", ~F.col("base_failed") & inside & ~F.coalesce(far, F.lit(False)))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    judged = measured.withColumns({"base_failed": failed, "kept": ~failed & inside})
-    return judged.select(*first, *[c for c in judged.columns if c not in first])
+    return judged.select(*first, *[c for c in names if c not in first])

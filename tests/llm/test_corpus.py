@@ -76,6 +76,16 @@ def test_quality_measures(documents):
     assert found[5].kept and not found[4].kept and found[5].script == "latin"
 
 
+def test_quality_is_judged_against_texts_of_the_same_language(spark):
+    rng = random.Random(8)  # made-up texts for the test, every tenth full of symbols
+    words = ["".join(rng.choices("aeinorst", k=rng.randint(2, 8))) for _ in range(2000)]
+    rows = [(i, " ".join(w + rng.choice(["***", "$$$", "&&&"]) * (i % 10 == 0) for w in rng.choices(words, k=int(40 + rng.expovariate(0.01)))), "en") for i in range(600)]
+    judged = fertility.judge(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), vocabulary_path("piece_bpe_32k.model")).collect()
+    kept = {r.doc_id for r in judged if r.kept}
+    assert not any(r.base_failed for r in judged) and len(judged) == 600
+    assert sum(i % 10 == 0 for i in kept) <= 6 and sum(i % 10 > 0 for i in kept) >= 530
+
+
 def test_toxicity_learns_words_and_ignores_group_names(documents, spark):
     rng = random.Random(1)  # made-up sentences for the test
     rows = []
