@@ -36,7 +36,7 @@ def windows(run: int, words: int) -> Column:
     found = []
     for width in range(1, run + 1):
         starts = F.slice(F.sequence(F.lit(1), F.size("lines")), F.lit(1), F.greatest(F.size("lines") - (width - 1), F.lit(0)))
-        runs = F.transform(starts, lambda i, width=width: F.slice("lines", i, width))
+        runs = F.transform(starts, lambda i: F.slice("lines", i, width))
         long = lambda window: F.aggregate(window, F.lit(0), lambda total, x: total + x.words) >= words
         found.append(runs if width == run else F.filter(runs, long))
     return F.concat(*found)
