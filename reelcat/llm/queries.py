@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcat.llm import fertility, line_runs, neighbours, packing, prefix_bpe, repeated_text, simhash, toxicity, url_filter, wrappers
+from reelcat.llm import centroid_clusters, fertility, line_runs, neighbours, packing, prefix_bpe, repeated_text, simhash, toxicity, url_filter, wrappers
+from reelcat.llm.vectors import finite, scaled_floor
 from reelcat.llm.vocabularies import vocabulary_path
 from reelcat.sources.tables import table_path
 
@@ -87,3 +88,11 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 1024 tokens."""
     return packing.pack(table(spark, root, "documents"), vocabulary_path("byte_bpe_50k.json"), size=1024)
+
+
+def cluster_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The centroid of every vector of 64 components, with its distance and a digest of the centroid."""
+    rows = table(spark, root, "embeddings").where(finite(F.col("embedding")) & (F.size("embedding") == 64))
+    found = centroid_clusters.cluster(rows.select("vec_id", scaled_floor(F.col("embedding"), 64).alias("vector")))
+    name = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", name.alias("centroid_sha256"))
