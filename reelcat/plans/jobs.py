@@ -18,7 +18,7 @@ from reelcat.functions.numbers import parse_comment_time
 from reelcat.functions.text import normalize_text as normalize_expr
 from reelcat import schemas
 from reelcat.operators import (
-    assets, catalog, clean, comments as comment_ops, extract, frontier, people, quality, rankings, sentiment, stats, storage,
+    assets, catalog, clean, comments as comment_ops, extract, frontier, people, quality, rankings, recommendations, sentiment, stats, storage,
 )
 from reelcat.plans import refresh, whole_jobs
 from reelcat.streaming import comment_table, film_table
@@ -527,6 +527,13 @@ def limit_movies(spark: SparkSession, root: str, n: int = TRIAL_LIMIT) -> DataFr
     return numbered.select(F.col("ordinal").cast("int").alias("ordinal"), "page_id", "position", "movie_id")
 
 
+def similar_films(spark: SparkSession, root: str) -> DataFrame:
+    """For each film the ten films most liked by the same users."""
+    films = write_snapshot(_films(spark, root, ["title_cn"]), new_table_path(spark, "film_titles"))
+    likes = recommendations.film_likes(_comments(spark, root), films)
+    return recommendations.similar_films(write_snapshot(likes, new_table_path(spark, "film_likes")), films)
+
+
 # --- posters --------------------------------------------------------------------
 
 
