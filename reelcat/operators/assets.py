@@ -4,16 +4,21 @@ cached file each film shows.  The cache is given as a listing table
 
 from __future__ import annotations
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcat.functions.text import WS, is_blank, normalize_text
+from reelcat.session import ship_package
 
 POSTER_DIR = "posters/"
 PART_SUFFIX = ".part"
 IMAGE_SUFFIXES = ["jpg", "jpeg", "png", "webp"]
 DEFAULT_SUFFIX = "jpg"
 SLUG_LENGTH = 80
+# Titles and file names that one task matches.
+TITLES, FILES = 100_000, 200_000
 # Runs of white space and of characters that are unsafe in file names.
 UNSAFE_RUN = "(?:" + WS + r"|[\\/:*?\"<>|])+"
 
@@ -60,16 +65,40 @@ def _cached_files(listing: DataFrame) -> DataFrame:
     ).select("path", F.substring("path", len(POSTER_DIR) + 1, 1 << 30).alias("name"))
 
 
+def first_with_title(files: DataFrame, titles: DataFrame) -> DataFrame:
+    """(title_cn, path): the smallest path among the files whose name contains a title.
+
+    An automaton over many titles finds all that a name contains in one pass over it.
+    Titles and files are dealt into blocks of bounded size, and each pair of blocks is a task."""
+    ship_package(files.sparkSession)
+    sides = [1 + titles.count() // TITLES, 1 + files.count() // FILES]
+    dealt = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    wanted = titles.select("title_cn", dealt("title_cn", sides[0]).alias("block"), every(sides[1]).alias("part"))
+    named = files.select("path", "name", every(sides[0]).alias("block"), dealt("path", sides[1]).alias("part"))
+
+    def match(titles: pa.Table, files: pa.Table) -> pa.Table:
+        automaton, first = ahocorasick.Automaton(), {}
+        for title in titles["title_cn"].to_pylist():
+            automaton.add_word(title, title)
+        automaton.make_automaton()
+        for path, name in zip(files["path"].to_pylist(), files["name"].to_pylist(), strict=True) if len(titles) else ():
+            for _, title in automaton.iter(name):
+                first[title] = min(path, first.get(title, path))
+        return pa.table([pa.array(first.keys(), pa.string()), pa.array(first.values(), pa.string())], ["title_cn", "path"])
+
+    found = wanted.groupBy("block", "part").cogroup(named.groupBy("block", "part")).applyInArrow(match, "title_cn string, path string")
+    return found.groupBy("title_cn").agg(F.min("path").alias("path"))
+
+
 def resolve_posters(films: DataFrame, listing: DataFrame) -> DataFrame:
     """The cached file each film shows, if any.
 
     A stored path counts if that file exists.  Otherwise the first file (by
     path) named with the film's rank prefix, else the first whose name
-    contains the title.  All three lookups are equi-joins: the title test
-    joins the titles to the substrings of file names of the title lengths in
-    use, so no film is compared with every file.  The file side is reduced
-    to its smallest path per prefix or per substring before each join, so a
-    rank or a title shared by many films never multiplies rows."""
+    contains the title.  The file side is reduced to its smallest path per
+    prefix or title before each join, so a rank or a title shared by many films
+    never multiplies rows."""
     files = _cached_files(listing)
     stored = films.where(~is_blank("poster_path")).select("movie_id", "poster_path")
     by_stored = stored.join(files.select(F.col("path").alias("poster_path"), F.col("path")), "poster_path", "left") \
@@ -85,19 +114,8 @@ def resolve_posters(films: DataFrame, listing: DataFrame) -> DataFrame:
     first_prefixed = prefixed.groupBy("prefix").agg(F.min("path").alias("path"))
     by_prefix = with_prefix.join(first_prefixed, "prefix").select("movie_id", "path")
 
-    leftovers = rest.join(by_prefix, "movie_id", "left_anti").where(
-        F.col("title_cn").isNotNull() & (F.col("title_cn") != "")
-    ).select("movie_id", "title_cn", F.char_length("title_cn").alias("n"))
-    lengths = leftovers.select(F.sort_array(F.collect_set("n"))).scalar()
-    windows = files.select("path", "name", F.explode(lengths).alias("n")).where(F.col("n") <= F.char_length("name"))
-    pieces = windows.select(
-        "path", "n",
-        F.explode(F.sequence(F.lit(1), F.char_length("name") - F.col("n") + 1)).alias("start"), "name",
-    ).select("path", "n", F.substring("name", F.col("start"), F.col("n")).alias("title_cn"))
-    # Only pieces that are some film's title are grouped.
-    pieces = pieces.join(leftovers.select("title_cn").distinct(), "title_cn", "left_semi")
-    first_containing = pieces.groupBy("title_cn", "n").agg(F.min("path").alias("path"))
-    by_title = leftovers.join(first_containing, ["title_cn", "n"]).select("movie_id", "path")
+    leftovers = rest.join(by_prefix, "movie_id", "left_anti").where("title_cn != ''").select("movie_id", "title_cn")
+    by_title = leftovers.join(first_with_title(files, leftovers.select("title_cn").distinct()), "title_cn").select("movie_id", "path")
 
     found = by_stored.unionByName(by_prefix).unionByName(by_title)
     return films.select("movie_id").join(found, "movie_id", "left").select("movie_id", "path")

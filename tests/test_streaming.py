@@ -50,25 +50,56 @@ def test_film_upsert_restarts_and_replays(spark, items, tmp_path):
     film_table.start_film_upsert(spark, source, table, checkpoint, max_files_per_trigger=2).awaitTermination()
     expected = rows(storage.route_films(items))
     assert rows(film_table.read_films(spark, table)) == expected
-    assert len(film_table.committed_versions(spark, table)) > 2
+    before = set(os.listdir(f"{table}/segments"))
 
     drop_last_commit(checkpoint)
     film_table.start_film_upsert(spark, source, table, checkpoint).awaitTermination()
     assert rows(film_table.read_films(spark, table)) == expected
+    assert set(os.listdir(f"{table}/segments")) == before
 
 
-def test_film_upsert_with_deferred_merges(spark, items, tmp_path):
-    """Batches write only their own films; the table is merged every third batch."""
+def test_a_stop_within_a_write_leaves_nothing_that_counts(spark, items, tmp_path):
+    """The folders that a stop leaves incomplete are made here by taking their completion marks away."""
     source, table, checkpoint = str(tmp_path / "items"), str(tmp_path / "films"), str(tmp_path / "ck")
-    write_rest = write_in_two_parts(items, source)
-    film_table.start_film_upsert(spark, source, table, checkpoint, max_files_per_trigger=1,
-                                 compact_every=3).awaitTermination()
-    write_rest()
+    write_in_two_parts(items, source)()
+    film_table.start_film_upsert(spark, source, table, checkpoint, max_files_per_trigger=2).awaitTermination()
+    last = max(s.last for s in film_table.stored_segments(spark, table))
+    for segment in film_table.stored_segments(spark, table):
+        if segment.last == last:
+            os.remove(os.path.join(segment.path, "_SUCCESS"))
+    assert rows(film_table.read_films(spark, table)) != rows(storage.route_films(items))
     drop_last_commit(checkpoint)
-    film_table.start_film_upsert(spark, source, table, checkpoint, max_files_per_trigger=1,
-                                 compact_every=3).awaitTermination()
+    film_table.start_film_upsert(spark, source, table, checkpoint).awaitTermination()
     assert rows(film_table.read_films(spark, table)) == rows(storage.route_films(items))
-    assert 1 <= len(film_table.committed_versions(spark, table)) <= 2
+
+
+def test_a_small_batch_writes_only_its_own_films(spark, items, tmp_path):
+    table = str(tmp_path / "films")
+    merge = film_table.merge_batch(table, keep_replaced=0)
+    films = storage.film_items(items)
+    merge(items, 0)
+    written = []
+    for batch_id in range(1, 10):
+        before = {s.path for s in film_table.stored_segments(spark, table)}
+        merge(films.where(F.col("seq") % 50 == batch_id), batch_id)
+        written += [s for s in film_table.stored_segments(spark, table) if s.path not in before]
+    whole = film_table.current_segments(spark, table)[0]
+    assert (whole.first, whole.last) == (0, 0) and all(s.first > 0 for s in written)
+    # One folder for each current segment: what merges replaced is gone.
+    assert len(film_table.stored_segments(spark, table)) == len(film_table.current_segments(spark, table)) < 7
+    assert rows(film_table.read_films(spark, table)) == rows(storage.route_films(items))
+
+
+def test_merges_keep_segments_few_and_rewrites_rare():
+    sizes, rewritten = [], 0
+    for _ in range(1_000):
+        sizes.append(10)
+        count = film_table.segments_to_merge(sizes)
+        if count > 1:
+            merged = sum(sizes[-count:])
+            sizes[-count:], rewritten = [merged], rewritten + merged
+        assert len(sizes) <= 10
+    assert rewritten <= 10 * 10_000
 
 
 def test_comment_store_restarts_without_loss_or_repeats(spark, items, tmp_path):
@@ -105,8 +136,7 @@ def test_late_items_still_win_by_seq(spark, tmp_path):
 def test_continuous_trigger_processes_what_arrives(spark, items, tmp_path):
     source, table, checkpoint = str(tmp_path / "items"), str(tmp_path / "films"), str(tmp_path / "ck")
     write_rest = write_in_two_parts(items, source)
-    query = film_table.start_film_upsert(spark, source, table, checkpoint, processing_time="1 second",
-                                         compact_every=2)
+    query = film_table.start_film_upsert(spark, source, table, checkpoint, processing_time="1 second")
     try:
         query.processAllAvailable()
         write_rest()
