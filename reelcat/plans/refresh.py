@@ -54,16 +54,19 @@ def weekly_refreshes(items: DataFrame) -> tuple[DataFrame | None, DataFrame]:
     """Run every refresh that the items call for, in order: the film table after the
     last one (None without film items), and the changes of all, each with its ``run_day``."""
     spark = items.sparkSession
-    dated = items.withColumn("run_day", run_day("captured_at"))
-    days = [r.run_day for r in film_items(dated).select("run_day").distinct().orderBy("run_day").collect()]
+    layout = new_table_path(spark, "refresh_items")
+    # Laid out by run, so that each run reads its own items and nothing else.
+    dated = write_snapshot(film_items(items).withColumn("run_day", run_day("captured_at")), layout, by="run_day")
+    days = [r.run_day for r in dated.select("run_day").distinct().orderBy("run_day").collect()]
     films, version = None, None
     log = film_changes(None, route_films(items.limit(0))).select(F.lit(None).cast("date").alias("run_day"), "*")
     for day in days:
         path = new_table_path(spark, "refreshed_films")
-        after, changes = refresh(films, dated.where(F.col("run_day") == F.lit(day)), path, new_table_path(spark, "film_changes"))
+        after, changes = refresh(films, dated.where(F.col("run_day") == F.lit(day)).drop("run_day"), path, new_table_path(spark, "film_changes"))
         log = log.union(changes.select(F.lit(day).alias("run_day"), "*"))
         if after is not films:
             if version:
                 remove_snapshot(spark, version)
             films, version = after, path
+    remove_snapshot(spark, layout)
     return films, log

@@ -29,15 +29,19 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     return df
 
 
-def write_snapshot(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder and return the written table.
+def write_snapshot(df: DataFrame, path: str, partitions: int | None = None, by: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder, with a sub-folder for each value of ``by``,
+    and return the written table.
 
     Reading the snapshot back cuts the lineage, so later jobs start from the
     written files and an executor loss never recomputes the upstream plan.
     """
     if partitions:
         df = df.repartition(partitions)
-    df.write.mode("errorifexists").parquet(path)
+    if by:
+        # Rows of one value are written together, however many tasks that takes.
+        df = df.hint("rebalance", by)
+    df.write.mode("errorifexists").parquet(path, partitionBy=by)
     _WRITTEN.add(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
