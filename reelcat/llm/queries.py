@@ -47,9 +47,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, documents: DataFrame, root: str) -> toxicity.Model:
-    """A model fitted on the labelled documents that are not held out."""
-    labels = table(spark, root, "labels").select("doc_id", "toxic").where(~held_out())
-    return toxicity.fit(documents.select("doc_id", "text").join(labels, "doc_id"))
+    """A model fitted on a sample of the labelled documents that are not held out."""
+    labels = table(spark, root, "labels").where(~held_out())
+    return toxicity.fit(toxicity.labelled_sample(documents, labels))
 
 
 def held_out():

@@ -1,11 +1,10 @@
 """A toxicity classifier that does not hold group names against a text.
 
-The model is a logistic regression on which words a text has.  Its words are
-chosen from counts over all labelled texts; its weights are fitted on a bounded
-sample of them.  Fitting adds counterfactuals: each sampled text that names a
-group is scored again with every other group of the same kind in its place, and
-the squared change of score is penalised, so naming one group rather than another
-can't make a text toxic.
+The model is a logistic regression on which words a text has, and on how its words
+begin, so that an insult is known in all its endings.  It is fitted on a bounded sample
+of labelled texts.  Fitting adds counterfactuals: each sampled text that names a group is
+scored again with every other group of the same kind in its place, and the squared change
+of score is penalised, so naming one group rather than another can't make a text toxic.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcat.llm.texts import keep_rows, map_texts, texts
+from reelcat.llm.texts import keep_rows, map_texts, passing_step, texts
 
 WORD = re.compile(r"[^\W\d_]+")
 # Names of groups, by kind; any name of a kind can stand for another.
@@ -31,79 +30,92 @@ GROUPS = (
 )
 
 
+# Letters of a word's beginning.
+STEM = 4
+
+
+def marks(text: str) -> set[str]:
+    """The words of a text, and the first letters of its longer ones, marked by a star."""
+    words = set(WORD.findall(text.lower()))
+    return words | {word[:STEM] + "*" for word in words if len(word) > STEM}
+
+
 class Model(NamedTuple):
     bias: float
     weights: dict[str, float]
 
     def score(self, text: str) -> float:
         """Probability that a text is toxic."""
-        found = self.weights.keys() & set(WORD.findall(text.lower()))
+        found = self.weights.keys() & marks(text)
         return float(1 / (1 + np.exp(-self.bias - sum(map(self.weights.__getitem__, sorted(found))))))
 
 
-def telling_words(labelled: DataFrame, limit: int) -> list[str]:
-    """The words whose share of texts differs most, for its standard error, between the two labels."""
-    word = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")
-    sizes = labelled.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
+def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int = 20_000) -> DataFrame:
+    """(text, toxic) of at most ``limit`` labelled documents, those whose doc_id hashes lowest.
+
+    The sampled labels are small enough for every task, so texts are read but not shuffled.
+    Labels other than 0 and 1 are left out; of rows that repeat a doc_id one text counts.
+    """
+    some = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(limit)
+    found = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(some), "doc_id")
+    return found.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).select("text", "toxic")
+
+
+def telling_marks(marked: DataFrame, evidence: float) -> list[str]:
+    """Marks whose share of texts differs between the two labels by ``evidence`` standard errors or more."""
+    sizes = marked.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     toxic, clean = (float(n or 0) + 1 for n in sizes)
-    counts = labelled.select("toxic", word).groupBy("word").agg(F.sum("toxic").alias("t"), F.count("toxic").alias("n"))
+    counts = marked.select("toxic", F.explode("marks").alias("mark")).groupBy("mark").agg(F.sum("toxic").alias("t"), F.count("toxic").alias("n"))
     share = F.col("n") / (toxic + clean)
     gap = F.abs(F.col("t") / toxic - (F.col("n") - F.col("t")) / clean)
     error = F.sqrt(share * (1 - F.least(share, F.lit(0.999))) * (1 / toxic + 1 / clean))
-    top = counts.where("word != '' and n >= 3").orderBy((gap / error).desc(), "word").limit(limit)
-    return [row.word for row in top.collect()]
+    return [row.mark for row in counts.where("n >= 3").where(gap >= evidence * error).orderBy("mark").collect()]
 
 
-def fit(labelled: DataFrame, sample: int = 20_000, words: int = 400, fairness: float = 10.0, groups: Sequence[Sequence[str]] = GROUPS) -> Model:
-    """Fit a model on rows of (text, toxic 0/1); rows with a null label are left out.
+def fit(labelled: DataFrame, evidence: float = 5.0, fairness: float = 10.0, groups: Sequence[Sequence[str]] = GROUPS) -> Model:
+    """Fit a model on rows of (text, toxic 0/1), a sample that the driver can hold as lists of telling marks.
 
-    Words are chosen over all rows.  At most ``sample`` rows, the ones whose text
-    hashes lowest, reach the driver, each as the list of chosen words it has.
-    Without any labelled rows the model scores every text 0.5.
+    Every word and beginning with enough ``evidence`` gets a weight.  Rows with a null
+    label are left out.  Without any rows the model scores every text 0.5.
     """
     labelled = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int")).where("toxic in (0, 1)")
     names = [name for kind in groups for name in kind]
-    chosen = list(dict.fromkeys(names + telling_words(labelled, words)))
-    place = {word: i for i, word in enumerate(chosen)}
-    order = F.xxhash64("text")
-    share = 1.5 * sample / max(labelled.count(), 1)
-    likely = labelled.where((F.pmod(order, F.lit(1_000_000)) < 1_000_000 * share) | F.lit(share >= 1))
-    found = map_texts(
-        likely.select(F.struct(order.alias("order"), "toxic").alias("key"), "text"),
-        lambda text: (sorted(place[w] for w in place.keys() & set(WORD.findall(text.lower()))),),
-        "found array<int>",
-    )
-    rows = found.select("key.order", "key.toxic", "found").orderBy("order", "toxic").limit(sample).collect()
+    with passing_step(map_texts(labelled.select("toxic", "text"), lambda text: (sorted(marks(text)),), "marks array<string>"), "text_marks") as marked:
+        # A beginning that a group's name has too would be weighed behind its back.
+        hidden = {name[:STEM] + "*" for name in names}
+        chosen = list(dict.fromkeys(names + [mark for mark in telling_marks(marked, evidence) if mark not in hidden]))
+        rows = marked.select("toxic", F.array_intersect("marks", F.lit(chosen)).alias("found")).collect()
     if not rows:
         return Model(0.0, {})
-    x, y = np.zeros((len(rows), len(chosen)), np.float32), np.array([row.toxic for row in rows], np.float32)
-    for i, row in enumerate(rows):
-        x[i, row.found] = 1
+    place = {mark: i for i, mark in enumerate(chosen)}
+    found = [[place[mark] for mark in row.found] for row in rows]
     swaps = []
     for kind in groups:
         own = [place[name] for name in kind]
-        for i, row in enumerate(rows):
-            named = set(row.found) & set(own)
+        for i, has in enumerate(found):
+            named = set(has) & set(own)
             swaps += [(i, a, b) for a in sorted(named) for b in own if b not in named]
-    return Model(*_regress(x, y, np.array(swaps, np.int64).reshape(-1, 3), fairness, chosen))
+    y = np.array([row.toxic for row in rows], np.float64)
+    return Model(*_regress(found, y, np.array(swaps, np.int64).reshape(-1, 3), fairness, chosen))
 
 
-def _regress(x: np.ndarray, y: np.ndarray, swaps: np.ndarray, fairness: float, names: list[str]) -> tuple[float, dict[str, float]]:
-    """Bias and weights after penalised gradient descent with adaptive steps."""
-    weights, bias = np.zeros(x.shape[1] + 1, np.float64), x.shape[1]
+def _regress(found: list[list[int]], y: np.ndarray, swaps: np.ndarray, fairness: float, names: list[str]) -> tuple[float, dict[str, float]]:
+    """Bias and weights after penalised gradient descent with adaptive steps; ``found`` has the marks of each text."""
+    text, mark = np.repeat(np.arange(len(y)), [len(has) for has in found]), np.array([m for has in found for m in has], np.int64)
+    weights, bias = np.zeros(len(names) + 1), len(names)
     weights[bias] = np.log((y.sum() + 1) / (len(y) - y.sum() + 1))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    by_mark = lambda values: np.append(np.bincount(mark, values[text], len(names)), values.sum())
     row, one, other = swaps.T
     for step in range(1, 601):
-        logit = x @ weights[:-1].astype(np.float32) + weights[bias]
+        logit = np.bincount(text, weights[mark], len(y)) + weights[bias]
         score = 1 / (1 + np.exp(-logit))
-        off = (score - y) / len(y)
-        slope = np.append(x.T @ off.astype(np.float32), off.sum()) + 2e-4 * np.append(weights[:-1], 0)
+        slope = by_mark((score - y) / len(y)) + 2e-4 * np.append(weights[:-1], 0)
         if len(swaps):
             swapped = 1 / (1 + np.exp(-(logit[row] - weights[one] + weights[other])))
             change = 2 * fairness * (score[row] - swapped) / len(swaps)
             at, after = change * score[row] * (1 - score[row]), change * swapped * (1 - swapped)
-            slope += np.append(x.T @ np.bincount(row, at - after, len(y)).astype(np.float32), (at - after).sum())
+            slope += by_mark(np.bincount(row, at - after, len(y)))
             slope += np.bincount(one, after, len(slope)) - np.bincount(other, after, len(slope))
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)

@@ -86,6 +86,19 @@ def test_quality_is_judged_against_texts_of_the_same_language(spark):
     assert sum(i % 10 == 0 for i in kept) <= 6 and sum(i % 10 > 0 for i in kept) >= 530
 
 
+def test_toxicity_knows_insults_by_their_beginnings(documents, spark):
+    """The insults are made up for the test; none of those scored is in the labelled texts."""
+    rng = random.Random(8)
+    word = lambda start: start + "".join(rng.choice("aeiou") + rng.choice("lmnr") for _ in range(3))
+    rows = [(i, " ".join([word("cal"), word("tre"), word("brux" if i % 5 == 0 else "stom")])) for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)] + [(601, 1), (0, None), (1, 7)], "doc_id bigint, toxic int")
+    sample = toxicity.labelled_sample(documents([*rows, rows[0]]), labels, limit=500)
+    # One of the 500 sampled labels has no document.
+    assert sample.count() == 499
+    scored = toxicity.score(documents([(1, "bruxozi calu"), (2, "Stomozi calu"), (3, "bru x"), (1, "bruxozi calu")]), toxicity.fit(sample))
+    assert sorted((r.doc_id, r.predicted) for r in scored.collect()) == [(1, 1), (1, 1), (2, 0), (3, 0)]
+
+
 def test_toxicity_learns_words_and_ignores_group_names(documents, spark):
     rng = random.Random(1)  # made-up sentences for the test
     rows = []
