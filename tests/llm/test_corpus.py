@@ -189,13 +189,31 @@ def test_main_text_of_pages_with_and_without_an_article(spark):
     assert [texts[10 + i] for i in range(5)] == [f"Story {i} begins\n\nand ends {i}" for i in range(5)] and len(found) == len(rows)
 
 
-def test_places_decide_inside_and_outside_articles(spark):
-    page = "<article><p>Written by our staff</p><p>Card {0}</p></article><div><p>The whole story {0} is told here</p></div><div>All rights</div>"
-    rows = [(i, f"http://a.org/{i}", page.format(i)) for i in range(5)] + [(9, "http://b.org/", page.format(9))]
-    found = wrappers.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
-    texts = {r.page_id: r.text for r in found}
-    assert [texts[i] for i in range(5)] == [f"Card {i}\n\nThe whole story {i} is told here" for i in range(5)]
-    assert "The whole story 9 is told here" in texts[9]
+def main_texts(spark, pages, host="a.org"):
+    """Main texts of pages of one host, in the order given."""
+    rows = [(i, f"http://{host}/{i}", html, "x") for i, html in enumerate(pages)]
+    found = wrappers.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_articles_keep_all_but_what_declares_itself_aside(spark):
+    page = (
+        "<div>All recipes</div><article><h2>Ingredients</h2><div class='search-results'>Found {0}</div><section class='social-policy'>Welfare {0}</section><p>Yes</p>"
+        "<div class='ad-box'>Buy {0}</div><ul id='comment-list'><li>Nice {0}</li></ul><aside>See {0}</aside></article><div>All rights</div>"
+    )
+    assert main_texts(spark, [page.format(i) for i in range(20)]) == [f"Ingredients\n\nFound {i}\n\nWelfare {i}\n\nYes" for i in range(20)]
+
+
+@pytest.mark.parametrize("odd", ["<p>0</p>", "<table><tr><td>Odd</td></tr></table>" * 9, "<div><ul><li>x</li></ul></div>" * 3])
+def test_places_tell_menus_in_several_versions_from_content(spark, odd):
+    page = "<div><div>Site name</div><ul><li>Version {1} of the menu</li></ul><div><p>Story {0} begins</p><p>and ends {0}</p></div><div>All rights {1}</div></div>"
+    texts = main_texts(spark, [page.format(i, i % 4) for i in range(20)] + [odd])
+    assert texts[:20] == [f"Story {i} begins\n\nand ends {i}" for i in range(20)]
+
+
+def test_no_pages_and_repeated_pages(spark):
+    assert main_texts(spark, []) == []
+    assert main_texts(spark, ["<p>Same</p>"] * 3 + [None, ""]) == ["Same"] * 3 + ["", ""]
 
 
 def test_long_pages_are_aligned_like_short_ones():
