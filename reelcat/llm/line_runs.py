@@ -1,10 +1,11 @@
 """Delete runs of lines that stand earlier in the corpus, found by winnowing.
 
 A run is a number of consecutive lines, or fewer that hold many words.  Lines are
-hashed, and of every run the smallest hash is selected.  Equal runs select the same line, so a run that stands twice is certain
-to share a selected fingerprint; lines that share none are done with.  Around each
-shared fingerprint the match is extended both ways, to every run of lines that
-holds it, and a run that also starts earlier in the corpus is deleted.
+hashed, and of every run the line with the smallest hash is its fingerprint.  Equal runs
+select the same line, so a run that stands twice is certain to share a fingerprint.  Only
+fingerprints are looked up, about half of all lines, each with the few lines around it.
+Where one stands in several places the match is extended both ways, to every run that
+the fingerprint was selected for, and a run that also starts earlier in the corpus is deleted.
 
 Everything is column expressions, joins and grouped minima: a line that stands in
 a third of all documents is combined inside each task before it is shuffled.
@@ -12,14 +13,20 @@ a third of all documents is combined inside each task before it is shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcat.session import work_root
+from reelcat.llm.texts import write_step
 
-# Words are divided by white space; in scripts written without it every character counts as one.
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
-WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]+"
+
+
+def count_words(line: Column) -> Column:
+    """Words divided by blanks; in scripts written without them, whose characters take three bytes, every character counts."""
+    unspaced = F.octet_length(line) > 2 * F.length(line)
+    return F.when(unspaced, F.regexp_count(line, F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]+"))).otherwise(F.size(F.split(line, " ")))
 
 
 def lines(text: Column) -> Column:
@@ -31,14 +38,35 @@ def row_key(frame: DataFrame) -> Column:
     return F.xxhash64(frame.doc_id, frame.text)
 
 
-def windows(run: int, words: int) -> Column:
-    """All runs in the array ``lines``: of ``run`` lines, and of fewer lines that hold ``words`` words together."""
+def selected(run: int, words: int) -> Column:
+    """The fingerprints of the array ``lines``, each with the lines around it that its runs can reach.
+
+    A line is one if its hash is the smallest in a run of ``run`` lines, or of fewer
+    lines that hold ``words`` words together.
+    """
+
+    def around(line: Column, i: Column) -> Column:
+        smallest = F.lit(False)
+        for width in range(1, run + 1):
+            for before in range(width):
+                others = [F.get("lines", i + step) for step in range(-before, width - before) if step]
+                long = F.lit(width == run) | (sum((x.words for x in others), line.words) >= words)
+                smallest |= F.coalesce(reduce(Column.__and__, [line["hash"] <= x["hash"] for x in others], long), F.lit(False))
+        first = F.greatest(i - (run - 1), F.lit(0))
+        reach = F.slice("lines", first + 1, i - first + run)
+        return F.when(smallest, F.struct(line["hash"].alias("hash"), line["at"].alias("at"), (i - first).alias("place"), reach.alias("reach")))
+
+    return F.filter(F.transform("lines", around), lambda x: x.isNotNull())
+
+
+def extended(run: int, words: int) -> Column:
+    """All runs in ``reach`` that hold the line at ``place`` and select it, since its hash is the smallest."""
     found = []
     for width in range(1, run + 1):
-        starts = F.slice(F.sequence(F.lit(1), F.size("lines")), F.lit(1), F.greatest(F.size("lines") - (width - 1), F.lit(0)))
-        runs = F.transform(starts, lambda i: F.slice("lines", i, width))
-        long = lambda window: F.aggregate(window, F.lit(0), lambda total, x: total + x.words) >= words
-        found.append(runs if width == run else F.filter(runs, long))
+        starts = F.filter(F.sequence(F.col("place") - (width - 1), F.col("place")), lambda s: (s >= 0) & (s + width <= F.size("reach")))
+        runs = F.transform(starts, lambda s: F.slice("reach", s + 1, width))
+        long = lambda lines: F.lit(width == run) | (F.aggregate(lines, F.lit(0), lambda total, x: total + x.words) >= words)
+        found.append(F.filter(runs, lambda lines: long(lines) & F.forall(lines, lambda x: x["hash"] >= F.col("hash"))))
     return F.concat(*found)
 
 
@@ -48,31 +76,30 @@ def later_runs(documents: DataFrame, run: int, words: int) -> DataFrame:
     Earlier means in a document with a smaller doc_id, or before it in the same
     one.  Lines of white space alone are neither compared nor deleted.
     """
-    work_root(documents.sparkSession)
     full = F.filter(
         F.transform(lines(documents.text), lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line"))),
-        lambda x: F.length(F.regexp_replace(x.line, r"\s", "")) > 0,
+        lambda x: x.line.rlike(r"\S"),
     )
     hashed = documents.select(
-        F.struct("doc_id", row_key(documents).alias("row")).alias("doc"),
-        F.transform(full, lambda x: F.struct(F.xxhash64(x.line).alias("hash"), x["at"].alias("at"), F.regexp_count(x.line, F.lit(WORD)).alias("words"))).alias("lines"),
+        "doc_id", row_key(documents).alias("row"),
+        F.transform(full, lambda x: F.struct(F.xxhash64(x.line).alias("hash"), x["at"].alias("at"), count_words(x.line).alias("words"))).alias("lines"),
     )
+    fingerprints = write_step(hashed.select("doc_id", "row", F.explode(selected(run, words)).alias("line")).select("doc_id", "row", "line.*"), "line_fingerprints")
+    place = F.struct("row", "at")
+    shared = fingerprints.groupBy("hash").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low != high").select("hash")
     runs = (
-        hashed.select("doc", F.posexplode(windows(run, words)).alias("start", "window"))
+        fingerprints.join(shared, "hash")
+        .select("doc_id", "row", F.explode(extended(run, words)).alias("lines"))
         .select(
-            F.array_min("window").alias("selected"),
-            F.xxhash64(F.transform("window", lambda x: x["hash"])).alias("name"),
-            F.struct("doc.doc_id", "doc.row", "start").alias("place"),
-            F.transform("window", lambda x: x["at"]).alias("ats"),
+            F.xxhash64(F.transform("lines", lambda x: x["hash"])).alias("name"),
+            F.struct("doc_id", "row", F.element_at("lines", 1)["at"].alias("start")).alias("place"),
+            F.transform("lines", lambda x: x["at"]).alias("ats"),
         )
-        .select(F.col("selected.hash").alias("fingerprint"), F.struct("place.row", "selected.at").alias("line"), "name", "place", "ats")
-        .checkpoint()
     )
-    shared = runs.groupBy("fingerprint").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
-    matched = runs.join(shared.select("fingerprint"), "fingerprint").select("name", "place", "ats")
-    first = matched.groupBy("name").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
+    runs = write_step(runs, "matched_runs")
+    first = runs.groupBy("name").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
     return (
-        matched.join(first, "name")
+        runs.join(first, "name")
         .where("place > first")
         .groupBy("place.row")
         .agg(F.array_distinct(F.flatten(F.collect_list("ats"))).alias("deleted"))

@@ -126,6 +126,15 @@ def test_line_runs_equal_a_dictionary_of_all_runs(documents):
     assert line_runs.drop_repeated_runs(documents([])).count() == 0
 
 
+def test_runs_are_found_by_their_fingerprints_alone(documents, monkeypatch):
+    text = "\n".join("abcdefgh")
+    deleted = lambda: sorted((r.doc_id, r.deleted) for r in line_runs.drop_repeated_runs(documents([(1, text), (2, text)]), count="deleted").collect())
+    assert deleted() == [(1, 0), (2, 8)]
+    every = line_runs.selected
+    monkeypatch.setattr(line_runs, "selected", lambda run, words: line_runs.F.slice(every(run, words), 1, 1))
+    assert 0 < deleted()[1][1] < 8
+
+
 def test_long_runs_of_one_or_two_lines(documents):
     long, half, other = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 50), ("b", 25), ("c", 25)))
     chinese = "".join(chr(0x4E00 + i) for i in range(50))
