@@ -1,48 +1,45 @@
 """Nearest neighbours by collision-counting hashing.
 
-Every vector is projected onto a few random directions, and each direction keeps
-its projections as one sorted array.  A query opens a window around its own
-projection in every array and counts how often each vector falls inside.  All
-vectors above the collision threshold are verified on the original values.  If the
-best of them are not so near that anything nearer must have collided too, all
-windows are widened (virtual rehashing: no array is built again).  A query whose
-neighbours are too far away for the widest windows is compared with every vector.
+Every vector is projected onto many random directions, and each direction keeps its
+projections as one sorted array.  A query opens a window around its own projection in
+every array and counts how often each vector falls inside.  The vectors with most
+collisions are verified on their original values, which bounds how far the neighbours can
+be.  Then all windows are widened to that distance (virtual rehashing: no array is built
+again).  How often a vector at that distance must collide follows from the normal
+distribution of projections, and every vector above this threshold is verified.
 
 Largest inner product becomes smallest distance by one more coordinate, which
-brings all vectors to the same length.  Vectors and queries are dealt into blocks
-of bounded size, every query block meets every vector block in a task of its own,
-and the best of all blocks are merged.
+brings all vectors to the same length.  Vectors and queries are compared block by
+block, and the best of all blocks are merged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import erf, sqrt
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reelcat.session import ship_package
+from reelcat.llm.vectors import compare_blocks, finite, matrix
 
-BLOCK = 16_384
-QUERIES = 4_096
-DIRECTIONS = 96
+DIRECTIONS = 192
 # Windows reach this far to either side, in units of the common length of all vectors.
-REACHES = (0.3, 0.9, 1.8)
-# A vector near enough collides in this share of the directions.
-NEAR = 0.8
-# Vectors nearer than this part of a window's reach are all but certain to collide in that share.
-CERTAIN = 0.66
+REACHES = (0.15, 0.3, 0.5, 0.7, 0.9, 1.1, 1.3, 1.5)
+# The window that candidates are first sought in, and how many are verified for each neighbour wanted.
+FIRST, FEW = 4, 4
+# Neighbours that collide less often than expected by this many standard deviations are missed.
+RARE = 1.2
 # Vectors verified at once.
 CHUNK = 2_048
 
 
 def usable(vector: Column) -> Column:
     """Whether a vector has components, none of them null, infinite or NaN, and not all zero."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+    return finite(vector) & F.exists(vector, lambda x: x != 0)
 
 
 def inner_products(vectors: np.ndarray, places: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -65,22 +62,25 @@ def collide(vectors: np.ndarray, queries: np.ndarray, longest: float, k: int) ->
     np.put_along_axis(places, order, np.arange(n, dtype=np.uint16)[None, :], axis=1)
     lengths = np.linalg.norm(queries, axis=1)
     centres = (queries / lengths[:, None]).astype(np.float32) @ directions[:-1]
-    bounds = np.array([[(np.searchsorted(a, c - r), np.searchsorted(a, c + r, "right")) for r in REACHES] for a, c in zip(arrays, centres.T, strict=True)])
+    bounds = np.array([[(np.searchsorted(a, c - r), np.searchsorted(a, c + r, "right")) for r in REACHES] for a, c in zip(arrays, centres.T, strict=True)], np.uint16)
+
+    def collisions(q: int, reach: int) -> np.ndarray:
+        low, high = bounds[:, reach, :, q].T[:, :, None]
+        # Places under the window wrap round to large numbers, so one comparison tells both ends.
+        return np.add.reduce(places - low < high - low, axis=0, dtype=np.uint8)
+
     for q, query in enumerate(queries):
-        for reach, width in enumerate(REACHES):
-            low, high = bounds[:, reach, :, q].astype(np.uint16).T[:, :, None]
-            counts = np.add.reduce(places - low < high - low, axis=0, dtype=np.uint8)
-            hits = np.flatnonzero(counts >= NEAR * DIRECTIONS)
-            if len(hits) < k:
-                continue
-            scores = inner_products(vectors, hits, query)
+        counts = collisions(q, FIRST)
+        hits = np.flatnonzero(counts >= np.partition(counts, -min(n, FEW * k))[-min(n, FEW * k)])
+        scores = inner_products(vectors, hits, query)
+        if len(hits) < n:
             # Both have length 1 in the space of the projections, so the inner product gives the distance.
-            distance = 2 - 2 * np.partition(scores, -k)[-k] / (lengths[q] * longest)
-            if distance <= (CERTAIN * width) ** 2:
-                break
-        else:
-            hits = np.arange(n)
-            scores = inner_products(vectors, hits, query)
+            distance = np.sqrt(max(0.0, 2 - 2 * np.partition(scores, -k)[-k] / (lengths[q] * longest)))
+            reach = min(np.searchsorted(REACHES, distance), len(REACHES) - 1)
+            chance = erf(REACHES[reach] / max(distance, 1e-6) / sqrt(2))
+            threshold = DIRECTIONS * chance - RARE * sqrt(DIRECTIONS * chance * (1 - chance))
+            more = np.setdiff1d(np.flatnonzero(collisions(q, reach) >= threshold), hits, assume_unique=True)
+            hits, scores = np.append(hits, more), np.append(scores, inner_products(vectors, more, query))
         yield hits, scores
 
 
@@ -90,33 +90,27 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     Both frames have vec_id and embedding; a query never finds its own vec_id.
     Equal scores go to the smaller vec_id; with fewer candidates than ``k`` all are
     returned.  Vectors that are null, zero or hold a null or non-finite component
-    take no part; rows that repeat a vec_id count once.
+    take no part; rows that repeat a vec_id count once.  A query meets only vectors
+    with as many components as it has.
     """
-    spark = vectors.sparkSession
-    ship_package(spark)
     clean = [
-        f.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(usable(F.col("embedding"))).where("vec_id is not null").dropDuplicates(["vec_id"])
+        f.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where(usable(F.col("vector"))).where("vec_id is not null")
+        .groupBy("vec_id").agg(F.min("vector").alias("vector"))
         for f in (vectors, queries)
     ]
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
-    n, longest = clean[0].agg(F.count(F.lit(1)), F.max(length)).first()
-    blocks, rounds = 1 + (n or 0) // BLOCK, 1 + clean[1].count() // QUERIES
-    own, meets = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), F.pmod(F.xxhash64("vec_id"), F.lit(rounds))
-    dealt = clean[0].select(own.alias("block"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(rounds - 1).cast("bigint"))).alias("round"), "vec_id", "embedding")
-    asked = clean[1].select(F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))).alias("block"), meets.alias("round"), "vec_id", "embedding")
-
-    def nearest(data: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        if len(data) and len(asking):
-            data = data.sort_values("vec_id")
-            ids, x, q = data.vec_id.to_numpy(), np.stack(data.embedding), np.stack(asking.embedding)
-            for query, (hits, scores) in zip(asking.vec_id, collide(x, q, longest, k + 1), strict=True):
-                other = ids[hits] != query
-                hits, scores = hits[other], scores[other]
-                best = np.lexsort((ids[hits], -scores))[:k]
-                rows.append(pd.DataFrame({"query_id": query, "vec_id": ids[hits][best], "score": scores[best]}))
-        return pd.concat(rows) if rows else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    found = dealt.groupBy("block", "round").cogroup(asked.groupBy("block", "round")).applyInPandas(nearest, "query_id bigint, vec_id bigint, score double")
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    longest = clean[0].agg(F.max(length)).first()[0] or 1.0
+
+    def nearest(asking: pa.Table, data: pa.Table) -> pa.Table:
+        data, found = data.sort_by("vec_id"), []
+        ids = data["vec_id"].to_numpy()
+        for query, (hits, scores) in zip(asking["vec_id"].to_pylist(), collide(matrix(data["vector"]), matrix(asking["vector"]), longest, k + 1), strict=True):
+            other = ids[hits] != query
+            hits, scores = hits[other], scores[other]
+            best = np.lexsort((ids[hits], -scores))[:k]
+            found.append((np.full(len(best), query), ids[hits][best], scores[best]))
+        return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
+
+    found = compare_blocks(*clean, nearest, "query_id bigint, vec_id bigint, score double")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

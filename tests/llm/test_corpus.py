@@ -134,6 +134,8 @@ def test_neighbours_against_all_inner_products(spark):
     few = neighbours.search(frame.where("vec_id < 5"), frame.where("vec_id = 0")).collect()
     assert sorted(r["rank"] for r in few) == [1, 2, 3, 4]
     assert neighbours.search(frame.where("false"), frame.where("false")).count() == 0
+    short = spark.createDataFrame([(7000, [1.0]), (7001, [2.0]), (7002, [])], frame.schema)
+    assert [(r.query_id, r.vec_id, r.score) for r in neighbours.search(frame.union(short), short.limit(1)).collect()] == [(7000, 7001, 2.0)]
 
 
 @pytest.mark.parametrize("distance", [0.15, 0.25, 0.5])
