@@ -75,3 +75,25 @@ def table_search(listing: DataFrame, q: str = "", min_score: float = 0.0) -> Dat
     if q:
         cond = cond & cells.contains(q.lower())
     return listing.where(cond).select("movie_id", "title", "score_text")
+
+
+def film_pages(films: DataFrame, comments: DataFrame, posters: DataFrame, keywords: DataFrame, similar: DataFrame) -> DataFrame:
+    """One document per film: its facts, poster, number of comments by stars, keywords and similar films.
+
+    Every side is reduced to one row per film before it is joined; lists are in order of
+    ``position``, and empty where a film has none."""
+    stars = F.array(*[F.count_if(F.coalesce(F.col("rating_stars") == n, F.lit(False))) for n in range(6)])
+    counts = comments.where("movie_id is not null").groupBy("movie_id").agg(F.count(F.lit(1)).alias("comments"), stars.alias("stars"))
+
+    def listed(table: DataFrame, column: str, name: str) -> DataFrame:
+        ordered = F.array_sort(F.collect_list(F.struct("position", column)))
+        return table.groupBy("movie_id").agg(F.transform(ordered, lambda x: x[column]).alias(name))
+
+    pages = films.join(posters.withColumnRenamed("path", "poster"), "movie_id", "left").join(counts, "movie_id", "left") \
+        .join(listed(keywords, "term", "keywords"), "movie_id", "left").join(listed(similar, "similar_id", "similar"), "movie_id", "left")
+    nothing = F.array().cast("array<string>")
+    return pages.select(
+        "movie_id", F.col("title_cn").alias("title"), "rank", "score", "votes", "year", "genres", "summary", "poster",
+        F.coalesce("comments", F.lit(0).cast("bigint")).alias("comments"), F.coalesce("stars", F.array_repeat(F.lit(0).cast("bigint"), 6)).alias("stars"),
+        F.coalesce("keywords", nothing).alias("keywords"), F.coalesce("similar", nothing).alias("similar"),
+    )

@@ -18,7 +18,7 @@ from reelcat.functions.numbers import parse_comment_time
 from reelcat.functions.text import normalize_text as normalize_expr
 from reelcat import schemas
 from reelcat.operators import (
-    assets, catalog, clean, comments as comment_ops, extract, frontier, people, quality, rankings, recommendations, sentiment, stats, storage,
+    activity, assets, catalog, clean, comments as comment_ops, extract, frontier, people, quality, rankings, recommendations, sentiment, stats, storage,
 )
 from reelcat.plans import refresh, whole_jobs
 from reelcat.streaming import comment_table, film_table
@@ -273,6 +273,21 @@ def person_profiles(spark: SparkSession, root: str) -> DataFrame:
     return people.person_profiles(_films(spark, root, ["directors", "writers", "actors", "year", "score"]))
 
 
+def collaboration_circles(spark: SparkSession, root: str) -> DataFrame:
+    """Who worked with whom: everyone's circle of film people, its hub, and the steps from there."""
+    return people.collaboration_circles(_films(spark, root, ["directors", "writers", "actors"]))
+
+
+def comment_surges(spark: SparkSession, root: str) -> DataFrame:
+    """Comments per film and day, and whether they are far more than usual, as in rating campaigns."""
+    return activity.comment_surges(_comments(spark, root))
+
+
+def reviewer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether commenters come back: activity by month since each user's first comment."""
+    return activity.reviewer_cohorts(_comments(spark, root))
+
+
 # --- quality, catalogue and search ------------------------------------------
 
 def field_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -600,6 +615,24 @@ def sentiment_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return sentiment.cross_validate(read_table(spark, root, "sentiment_train"))
 
 
+PAGE_COLUMNS = ["title_cn", "rank", "score", "votes", "year", "genres", "summary", "poster_url", "poster_path"]
+
+
+def film_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Publish one JSON document per film with all that its page shows; returns the documents."""
+    films = write_snapshot(_films(spark, root, PAGE_COLUMNS), new_table_path(spark, "page_films"))
+    comments = write_snapshot(_comments(spark, root).drop("comment_time"), new_table_path(spark, "page_comments"))
+    terms = sentiment.count_terms(comments.where("movie_id is not null"), read_table(spark, root, "stop_words"), "movie_id")
+    likes = write_snapshot(recommendations.film_likes(comments, films), new_table_path(spark, "film_likes"))
+    pages = catalog.film_pages(
+        films, comments, assets.resolve_posters(films, read_table(spark, root, "poster_files")),
+        sentiment.film_keywords(write_snapshot(terms, new_table_path(spark, "film_terms"))), recommendations.similar_films(likes, films),
+    )
+    path = new_table_path(spark, "film_pages")
+    files.export_json(pages, path)
+    return files.read_json(spark, path, pages.schema)
+
+
 # --- whole jobs -----------------------------------------------------------------
 
 

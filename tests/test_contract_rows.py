@@ -15,7 +15,7 @@ from reelcat.plans import jobs, whole_jobs
 from reelcat.sources import pages as html_pages
 from reelcat.sources.tables import read_table
 
-HOST = "https://movie.douban.com"
+HOST = "https://films.example"
 
 
 def captured(spark, rows):
