@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reelcat.llm.components import smallest_reachable
+from reelcat.operators.graphs import smallest_reachable
 from reelcat.llm.texts import map_texts, texts
 
 SEGMENT = 3

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from reelcat.llm import components, line_runs, repeated_text, simhash
+from reelcat.llm import line_runs, repeated_text, simhash
 from reelcat.llm.suffix_array import suffix_array
 
 ODD = [(3, None), (1, ""), (2, " \n\t"), (7, "same words here again"), (8, "same words here again"), (8, "same words here again"), (9, "é" * 5000)]
@@ -96,11 +96,6 @@ def test_keep_one_leaves_other_documents_alone(documents):
     assert sorted((r.doc_id or 0, r.text, r.score) for r in kept.collect()) == [(0, "a b c d", "x"), (4, "a b c d", "x"), (6, "quite another text", "x")]
 
 
-def test_components_of_a_long_path(spark):
-    links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100)], "a bigint, b bigint")
-    assert {(r.node, r.root) for r in components.smallest_reachable(links).collect()} == {(i, 0) for i in range(1, 61)} | {(101, 100)}
-
-
 def plain_lines(rows, run):
     seen, kept = {}, {}
     for doc_id, text in sorted(rows, key=lambda r: r[0]):
