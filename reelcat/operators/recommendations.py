@@ -1,4 +1,4 @@
-"""Films liked by the same users.
+"""Films liked by the same users, and films that a user would rate highly.
 
 How many users like both of two films is counted exactly, whatever the number of
 films a user likes.  Films are numbered and cut into blocks, and a user's likes
@@ -23,16 +23,22 @@ from reelcat.session import new_table_path, ship_package
 from reelcat.sources.tables import write_snapshot
 
 LIKED_STARS = (4, 5)
+# Ratings without effect that are added to those of a film and of a user.
+DAMPING = (5, 10)
 # Films of a block; a table of counts has the square of that.
 BLOCK = 1_024
 
 
-def film_likes(comments: DataFrame, films: DataFrame) -> DataFrame:
-    """(user_name, movie_id) of every film that a user likes: rated 4 or 5 stars in the
-    user's latest rated comment on it.  Comments on unknown films don't count."""
+def film_ratings(comments: DataFrame, films: DataFrame) -> DataFrame:
+    """(id, user_name, movie_id, stars): each user's latest rated comment on a film.
+    Comments on unknown films don't count."""
     rated = comments.where("rating_stars > 0 and user_name is not null").join(films.select("movie_id"), "movie_id", "left_semi")
-    latest = rated.groupBy("user_name", "movie_id").agg(F.max_by("rating_stars", "id").alias("stars"))
-    return latest.where(F.col("stars").isin(*LIKED_STARS)).select("user_name", "movie_id")
+    return rated.groupBy("user_name", "movie_id").agg(F.max("id").alias("id"), F.max_by("rating_stars", "id").alias("stars")).select("id", "user_name", "movie_id", "stars")
+
+
+def film_likes(comments: DataFrame, films: DataFrame) -> DataFrame:
+    """(user_name, movie_id) of every film that a user rates 4 or 5 stars."""
+    return film_ratings(comments, films).where(F.col("stars").isin(*LIKED_STARS)).select("user_name", "movie_id")
 
 
 def crossed(left: pa.ListArray, right: pa.ListArray, size: int) -> Iterator[np.ndarray]:
@@ -108,3 +114,44 @@ def similar_films(likes: DataFrame, films: DataFrame, k: int = 10, least: int =
     best = found.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
     titles = films.select(F.col("movie_id").alias("similar_id"), F.col("title_cn").alias("title"))
     return best.join(titles, "similar_id", "left").select("movie_id", "position", "similar_id", "title", "shared", "similarity")
+
+
+def tastes(ratings: DataFrame) -> tuple[float | None, DataFrame, DataFrame]:
+    """The mean of all ratings, how far each film (movie_id, film_effect) lies above it, and how
+    far each user (user_name, user_effect) lies above the films they rate.
+
+    Effects are drawn towards 0 as if ``DAMPING`` more ratings had no effect, so that a few
+    ratings say little."""
+    mean = ratings.agg(F.avg("stars")).first()[0]
+    damped = lambda rest, damping: F.sum(rest) / (F.count(F.lit(1)) + damping)
+    films = ratings.groupBy("movie_id").agg(damped(F.col("stars") - F.lit(mean), DAMPING[0]).alias("film_effect"))
+    rest = ratings.join(films, "movie_id").select("user_name", (F.col("stars") - F.lit(mean) - F.col("film_effect")).alias("rest"))
+    return mean, films, rest.groupBy("user_name").agg(damped(F.col("rest"), DAMPING[1]).alias("user_effect"))
+
+
+def predict(known: DataFrame, asked: DataFrame) -> DataFrame:
+    """The stars that the users of ``asked`` would give, learned from ``known``; no rows if that is empty."""
+    mean, films, users = tastes(known)
+    if mean is None:
+        return asked.limit(0).withColumn("predicted", F.lit(0.0))
+    effect = lambda name: F.coalesce(name, F.lit(0.0))
+    stars = F.greatest(F.least(F.lit(mean) + effect("film_effect") + effect("user_effect"), F.lit(5.0)), F.lit(1.0))
+    return asked.join(films, "movie_id", "left").join(users, "user_name", "left").select("id", "user_name", "movie_id", "stars", stars.alias("predicted"))
+
+
+def recommend(ratings: DataFrame, films: DataFrame, k: int = 10) -> DataFrame:
+    """(user_name, position, movie_id, predicted): the ``k`` films predicted highest that a user has not rated.
+
+    A user's taste moves all films alike, so films are ranked once.  Of the first k + n films
+    a user with n ratings has not rated k at least, so that many are looked at for each user."""
+    mean, film_effects, users = tastes(ratings)
+    if mean is None:
+        return ratings.limit(0).select("user_name", F.lit(0).alias("position"), "movie_id", F.lit(0.0).alias("predicted"))
+    effects = films.select("movie_id").join(film_effects, "movie_id", "left").select("movie_id", F.coalesce("film_effect", F.lit(0.0)).alias("film_effect"))
+    ranked = number_rows(effects, [F.desc("film_effect"), F.col("movie_id")], "place")
+    seen = ratings.join(ranked, "movie_id").select("user_name", "place")
+    reach = ratings.groupBy("user_name").agg((F.count(F.lit(1)) + k).alias("reach"))
+    offered = reach.select("user_name", F.explode(F.sequence(F.lit(1).cast("bigint"), "reach")).alias("place")).join(seen, ["user_name", "place"], "left_anti")
+    first = offered.join(ranked, "place").withColumn("position", F.row_number().over(Window.partitionBy("user_name").orderBy("place"))).where(F.col("position") <= k)
+    stars = F.greatest(F.least(F.lit(mean) + F.col("film_effect") + F.col("user_effect"), F.lit(5.0)), F.lit(1.0))
+    return first.join(users, "user_name").select("user_name", "position", "movie_id", stars.alias("predicted"))

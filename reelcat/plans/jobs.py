@@ -24,7 +24,7 @@ from reelcat.plans import refresh, whole_jobs
 from reelcat.streaming import comment_table, film_table
 from reelcat.sources import files
 from reelcat.session import new_table_path
-from reelcat.sources.tables import read_table, require_rows, table_path, write_snapshot
+from reelcat.sources.tables import own_folder, read_table, require_rows, table_path, write_snapshot
 
 
 # Cleaned film columns that groups of jobs read; the cleaning reads and
@@ -615,6 +615,16 @@ def sentiment_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return sentiment.cross_validate(read_table(spark, root, "sentiment_train"))
 
 
+def rating_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Predict held-out star ratings from all others; then learn from all ratings and
+    write the ten films recommended to every user."""
+    films = write_snapshot(_films(spark, root, ["title_cn"]), new_table_path(spark, "film_titles"))
+    ratings = write_snapshot(recommendations.film_ratings(_comments(spark, root), films), new_table_path(spark, "film_ratings"))
+    write_snapshot(recommendations.recommend(ratings, films), new_table_path(spark, "recommended_films"))
+    held_out = F.col("id") % 5 == 0
+    return recommendations.predict(ratings.where(~held_out), ratings.where(held_out))
+
+
 PAGE_COLUMNS = ["title_cn", "rank", "score", "votes", "year", "genres", "summary", "poster_url", "poster_path"]
 
 
@@ -664,7 +674,7 @@ def ingest_captured_pages(spark: SparkSession, root: str) -> DataFrame:
 def stream_film_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the crawl items into a new keyed film table and return the
     table once every item that has arrived is merged."""
-    run = new_table_path(spark, "stream_films")
+    run = own_folder(new_table_path(spark, "stream_films"))
     query = film_table.start_film_upsert(spark, table_path(root, "crawl_items"), f"{run}/table", f"{run}/checkpoint")
     query.awaitTermination()
     return film_table.read_films(spark, f"{run}/table")
@@ -673,7 +683,7 @@ def stream_film_upsert(spark: SparkSession, root: str) -> DataFrame:
 def stream_comment_store(spark: SparkSession, root: str) -> DataFrame:
     """Stream the crawl items into a new comment table and return its rows
     once every item that has arrived is appended."""
-    run = new_table_path(spark, "stream_comments")
+    run = own_folder(new_table_path(spark, "stream_comments"))
     query = comment_table.start_comment_store(
         spark, table_path(root, "crawl_items"), f"{run}/table", f"{run}/checkpoint"
     )

@@ -7,6 +7,9 @@ that drifted in type fails loudly instead of silently changing results.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcat.schemas import TABLES
@@ -50,6 +53,20 @@ def write_snapshot(df: DataFrame, path: str, partitions: int | None = None, by:
 _WRITTEN: set[str] = set()
 
 
+def own_folder(path: str) -> str:
+    """Note a new folder that a stream of this process writes to, so that it can be removed like a snapshot."""
+    _WRITTEN.add(path)
+    return path
+
+
+@contextmanager
+def recorded() -> Iterator[list[str]]:
+    """A list that has, after the ``with`` block, the snapshots and folders that were written in it and still exist."""
+    before, found = set(_WRITTEN), []
+    yield found
+    found += sorted(_WRITTEN - before)
+
+
 def remove_snapshot(spark: SparkSession, path: str) -> None:
     """Remove a snapshot that ``write_snapshot`` wrote in this process; any other path is left alone."""
     if path in _WRITTEN:

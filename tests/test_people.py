@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from reelcat.operators import people
+from reelcat.operators import graphs, people
 
 SCHEMA = "movie_id string, directors array<string>, writers array<string>, actors array<string>"
 
@@ -41,3 +41,8 @@ def test_circles_of_a_random_catalogue_and_of_a_long_chain(spark):
 
 def test_no_films_have_no_circles(spark):
     assert people.collaboration_circles(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_components_of_a_long_path(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100)], "a bigint, b bigint")
+    assert {(r.node, r.root) for r in graphs.smallest_reachable(links).collect()} == {(i, 0) for i in range(1, 61)} | {(101, 100)}

@@ -48,3 +48,27 @@ def test_likes_follow_the_latest_rating(spark):
 def test_no_likes_give_no_films(spark):
     films = spark.createDataFrame([], "movie_id string, title_cn string")
     assert recommendations.similar_films(spark.createDataFrame([], "user_name string, movie_id string"), films).collect() == []
+
+
+def test_predictions_follow_films_and_reach_every_user(spark):
+    """Stars depend on the film alone here."""
+    rng = random.Random(2)
+    stars = {f"f{i:02}": 1 + i % 5 for i in range(30)}
+    rated = {(f"u{rng.randint(0, 80)}", f"f{rng.randint(0, 27):02}") for _ in range(1_500)} | {("all", f) for f in stars} | {("new", "f29")}
+    rows = [(i, u, f, stars[f]) for i, (u, f) in enumerate(sorted(rated))]
+    ratings = spark.createDataFrame(rows, "id bigint, user_name string, movie_id string, stars int")
+    films = spark.createDataFrame([(f,) for f in [*stars, "g1", "g2"]], "movie_id string")
+    known, asked = ratings.where("id % 5 != 0"), ratings.where("id % 5 = 0")
+    found = recommendations.predict(known, asked).collect()
+    assert len(found) == asked.count() and all(1 <= r.predicted <= 5 for r in found)
+    assert sum((r.stars - r.predicted) ** 2 for r in found) / len(found) < 0.3
+    assert recommendations.predict(known.limit(0), asked).collect() == []
+
+    offers = {}
+    for r in recommendations.recommend(ratings, films).collect():
+        offers.setdefault(r.user_name, {})[r.position] = r.movie_id
+    assert offers.keys() == {u for u, _ in rated} and set(offers["all"].values()) == {"g1", "g2"}
+    for user, offered in offers.items():
+        free = 32 - sum(u == user for u, _ in rated)
+        assert sorted(offered) == list(range(1, min(10, free) + 1)) and not {(user, f) for f in offered.values()} & rated
+    assert min(stars[f] for f in offers["new"].values()) >= 4
