@@ -32,7 +32,7 @@ from reelcat.session import ship_package
 
 ANCHOR = 40
 CROWDED = 5_000
-SORTED_BYTES = 4_000_000
+SORTED_BYTES = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 PLACE_BITS = np.uint64(30)
 COUNTS = "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
