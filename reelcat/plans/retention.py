@@ -46,11 +46,13 @@ def store_retention(spark: SparkSession, root: str) -> DataFrame:
     with the rows and the versions that can still be read."""
     found = []
     for name, (build, folder) in TABLES.items():
-        with recorded() as written:
+        with recorded() as older:
             build(spark, root)
+        with recorded() as newer:
             current = build(spark, root)
-        left = remove_unneeded(spark, written, current)
+        # A table without any file, such as a stream that no film item reached, keeps the folders of its last build.
+        left = remove_unneeded(spark, older + newer if current.inputFiles() else older, current) or newer
         versions = [path for path in left if path.rsplit("/", 2)[-2] == folder]
-        # A table without rows may have no file; its newest version is then an empty one.
+        # A refresh without any item writes no version; the table is then an empty one.
         found.append((name, current.count(), max(len(versions), 1)))
     return spark.createDataFrame(found, "stored_table string, rows bigint, versions bigint")
