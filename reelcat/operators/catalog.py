@@ -44,8 +44,11 @@ def catalog_listing(films: DataFrame) -> DataFrame:
 
 def faceted_search(films: DataFrame, q: str | None = None, genre: str | None = None,
                    min_score: float | None = None, decade: str | None = None) -> DataFrame:
-    """Films passing every given filter: case-insensitive text in either title
-    or any genre, an exact genre, a minimum score (NULL as 0) and a decade."""
+    """Films passing every given filter: text in either title or any genre, one of
+    the genres, a minimum score (NULL as 0) and a decade.
+
+    Letter case and white space around the filters make no difference."""
+    q, genre, decade = [(text or "").strip() for text in (q, genre, decade)]
     cond = F.lit(True)
     if q:
         needle = F.lit(q.lower())
@@ -55,7 +58,7 @@ def faceted_search(films: DataFrame, q: str | None = None, genre: str | None = N
         in_genres = F.exists(F.coalesce("genres", F.array()), lambda g: F.lower(g).contains(needle))
         cond = cond & (in_titles | in_genres)
     if genre:
-        cond = cond & F.coalesce(F.array_contains("genres", genre), F.lit(False))
+        cond = cond & F.exists(F.coalesce("genres", F.array()), lambda g: F.lower(g) == genre.lower())
     if min_score is not None:
         cond = cond & (F.coalesce("score", F.lit(0.0)) >= min_score)
     if decade:

@@ -1,10 +1,10 @@
--- Catalogue search with the example filters: '之' in either title or any
--- genre (any case), the genre 剧情, a score of at least 8.0 (NULL as 0) and
--- films of the 1990s.
+-- Catalogue search with the example filters: 'l' in either title or any
+-- genre (any case), the genre 音乐, a score of at least 8.0 (NULL as 0) and
+-- films of the 1940s.
 SELECT movie_id, title_cn, score, year FROM {clean_movies}
-WHERE (contains(lower(coalesce(title_cn, '')), '之') OR contains(lower(coalesce(title_foreign, '')), '之')
-       OR coalesce(len(list_filter(genres, lambda g: contains(lower(g), '之'))) > 0, false))
-  AND coalesce(list_contains(genres, '剧情'), false)
+WHERE (contains(lower(coalesce(title_cn, '')), 'l') OR contains(lower(coalesce(title_foreign, '')), 'l')
+       OR coalesce(len(list_filter(genres, lambda g: contains(lower(g), 'l'))) > 0, false))
+  AND coalesce(len(list_filter(genres, lambda g: lower(g) = '音乐')) > 0, false)
   AND coalesce(score, 0) >= 8.0
   AND year IS NOT NULL AND year <> 0
-  AND CAST(CAST(floor(year / 10) * 10 AS BIGINT) AS VARCHAR) || 's' = '1990s'
+  AND CAST(CAST(floor(year / 10) * 10 AS BIGINT) AS VARCHAR) || 's' = '1940s'

@@ -314,9 +314,9 @@ def catalog_listing(spark: SparkSession, root: str) -> DataFrame:
     return catalog.catalog_listing(_films(spark, root, CATALOG_COLUMNS))
 
 
-# Example filters of the catalogue search: titles or genres containing 之,
-# the drama genre, a score of at least 8.0, films of the 1990s.
-SEARCH_Q, SEARCH_GENRE, SEARCH_MIN_SCORE, SEARCH_DECADE = "之", "剧情", 8.0, "1990s"
+# Example filters of the catalogue search: titles or genres containing l,
+# the music genre, a score of at least 8.0, films of the 1940s.
+SEARCH_Q, SEARCH_GENRE, SEARCH_MIN_SCORE, SEARCH_DECADE = "l", "音乐", 8.0, "1940s"
 
 
 def faceted_search(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ FILM_RECORDS = _struct(
 )
 
 # The eight text columns that older film tables lack.
-LATE_FILM_COLUMNS = ["imdb_url", "imdb_id", "summary", "writers", "country", "language", "poster_url", "poster_path"]
+LATE_FILM_COLUMNS = ["imdb_url", "directors", "writers", "actors", "country", "language", "poster_url", "poster_path"]
 
 CLEAN_MOVIES = _struct(
     ("movie_id", S), ("rank", I), ("title_cn", S), ("title_foreign", S), ("score", D), ("votes", L),

@@ -122,7 +122,7 @@ def test_faceted_search_filters_combine_with_and(spark):
         return sorted(r["movie_id"] for r in df.collect())
 
     assert ids(catalog.faceted_search(films, q="之")) == ["1", "3", "4"]
-    assert ids(catalog.faceted_search(films, q="LION")) == ["2"]
+    assert ids(catalog.faceted_search(films, q=" LION ", genre=" ", decade="")) == ["2"]
     assert ids(catalog.faceted_search(films, genre="剧情")) == ["1", "4"]
     assert ids(catalog.faceted_search(films, min_score=8.0)) == ["1", "2", "5"]
     assert ids(catalog.faceted_search(films, decade="1990s")) == ["1", "2", "3"]
