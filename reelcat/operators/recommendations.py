@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcat.functions.ordering import number_rows
@@ -23,8 +23,8 @@ from reelcat.session import new_table_path, ship_package
 from reelcat.sources.tables import write_snapshot
 
 LIKED_STARS = (4, 5)
-# Ratings without effect that are added to those of a film and of a user.
-DAMPING = (5, 10)
+# Ratings without effect that are added when the strength of effects is measured.
+DOUBT = 50
 # Films of a block; a table of counts has the square of that.
 BLOCK = 1_024
 
@@ -116,42 +116,86 @@ def similar_films(likes: DataFrame, films: DataFrame, k: int = 10, least: int =
     return best.join(titles, "similar_id", "left").select("movie_id", "position", "similar_id", "title", "shared", "similarity")
 
 
-def tastes(ratings: DataFrame) -> tuple[float | None, DataFrame, DataFrame]:
-    """The mean of all ratings, how far each film (movie_id, film_effect) lies above it, and how
-    far each user (user_name, user_effect) lies above the films they rate.
+def film_kinds(films: DataFrame) -> DataFrame:
+    """(movie_id, kind): the first genre of every film, '' where it has none."""
+    return films.select("movie_id", F.coalesce(F.get("genres", F.lit(0)), F.lit("")).alias("kind"))
 
-    Effects are drawn towards 0 as if ``DAMPING`` more ratings had no effect, so that a few
-    ratings say little."""
+
+def _split_off(rated: DataFrame, keys: list[str], name: str) -> tuple[DataFrame, DataFrame]:
+    """How far the ``rest`` of each group lies above 0, and ``rated`` with that taken from its rest.
+
+    Small groups are drawn towards 0 as if they had more ratings without effect.  How many
+    follows from the ratings: the less two ratings of one group have in common, the more.
+    Where they have nothing in common, no group has an effect."""
+    groups = rated.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("rest").alias("total"), F.sum(F.col("rest") * F.col("rest")).alias("squares"))
+    groups = write_snapshot(groups, new_table_path(rated.sparkSession, f"rating_{name}"))
+    common = F.sum((F.col("total") * F.col("total") - F.col("squares")) / F.col("n")) / (F.sum(F.col("n") - 1) + DOUBT)
+    common, spread = groups.agg(common, F.sum("squares") / F.sum("n")).first()
+    effect = F.col("total") / (F.col("n") + max(spread - common, 0.0) / common) if common and common > 0 else F.lit(0.0)
+    effects = groups.select(*keys, effect.alias(name))
+    return effects, rated.join(effects, keys).withColumn("rest", F.col("rest") - F.col(name)).drop(name)
+
+
+def tastes(ratings: DataFrame, kinds: DataFrame) -> tuple[float, DataFrame, DataFrame, DataFrame] | None:
+    """The mean of all ratings, how far each film (movie_id, film_effect) lies above it, how far
+    each user (user_name, user_effect) lies above the films they rate, and how far each of a user's
+    kinds of film (user_name, kind, taste) lies above that.  None if there are no ratings."""
     mean = ratings.agg(F.avg("stars")).first()[0]
-    damped = lambda rest, damping: F.sum(rest) / (F.count(F.lit(1)) + damping)
-    films = ratings.groupBy("movie_id").agg(damped(F.col("stars") - F.lit(mean), DAMPING[0]).alias("film_effect"))
-    rest = ratings.join(films, "movie_id").select("user_name", (F.col("stars") - F.lit(mean) - F.col("film_effect")).alias("rest"))
-    return mean, films, rest.groupBy("user_name").agg(damped(F.col("rest"), DAMPING[1]).alias("user_effect"))
+    if mean is None:
+        return None
+    rated = ratings.join(kinds, "movie_id").select("user_name", "movie_id", "kind", (F.col("stars") - F.lit(mean)).alias("rest"))
+    films, rated = _split_off(rated, ["movie_id"], "film_effect")
+    users, rated = _split_off(rated, ["user_name"], "user_effect")
+    return mean, films, users, _split_off(rated, ["user_name", "kind"], "taste")[0]
+
 
+def _expected(mean: float) -> Column:
+    """The stars that follow from all effects; unknown films, users and tastes have none."""
+    return F.lit(mean) + sum((F.coalesce(c, F.lit(0.0)) for c in ("film_effect", "user_effect", "taste")), F.lit(0.0))
 
-def predict(known: DataFrame, asked: DataFrame) -> DataFrame:
+
+def _in_range(stars: Column) -> Column:
+    return F.greatest(F.least(stars, F.lit(5.0)), F.lit(1.0))
+
+
+def predict(known: DataFrame, asked: DataFrame, kinds: DataFrame) -> DataFrame:
     """The stars that the users of ``asked`` would give, learned from ``known``; no rows if that is empty."""
-    mean, films, users = tastes(known)
-    if mean is None:
-        return asked.limit(0).withColumn("predicted", F.lit(0.0))
-    effect = lambda name: F.coalesce(name, F.lit(0.0))
-    stars = F.greatest(F.least(F.lit(mean) + effect("film_effect") + effect("user_effect"), F.lit(5.0)), F.lit(1.0))
-    return asked.join(films, "movie_id", "left").join(users, "user_name", "left").select("id", "user_name", "movie_id", "stars", stars.alias("predicted"))
+    learned = tastes(known, kinds)
+    if learned is None:
+        return asked.limit(0).select("id", "user_name", "movie_id", "stars", F.lit(0.0).alias("predicted"))
+    mean, films, users, taste = learned
+    found = asked.join(kinds, "movie_id", "left").join(films, "movie_id", "left").join(users, "user_name", "left").join(taste, ["user_name", "kind"], "left")
+    return found.select("id", "user_name", "movie_id", "stars", _in_range(_expected(mean)).alias("predicted"))
 
 
-def recommend(ratings: DataFrame, films: DataFrame, k: int = 10) -> DataFrame:
+def recommend(ratings: DataFrame, kinds: DataFrame, k: int = 10) -> DataFrame:
     """(user_name, position, movie_id, predicted): the ``k`` films predicted highest that a user has not rated.
 
-    A user's taste moves all films alike, so films are ranked once.  Of the first k + n films
-    a user with n ratings has not rated k at least, so that many are looked at for each user."""
-    mean, film_effects, users = tastes(ratings)
-    if mean is None:
+    Films of one kind have the same order for everyone, so they are ranked once.  Of a kind
+    that a user rated n films of, the first k + n are looked at.  All other kinds are equal to
+    the user, and only the first k films of a kind, its leaders, can matter there; with r kinds
+    rated, k others are among the first k * (r + 1) leaders of all kinds."""
+    learned = tastes(ratings, kinds)
+    if learned is None:
         return ratings.limit(0).select("user_name", F.lit(0).alias("position"), "movie_id", F.lit(0.0).alias("predicted"))
-    effects = films.select("movie_id").join(film_effects, "movie_id", "left").select("movie_id", F.coalesce("film_effect", F.lit(0.0)).alias("film_effect"))
-    ranked = number_rows(effects, [F.desc("film_effect"), F.col("movie_id")], "place")
-    seen = ratings.join(ranked, "movie_id").select("user_name", "place")
-    reach = ratings.groupBy("user_name").agg((F.count(F.lit(1)) + k).alias("reach"))
-    offered = reach.select("user_name", F.explode(F.sequence(F.lit(1).cast("bigint"), "reach")).alias("place")).join(seen, ["user_name", "place"], "left_anti")
-    first = offered.join(ranked, "place").withColumn("position", F.row_number().over(Window.partitionBy("user_name").orderBy("place"))).where(F.col("position") <= k)
-    stars = F.greatest(F.least(F.lit(mean) + F.col("film_effect") + F.col("user_effect"), F.lit(5.0)), F.lit(1.0))
-    return first.join(users, "user_name").select("user_name", "position", "movie_id", stars.alias("predicted"))
+    mean, film_effects, users, taste = learned
+    effects = kinds.join(film_effects, "movie_id", "left").select("movie_id", "kind", F.coalesce("film_effect", F.lit(0.0)).alias("film_effect"))
+    order = [F.desc("film_effect"), F.col("movie_id")]
+    placed = number_rows(effects, [F.col("kind"), *order], "place")
+    firsts = placed.groupBy("kind").agg(F.min("place").alias("first"))
+    ranked = placed.join(firsts, "kind").withColumn("place", F.col("place") - F.col("first") + 1).drop("first")
+    ranked = write_snapshot(ranked, new_table_path(ratings.sparkSession, "ranked_films"))
+    leaders = number_rows(ranked.where(F.col("place") <= k).drop("place"), order, "lead")
+
+    rated = ratings.join(kinds, "movie_id").groupBy("user_name", "kind").agg(F.count(F.lit(1)).alias("n"))
+    upto = lambda n: F.explode(F.sequence(F.lit(1).cast("bigint"), n))
+    known = rated.select("user_name", "kind", upto(F.col("n") + k).alias("place")).join(ranked, ["kind", "place"])
+    reach = rated.groupBy("user_name").agg(((F.count(F.lit(1)) + 1) * k).alias("reach"))
+    new = reach.select("user_name", upto(F.col("reach")).alias("lead")).join(leaders, "lead").join(rated, ["user_name", "kind"], "left_anti")
+
+    columns = ["user_name", "movie_id", "kind", "film_effect"]
+    offered = known.select(columns).union(new.select(columns)).join(ratings, ["user_name", "movie_id"], "left_anti")
+    stars = offered.join(users, "user_name").join(taste, ["user_name", "kind"], "left").withColumn("expected", _expected(mean))
+    best = Window.partitionBy("user_name").orderBy(F.desc("expected"), "movie_id")
+    found = stars.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+    return found.select("user_name", "position", "movie_id", _in_range(F.col("expected")).alias("predicted"))

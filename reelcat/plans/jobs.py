@@ -618,11 +618,11 @@ def sentiment_evaluation(spark: SparkSession, root: str) -> DataFrame:
 def rating_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Predict held-out star ratings from all others; then learn from all ratings and
     write the ten films recommended to every user."""
-    films = write_snapshot(_films(spark, root, ["title_cn"]), new_table_path(spark, "film_titles"))
-    ratings = write_snapshot(recommendations.film_ratings(_comments(spark, root), films), new_table_path(spark, "film_ratings"))
-    write_snapshot(recommendations.recommend(ratings, films), new_table_path(spark, "recommended_films"))
+    kinds = write_snapshot(recommendations.film_kinds(_films(spark, root, ["genres"])), new_table_path(spark, "film_kinds"))
+    ratings = write_snapshot(recommendations.film_ratings(_comments(spark, root), kinds), new_table_path(spark, "film_ratings"))
+    write_snapshot(recommendations.recommend(ratings, kinds), new_table_path(spark, "recommended_films"))
     held_out = F.col("id") % 5 == 0
-    return recommendations.predict(ratings.where(~held_out), ratings.where(held_out))
+    return recommendations.predict(ratings.where(~held_out), ratings.where(held_out), kinds)
 
 
 PAGE_COLUMNS = ["title_cn", "rank", "score", "votes", "year", "genres", "summary", "poster_url", "poster_path"]

@@ -50,25 +50,53 @@ def test_no_likes_give_no_films(spark):
     assert recommendations.similar_films(spark.createDataFrame([], "user_name string, movie_id string"), films).collect() == []
 
 
+def rated_films(spark, rated, stars):
+    rows = [(i, u, f, stars(u, f)) for i, (u, f) in enumerate(sorted(rated))]
+    return spark.createDataFrame(rows, "id bigint, user_name string, movie_id string, stars int")
+
+
 def test_predictions_follow_films_and_reach_every_user(spark):
     """Stars depend on the film alone here."""
     rng = random.Random(2)
     stars = {f"f{i:02}": 1 + i % 5 for i in range(30)}
     rated = {(f"u{rng.randint(0, 80)}", f"f{rng.randint(0, 27):02}") for _ in range(1_500)} | {("all", f) for f in stars} | {("new", "f29")}
-    rows = [(i, u, f, stars[f]) for i, (u, f) in enumerate(sorted(rated))]
-    ratings = spark.createDataFrame(rows, "id bigint, user_name string, movie_id string, stars int")
-    films = spark.createDataFrame([(f,) for f in [*stars, "g1", "g2"]], "movie_id string")
+    ratings = rated_films(spark, rated, lambda _, f: stars[f])
+    kinds = spark.createDataFrame([(f, f"g{f[-1]}") for f in [*stars, "g1", "g2"]], "movie_id string, kind string")
     known, asked = ratings.where("id % 5 != 0"), ratings.where("id % 5 = 0")
-    found = recommendations.predict(known, asked).collect()
+    found = recommendations.predict(known, asked, kinds).collect()
     assert len(found) == asked.count() and all(1 <= r.predicted <= 5 for r in found)
-    assert sum((r.stars - r.predicted) ** 2 for r in found) / len(found) < 0.3
-    assert recommendations.predict(known.limit(0), asked).collect() == []
+    assert sum((r.stars - r.predicted) ** 2 for r in found) / len(found) < 0.1
+    assert recommendations.predict(known.limit(0), asked, kinds).collect() == []
+    assert recommendations.recommend(known.limit(0), kinds).collect() == []
 
     offers = {}
-    for r in recommendations.recommend(ratings, films).collect():
+    for r in recommendations.recommend(ratings, kinds).collect():
         offers.setdefault(r.user_name, {})[r.position] = r.movie_id
     assert offers.keys() == {u for u, _ in rated} and set(offers["all"].values()) == {"g1", "g2"}
     for user, offered in offers.items():
         free = 32 - sum(u == user for u, _ in rated)
         assert sorted(offered) == list(range(1, min(10, free) + 1)) and not {(user, f) for f in offered.values()} & rated
     assert min(stars[f] for f in offers["new"].values()) >= 4
+
+
+def test_tastes_for_kinds_of_film(spark):
+    """Every user likes one of five kinds and dislikes the rest; recommendations are the best of all predictions."""
+    rng = random.Random(5)
+    kind = {f"f{i:03}": f"k{i % 5}" if i % 11 else "" for i in range(120)}
+    rated = {(f"u{rng.randint(0, 39)}", f"f{int(120 * rng.random() ** 1.5):03}") for _ in range(1_600)} | {("one", "f001")}
+    ratings = rated_films(spark, rated, lambda u, f: 5 if kind[f] == f"k{int(u[1:]) % 5 if u != 'one' else 1}" else rng.randint(1, 3))
+    kinds = spark.createDataFrame(sorted(kind.items()), "movie_id string, kind string")
+    found = recommendations.predict(ratings.where("id % 5 != 0"), ratings.where("id % 5 = 0"), kinds).collect()
+    mean = sum(r.stars for r in found) / len(found)
+    assert sum((r.stars - r.predicted) ** 2 for r in found) < 0.6 * sum((r.stars - mean) ** 2 for r in found)
+
+    free = [(0, u, f, 0) for u in {u for u, _ in rated} for f in kind if (u, f) not in rated]
+    asked = spark.createDataFrame(free, "id bigint, user_name string, movie_id string, stars int")
+    best = {}
+    for r in recommendations.predict(ratings, asked, kinds).collect():
+        best.setdefault(r.user_name, []).append(r.predicted)
+    offered = {}
+    for r in recommendations.recommend(ratings, kinds, k=4).orderBy("position").collect():
+        offered.setdefault(r.user_name, []).append(r.predicted)
+    assert offered.keys() == best.keys()
+    assert all(offered[u] == pytest.approx(sorted(best[u], reverse=True)[:4]) for u in best)
