@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import gc
+
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelcat import schemas
 from reelcat.operators import extract, frontier
+from reelcat.sources import pages as html_pages
 
 # Made-up films, people and comments rendered into pages for these tests.
 LIST_PAGE = """<html><body><ol class="grid_view">
@@ -154,3 +159,18 @@ def test_stray_end_tags_are_ignored_quickly():
     rows = html_pages.list_items(1, page)
     assert time.perf_counter() - start < 5
     assert [r["rank_text"] for r in rows if "rank_text" in r] == ["1", "2"]
+
+
+def test_rows_are_passed_on_before_a_whole_batch_is_parsed():
+    """A made-up batch of 1,000 pages, every second of them without rows."""
+    parsed = []
+
+    def parse(page_id, kind, movie_id, html):
+        parsed.append(page_id)
+        return [{"page_id": page_id, "kind": kind}] if page_id % 2 else []
+
+    batch = pa.RecordBatch.from_pylist([{"page_id": i, "kind": "list", "movie_id": None, "html": "x"} for i in range(1_000)])
+    found = html_pages.parsed_batches(iter([batch]), to_arrow_schema(html_pages.PARSED_PAGE), [], parse)
+    first = next(found)
+    assert len(parsed) == html_pages.SLICE_PAGES and first.num_rows == len(parsed) // 2
+    assert [*first["page_id"].to_pylist(), *(i for b in found for i in b["page_id"].to_pylist())] == list(range(1, 1_000, 2))
