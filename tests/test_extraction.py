@@ -174,3 +174,13 @@ def test_rows_are_passed_on_before_a_whole_batch_is_parsed():
     first = next(found)
     assert len(parsed) == html_pages.SLICE_PAGES and first.num_rows == len(parsed) // 2
     assert [*first["page_id"].to_pylist(), *(i for b in found for i in b["page_id"].to_pylist())] == list(range(1, 1_000, 2))
+
+
+def test_a_page_is_freed_as_soon_as_it_is_done():
+    gc.collect()
+    gc.disable()
+    try:
+        html_pages.parse_html("<div><p>text</p><ul><li>open</ul></b>" * 50)
+        assert gc.collect() < 50
+    finally:
+        gc.enable()
