@@ -1,17 +1,15 @@
 """Films liked by the same users, and films that a user would rate highly.
 
 How many users like both of two films is counted exactly, whatever the number of
-films a user likes.  Films are numbered and cut into blocks, and a user's likes
-become one short list for each block.  Each pair of a user's lists is one row, dealt
-out by its pair of blocks and by user, so someone who likes thousands of films is
-spread over many tasks.  A task adds up all pairs of films of two blocks in one table
-of counts and passes on only the sums.
+films a user likes.  Films are dealt into stripes.  A stripe gets the lists of all users
+who like one of its films, counts them against all films, a range of films after the
+other, and passes on only the nearest of each of its films: pairs of films, of which there
+are far more than likes, never leave a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +23,12 @@ from reelcat.sources.tables import write_snapshot
 LIKED_STARS = (4, 5)
 # Ratings without effect that are added when the strength of effects is measured.
 DOUBT = 50
-# Films of a block; a table of counts has the square of that.
-BLOCK = 1_024
+# Films of a stripe at most, and stripes at least, so that few films are spread over tasks too.
+BLOCK, STRIPES = 8_192, 32
+# A range of films has this many times those of a stripe.
+RANGE = 8
+# Cells of a table of counts, and likes that are added up at once.
+CELLS = 1 << 20
 
 
 def film_ratings(comments: DataFrame, films: DataFrame) -> DataFrame:
@@ -41,79 +43,121 @@ def film_likes(comments: DataFrame, films: DataFrame) -> DataFrame:
     return film_ratings(comments, films).where(F.col("stars").isin(*LIKED_STARS)).select("user_name", "movie_id")
 
 
-def crossed(left: pa.ListArray, right: pa.ListArray, size: int) -> Iterator[np.ndarray]:
-    """For two columns of lists, every element of the left list with every one of the right
-    list of its row, as ``left * size + right``, in arrays of some ``size * size`` pairs."""
-    sizes = [side.value_lengths().to_numpy().astype(np.int64) for side in (left, right)]
-    pairs = np.cumsum(sizes[0] * sizes[1])
-    cuts = np.searchsorted(pairs, np.arange(0, pairs[-1], size * size)).tolist()
-    for begin, end in zip(cuts, [*cuts[1:], len(pairs)], strict=True):
-        one, other = (side.slice(begin, end - begin).flatten().to_numpy() for side in (left, right))
-        width = np.repeat(sizes[1][begin:end], sizes[0][begin:end])
-        start = np.repeat(np.cumsum(sizes[1][begin:end]) - sizes[1][begin:end], sizes[0][begin:end])
-        at = np.arange(width.sum()) + np.repeat(start - (np.cumsum(width) - width), width)
-        yield np.repeat(one.astype(np.int64), width) * size + other[at]
-
-
-def _count_pairs(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of (block, other block, films, other films), which come sorted by their blocks."""
-    blocks, counts = None, np.zeros(size * size, np.int64)
-
-    def counted() -> pa.RecordBatch:
-        found = np.flatnonzero(counts)
-        a, b = blocks[0] * size + found // size, blocks[1] * size + found % size
-        once = a < b
-        return pa.record_batch([a[once], b[once], counts[found][once]], ["a", "b", "shared"])
-
-    for batch in batches:
-        keys = [batch.column(i).to_numpy() for i in (0, 1)]
-        begins = [0, *(np.flatnonzero(np.diff(keys[0]) | np.diff(keys[1])) + 1).tolist(), batch.num_rows]
-        for begin, end in zip(begins, begins[1:], strict=False):
-            if begin == end:
-                continue
-            own = int(keys[0][begin]), int(keys[1][begin])
-            if blocks not in (None, own):
-                yield counted()
-                counts[:] = 0
-            blocks = own
-            for codes in crossed(batch.column(2).slice(begin, end - begin), batch.column(3).slice(begin, end - begin), size):
-                counts += np.bincount(codes, minlength=len(counts))
-    if blocks:
-        yield counted()
-
-
-def shared_likes(likes: DataFrame, size: int = BLOCK) -> DataFrame:
-    """(a, b, shared): how many users like both of two films, given (user_name, film number from 0)."""
-    spark = likes.sparkSession
-    ship_package(spark)
-    place = F.col("number")
-    lists = likes.groupBy("user_name", F.floor(place / size).cast("int").alias("block")).agg(F.collect_list((place % size).cast("int")).alias("films"))
-    lists = write_snapshot(lists, new_table_path(spark, "liked_films"))
-    other = lists.select("user_name", F.col("block").alias("other"), F.col("films").alias("others"))
-    pairs = lists.join(other, "user_name").where("block < other or (block = other and size(films) > 1)")
-    dealt = pairs.repartition("block", "other", F.pmod(F.xxhash64("user_name"), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions")))))
-    counted = dealt.select("block", "other", "films", "others").sortWithinPartitions("block", "other").mapInArrow(partial(_count_pairs, size), "a bigint, b bigint, shared bigint")
-    return counted.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+def _nearest(table: np.ndarray, k: int) -> np.ndarray:
+    """The first ``k`` rows of each film of a stripe, by similarity, then shared users, then number."""
+    table = table[np.lexsort((table["near"], -table["shared"], -table["similarity"], table["film"]))]
+    begins = np.searchsorted(table["film"], table["film"])
+    return table[np.arange(len(table)) - begins < k]
+
+
+def _counted(own: pa.ListArray, others: pa.ListArray, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For two columns with a row for each user, how many users have a film of the left and one of the right
+    list: tables of some films of the left by ``width`` of the right, each with its first film."""
+    sizes, starts = others.value_lengths().to_numpy().astype(np.int64), others.offsets.to_numpy().astype(np.int64)
+    films, liked = own.flatten().to_numpy(), others.values.to_numpy()
+    users = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+    order = np.argsort(films, kind="stable")
+    films, users = films[order], users[order]
+    height = min(max(CELLS // width, 1), int(films[-1]) + 1)
+    for first in range(0, int(films[-1]) + 1, height):
+        begin, end = np.searchsorted(films, [first, first + height])
+        counts = np.zeros(height * width, np.int64)
+        upto = np.cumsum(sizes[users[begin:end]])
+        while begin < end:
+            some = begin + max(int(np.searchsorted(upto, CELLS, "right")), 1)
+            long = sizes[users[begin:some]]
+            ends = np.cumsum(long)
+            at = np.arange(ends[-1]) + np.repeat(starts[users[begin:some]] - (ends - long), long)
+            counts += np.bincount(np.repeat((films[begin:some] - first) * width, long) + liked[at], minlength=len(counts))
+            upto, begin = upto[some - begin :] - ends[-1], some
+        yield first, counts
+
+
+NEAREST = np.dtype([("film", np.int64), ("near", np.int64), ("shared", np.int64), ("similarity", np.float64)])
+
+
+def nearest_films(likes: DataFrame, steps: list[tuple[int, int]], films: int, k: int, least: int, block: int = BLOCK) -> DataFrame:
+    """(film, position, near, shared, similarity): the ``k`` nearest of each film, from (user_name, number).
+
+    ``films`` films are numbered from 0 by how many users like them; ``steps`` has each
+    such count with the first film that has it, in order."""
+    ship_package(likes.sparkSession)
+    stripes, width = max(-(-films // block), min(films, STRIPES), 1), min(RANGE * block, max(films, 1))
+    counts, firsts = (np.array(side, np.int64) for side in (zip(*steps, strict=True) if steps else ((), ())))
+    number = F.col("number")
+    own = likes.groupBy("user_name", (number % stripes).cast("int").alias("stripe")).agg(F.collect_list(F.floor(number / stripes).cast("int")).alias("own"))
+    others = likes.groupBy("user_name", F.floor(number / width).cast("int").alias("range")).agg(F.collect_list((number % width).cast("int")).alias("others"))
+
+    def liked_by(number: np.ndarray) -> np.ndarray:
+        return counts[np.searchsorted(firsts, number, "right") - 1]
+
+    def add(best: np.ndarray, stripe: int, begin: int, parts: list[pa.RecordBatch]) -> np.ndarray:
+        """``best`` with what a range of films, which begins at ``begin``, has for a stripe."""
+        lists = [pa.concat_arrays([part.column(i) for part in parts]) for i in (2, 3)]
+        # The similarity that a film's k-th nearest has so far: what lies below can't be among the nearest.
+        floor = np.zeros(-(-films // stripes))
+        full = np.flatnonzero(np.bincount(best["film"] // stripes, minlength=len(floor)) == k)
+        floor[full] = np.inf
+        np.minimum.at(floor, best["film"] // stripes, best["similarity"])
+        found = [best]
+        for first, table in _counted(*lists, width):
+            at = np.flatnonzero(table >= least)
+            place, near, shared = first + at // width, begin + at % width, table[at]
+            film = place * stripes + stripe
+            similarity = shared / (liked_by(film) + liked_by(near) - shared)
+            kept = (film != near) & (similarity >= floor[place])
+            rows = np.empty(np.count_nonzero(kept), NEAREST)
+            for name, values in zip(NEAREST.names, (film, near, shared, similarity), strict=True):
+                rows[name] = values[kept]
+            found.append(_nearest(rows, k))
+        return _nearest(np.concatenate(found), k)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, parts, best = None, [], np.empty(0, NEAREST)
+
+        def passed_on() -> pa.RecordBatch:
+            position = np.arange(len(best)) - np.searchsorted(best["film"], best["film"]) + 1
+            columns = [best["film"], position.astype(np.int32), best["near"], best["shared"], best["similarity"]]
+            return pa.record_batch([pa.array(np.ascontiguousarray(c)) for c in columns], ["film", "position", "near", "shared", "similarity"])
+
+        for batch in batches:
+            keys = [batch.column(i).to_numpy() for i in (0, 1)]
+            begins = [0, *(np.flatnonzero((np.diff(keys[0]) != 0) | (np.diff(keys[1]) != 0)) + 1).tolist(), batch.num_rows]
+            for begin, end in zip(begins, begins[1:], strict=False):
+                if begin == end:
+                    continue
+                new = int(keys[0][begin]), int(keys[1][begin])
+                if key not in (None, new):
+                    best, parts = add(best, key[0], key[1] * width, parts), []
+                    if key[0] != new[0]:
+                        yield passed_on()
+                        best = best[:0]
+                key = new
+                parts.append(batch.slice(begin, end - begin))
+        if key:
+            best = add(best, key[0], key[1] * width, parts)
+            yield passed_on()
+
+    dealt = own.join(others, "user_name").select("stripe", "range", "own", "others").repartitionById(stripes, "stripe").sortWithinPartitions("stripe", "range")
+    return dealt.mapInArrow(run, "film bigint, position int, near bigint, shared bigint, similarity double")
 
 
 def similar_films(likes: DataFrame, films: DataFrame, k: int = 10, least: int = 2, block: int = BLOCK) -> DataFrame:
     """The ``k`` films most like each film: shared users divided by the users who like either.
 
     Pairs that fewer than ``least`` users like are left out.  Films come by similarity,
-    then by shared users, then by id.  Counting takes ``block`` films at a time."""
-    numbered = number_rows(likes.groupBy("movie_id").agg(F.count(F.lit(1)).alias("likes")), [F.col("movie_id")], "number").withColumn("number", F.col("number") - 1)
-    shared = shared_likes(likes.join(numbered, "movie_id").select("user_name", "number"), block).where(F.col("shared") >= least)
-    side = lambda name: numbered.select(F.col("number").alias(name), F.struct("movie_id", "likes").alias(f"film_{name}"))
-    pairs = shared.join(side("a"), "a").join(side("b"), "b")
-    both = F.explode(F.array(F.struct(F.col("film_a").alias("own"), F.col("film_b").alias("near")), F.struct(F.col("film_b").alias("own"), F.col("film_a").alias("near"))))
-    similarity = F.col("shared") / (F.col("film_a.likes") + F.col("film_b.likes") - F.col("shared"))
-    found = pairs.select(both.alias("pair"), "shared", similarity.alias("similarity")).select(
-        F.col("pair.own.movie_id").alias("movie_id"), F.col("pair.near.movie_id").alias("similar_id"), "shared", "similarity"
-    )
-    order = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), F.desc("shared"), "similar_id")
-    best = found.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+    then by shared users, then by id.  A task counts for ``block`` films at most."""
+    spark = likes.sparkSession
+    # Films of equal similarity and shared users have equally many likes, so their numbers are in the order of their ids.
+    liked = likes.groupBy("movie_id").agg(F.count(F.lit(1)).alias("likes")).where(F.col("likes") >= least)
+    numbered = number_rows(liked, [F.col("likes"), F.col("movie_id")], "number").withColumn("number", F.col("number") - 1)
+    numbered = write_snapshot(numbered, new_table_path(spark, "liked_films"))
+    steps = [tuple(r) for r in numbered.groupBy("likes").agg(F.min("number").alias("first")).orderBy("first").collect()]
+    placed = write_snapshot(likes.join(numbered, "movie_id").select("user_name", "number"), new_table_path(spark, "numbered_likes"))
+    best = nearest_films(placed, steps, numbered.count(), k, least, block)
     titles = films.select(F.col("movie_id").alias("similar_id"), F.col("title_cn").alias("title"))
-    return best.join(titles, "similar_id", "left").select("movie_id", "position", "similar_id", "title", "shared", "similarity")
+    named = best.join(numbered.select(F.col("number").alias("film"), "movie_id"), "film").join(numbered.select(F.col("number").alias("near"), F.col("movie_id").alias("similar_id")), "near")
+    return named.join(titles, "similar_id", "left").select("movie_id", "position", "similar_id", "title", "shared", "similarity")
 
 
 def film_kinds(films: DataFrame) -> DataFrame:

@@ -35,6 +35,14 @@ def test_similar_films_with_a_user_who_likes_nearly_all(spark, block):
     assert all(r.title == (None if r.similar_id == "f3" else f"Film {r.similar_id[1:]}") for r in found)
 
 
+def test_only_the_nearest_films_leave_a_task(spark):
+    """Of 40 films that the same three users like, each has 39 partners."""
+    likes = spark.createDataFrame([(f"u{u}", i) for u in range(3) for i in range(40)], "user_name string, number bigint")
+    found = recommendations.nearest_films(likes, [(3, 0)], 40, k=4, least=2, block=8).collect()
+    assert {tuple(r) for r in found} == {(i, p, [n for n in range(5) if n != i][p - 1], 3, 1.0) for i in range(40) for p in range(1, 5)}
+    assert len(found) == 4 * 40
+
+
 def test_likes_follow_the_latest_rating(spark):
     rows = [
         (1, "f1", "ann", 5), (2, "f1", "ann", 2), (3, "f2", "ann", 1), (4, "f2", "ann", 4), (5, "f2", "ann", 0),
