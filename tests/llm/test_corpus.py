@@ -206,6 +206,12 @@ def test_articles_keep_all_but_what_declares_itself_aside(spark):
     assert main_texts(spark, [page.format(i) for i in range(20)]) == [f"Ingredients\n\nFound {i}\n\nWelfare {i}\n\nYes" for i in range(20)]
 
 
+def test_articles_are_compared_with_those_of_other_pages(spark):
+    page = "<main><h2>Our recipes</h2><article><p>Join the club</p></article><article><h3>Ingredients</h3><p>Flour {0}</p><p>Mix {0}</p></article></main>"
+    texts = main_texts(spark, [page.format(i) for i in range(20)] + ["<article><p>Join the club</p></article>"])
+    assert texts == [f"Ingredients\n\nFlour {i}\n\nMix {i}" for i in range(20)] + ["Join the club"]
+
+
 @pytest.mark.parametrize("odd", ["<p>0</p>", "<table><tr><td>Odd</td></tr></table>" * 9, "<div><ul><li>x</li></ul></div>" * 3])
 def test_places_tell_menus_in_several_versions_from_content(spark, odd):
     page = "<div><div>Site name</div><ul><li>Version {1} of the menu</li></ul><div><p>Story {0} begins</p><p>and ends {0}</p></div><div>All rights {1}</div></div>"
