@@ -23,10 +23,9 @@ from reelcat.sources.tables import write_snapshot
 LIKED_STARS = (4, 5)
 # Ratings without effect that are added when the strength of effects is measured.
 DOUBT = 50
-# Films of a stripe at most, and stripes at least, so that few films are spread over tasks too.
-BLOCK, STRIPES = 8_192, 32
-# A range of films has this many times those of a stripe.
-RANGE = 8
+# Films of a stripe or a range at most, and stripes at least, so that few films are spread over tasks too.
+# A user's list goes to each stripe with one of their films, so more stripes than needed cost shuffling.
+BLOCK, STRIPES = 65_536, 32
 # Cells of a table of counts, and likes that are added up at once.
 CELLS = 1 << 20
 
@@ -82,7 +81,7 @@ def nearest_films(likes: DataFrame, steps: list[tuple[int, int]], films: int, k:
     ``films`` films are numbered from 0 by how many users like them; ``steps`` has each
     such count with the first film that has it, in order."""
     ship_package(likes.sparkSession)
-    stripes, width = max(-(-films // block), min(films, STRIPES), 1), min(RANGE * block, max(films, 1))
+    stripes, width = max(-(-films // block), min(films, STRIPES), 1), min(block, max(films, 1))
     counts, firsts = (np.array(side, np.int64) for side in (zip(*steps, strict=True) if steps else ((), ())))
     number = F.col("number")
     own = likes.groupBy("user_name", (number % stripes).cast("int").alias("stripe")).agg(F.collect_list(F.floor(number / stripes).cast("int")).alias("own"))

@@ -43,6 +43,11 @@ def test_only_the_nearest_films_leave_a_task(spark):
     assert len(found) == 4 * 40
 
 
+def test_lists_of_users_go_to_few_stripes_however_many_films_there_are(spark):
+    likes = spark.createDataFrame([(f"u{u}", i * 1_000) for u in range(2) for i in range(1_000)], "user_name string, number bigint")
+    assert recommendations.nearest_films(likes, [(2, 0)], 1_000_000, k=1, least=2).rdd.getNumPartitions() == recommendations.STRIPES
+
+
 def test_likes_follow_the_latest_rating(spark):
     rows = [
         (1, "f1", "ann", 5), (2, "f1", "ann", 2), (3, "f2", "ann", 1), (4, "f2", "ann", 4), (5, "f2", "ann", 0),
